@@ -1,9 +1,23 @@
-"""Quintile scores as SQL ``ntile(5)`` with a total order.
+"""Exact positional statistics at any scale: quintile tiles (SQL ``ntile(5)``) and medians.
 
 ``hi(x)`` gives 6 - ntile(5) ordered by x descending, ``lo(x)`` gives ntile(5)
 ordered by x ascending; NULLs sort last in both, so both give 5 to the largest
 values and a NULL input lands in tile 5 of ``lo``. Every ordering ends with the
 entity key so equal values split across tiles the same way on every run.
+
+Two execution paths give identical numbers:
+
+* **Window path.** ``ntile`` / ``median`` over a window or group. A window (or
+  percentile buffer) holds one whole ranking group in one task, so this path is
+  taken only after a size check shows the largest group is at most
+  ``single_task_limit`` rows.
+* **Distributed path.** The rows are range-partitioned on (group, order),
+  sorted within partitions and numbered; a small table of per-partition counts
+  gives each partition its offset inside each group, so every row learns its
+  exact 1-based position and its group's size without any group meeting in one
+  task. The numbered rows are checkpointed, so both uses see the same
+  numbering even if an executor is lost. Tiles and medians follow from
+  (position, size) by arithmetic.
 """
 
 from __future__ import annotations
@@ -13,20 +27,100 @@ from pyspark.sql import functions as F
 
 TIE_BREAK = ["corp_code", "fs_div"]
 
+# Largest ranking group sorted inside one task; larger groups take the distributed path.
+SINGLE_TASK_LIMIT = 4_000_000
+
+
+def _order(col: str, kind: str) -> Column:
+    return F.col(col).desc_nulls_last() if kind == "hi" else F.col(col).asc_nulls_last()
+
+
+def largest_group(df: DataFrame, group_cols: list[str]) -> int:
+    """Row count of the largest group (the whole table without groups)."""
+    if not group_cols:
+        return df.count()
+    row = df.groupBy(*group_cols).count().agg(F.max("count")).first()
+    return int(row[0] or 0)
+
+
+def _checkpointed(df: DataFrame) -> DataFrame:
+    # Local import: workspace resolves the session's shared checkpoint folder.
+    from ledgerscope.workspace import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def ranked_positions(
+    df: DataFrame,
+    group_cols: list[str],
+    order: list[Column],
+    pos_col: str = "_pos",
+    size_col: str = "_size",
+) -> DataFrame:
+    """Add each row's exact 1-based position in ``order`` within its group, and the group size.
+
+    ``order`` must be a total order (end it with a unique key). No group is
+    gathered into one task: rows are range-partitioned on (group, order), so a
+    group holding a third of the table spreads over many partitions.
+    """
+    keys = [F.col(c).asc_nulls_last() for c in group_cols] + list(order)
+    numbered = _checkpointed(
+        df.repartitionByRange(*keys)
+        .sortWithinPartitions(*keys)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_idx", F.monotonically_increasing_id())
+    )
+    # One row per (partition, group) pair that occurs: at most partitions + groups rows.
+    counts = numbered.groupBy("_part", *group_cols).agg(
+        F.count(F.lit(1)).alias("_cnt"), F.min("_idx").alias("_first")
+    )
+    w = Window.partitionBy(*group_cols).orderBy("_part") if group_cols else Window.orderBy("_part")
+    offsets = counts.select(
+        "_part",
+        *group_cols,
+        "_first",
+        (F.sum("_cnt").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_cnt")).alias(
+            "_before"
+        ),
+        F.sum("_cnt").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias(size_col),
+    )
+    # The offset table is bounded by the partition count plus the group count, so it is broadcast.
+    j = numbered.join(F.broadcast(offsets), _null_safe_on(numbered, offsets, ["_part", *group_cols]))
+    pos = F.col("_before") + (F.col("_idx") - F.col("_first")) + F.lit(1)
+    return j.select(*[numbered[c] for c in df.columns], pos.alias(pos_col), F.col(size_col))
+
+
+def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
+    cond = None
+    for c in cols:
+        e = left[c].eqNullSafe(right[c])
+        cond = e if cond is None else cond & e
+    return cond
+
 
-def _window(group_cols: list[str], order: Column, tie_break: list[str]):
-    w = Window.orderBy(order, *[F.col(c).asc() for c in tie_break])
-    return w.partitionBy(*group_cols) if group_cols else w
+def tile_of(pos: Column, size: Column, n: int = 5) -> Column:
+    """The ``ntile(n)`` bucket of 1-based position ``pos`` among ``size`` rows."""
+    q = F.floor(size / F.lit(n))
+    m = size - q * F.lit(n)
+    big = m * (q + F.lit(1))
+    first = F.floor((pos - F.lit(1)) / (q + F.lit(1))) + F.lit(1)
+    rest = m + F.floor((pos - F.lit(1) - big) / q) + F.lit(1)
+    return F.when(pos <= big, first).otherwise(rest).cast("int")
 
 
 def quintile_hi(col: str, group_cols: list[str], tie_break: list[str] = TIE_BREAK) -> Column:
-    """6 - ntile(5) by ``col`` descending, NULLs last."""
-    return (F.lit(6) - F.ntile(5).over(_window(group_cols, F.col(col).desc_nulls_last(), tie_break))).cast("int")
+    """Window form: 6 - ntile(5) by ``col`` descending, NULLs last."""
+    w = Window.orderBy(_order(col, "hi"), *[F.col(c).asc() for c in tie_break])
+    w = w.partitionBy(*group_cols) if group_cols else w
+    return (F.lit(6) - F.ntile(5).over(w)).cast("int")
 
 
 def quintile_lo(col: str, group_cols: list[str], tie_break: list[str] = TIE_BREAK) -> Column:
-    """ntile(5) by ``col`` ascending, NULLs last."""
-    return F.ntile(5).over(_window(group_cols, F.col(col).asc_nulls_last(), tie_break)).cast("int")
+    """Window form: ntile(5) by ``col`` ascending, NULLs last."""
+    w = Window.orderBy(_order(col, "lo"), *[F.col(c).asc() for c in tie_break])
+    w = w.partitionBy(*group_cols) if group_cols else w
+    return F.ntile(5).over(w).cast("int")
 
 
 def tile_scores(
@@ -34,15 +128,54 @@ def tile_scores(
     specs: list[tuple[str, str, str]],
     group_cols: list[str] | None = None,
     tie_break: list[str] = TIE_BREAK,
+    single_task_limit: int = SINGLE_TASK_LIMIT,
 ) -> DataFrame:
     """Add one quintile score column per ``(out_col, in_col, 'hi'|'lo')`` spec.
 
-    All windows share one partitioning (the ranking group), so Spark plans a
-    single exchange and one sort per ordering.
+    ``tie_break`` must make the order total within a group. When the largest
+    group fits ``single_task_limit`` rows the scores are window ``ntile``s
+    sharing one partitioning; otherwise each score comes from exact
+    distributed positions.
     """
-    group_cols = group_cols or []
+    group_cols = list(group_cols or [])
+    if largest_group(df, group_cols) <= single_task_limit:
+        out = df
+        for out_col, in_col, kind in specs:
+            fn = quintile_hi if kind == "hi" else quintile_lo
+            out = out.withColumn(out_col, fn(in_col, group_cols, tie_break))
+        return out
     out = df
     for out_col, in_col, kind in specs:
-        fn = quintile_hi if kind == "hi" else quintile_lo
-        out = out.withColumn(out_col, fn(in_col, group_cols, tie_break))
+        order = [_order(in_col, kind), *[F.col(c).asc() for c in tie_break]]
+        ranked = ranked_positions(out, group_cols, order)
+        tile = tile_of(F.col("_pos"), F.col("_size"))
+        score = (F.lit(6) - tile) if kind == "hi" else tile
+        out = ranked.withColumn(out_col, score.cast("int")).drop("_pos", "_size")
     return out
+
+
+def exact_median(
+    df: DataFrame,
+    group_cols: list[str],
+    value: Column,
+    out_col: str = "median",
+    tie_break: list[str] | None = None,
+    single_task_limit: int = SINGLE_TASK_LIMIT,
+) -> DataFrame:
+    """Exact interpolated median of ``value`` per group (NULL values skipped).
+
+    Groups whose values are all NULL are absent, as with a grouped ``median``
+    over filtered rows; callers left-join when they need them.
+    """
+    rows = df.select(*group_cols, value.alias("_v")).filter(F.col("_v").isNotNull())
+    if largest_group(rows, group_cols) <= single_task_limit:
+        return rows.groupBy(*group_cols).agg(F.median("_v").alias(out_col))
+    ranked = ranked_positions(rows, group_cols, [F.col("_v").asc()])
+    lo_pos = F.floor((F.col("_size") - F.lit(1)) / F.lit(2)) + F.lit(1)
+    hi_pos = F.ceil((F.col("_size") - F.lit(1)) / F.lit(2)) + F.lit(1)
+    mid = ranked.filter((F.col("_pos") == lo_pos) | (F.col("_pos") == hi_pos))
+    picked = mid.groupBy(*group_cols).agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
+    med = F.when(F.col("_lo") == F.col("_hi"), F.col("_lo")).otherwise(
+        F.lit(0.5) * F.col("_lo") + F.lit(0.5) * F.col("_hi")
+    )
+    return picked.select(*group_cols, med.alias(out_col))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerscope import vocab
 from ledgerscope.functions.columns import EY, safe_div
+from ledgerscope.functions.ranking import exact_median
 from ledgerscope.operators.accounts import relabel_from_scratch
 from ledgerscope.operators.marts import annual_base, distinct_rows
 
@@ -102,17 +103,21 @@ def industry_capex_policy(components: DataFrame, coverage_min: float = 0.20, int
     med_intensity is the exact interpolated median of |value| / revenue over all years.
     """
     rows = components.filter(F.col("induty_code").isNotNull() & (F.col("induty_code") != ""))
-    long = rows.select(
-        "induty_code", "revenue", *OPERATING_COLUMNS
-    ).unpivot(["induty_code", "revenue"], OPERATING_COLUMNS, "component", "value")
-    stats = long.groupBy("induty_code", F.upper("component").alias("component")).agg(
-        F.avg(F.when(F.col("value").isNotNull() & (F.col("value") != 0), 1.0).otherwise(0.0)).alias("coverage"),
-        F.median(safe_div(F.abs(F.col("value")), F.col("revenue"))).alias("med_intensity"),
+    long = (
+        rows.select("induty_code", "revenue", *OPERATING_COLUMNS)
+        .unpivot(["induty_code", "revenue"], OPERATING_COLUMNS, "component", "value")
+        .withColumn("component", F.upper("component"))
     )
+    keys = ["induty_code", "component"]
+    coverage = long.groupBy(*keys).agg(
+        F.avg(F.when(F.col("value").isNotNull() & (F.col("value") != 0), 1.0).otherwise(0.0)).alias("coverage")
+    )
+    intensity = exact_median(long, keys, safe_div(F.abs(F.col("value")), F.col("revenue")), "med_intensity")
+    stats = coverage.join(intensity, keys, "left")
     flag = F.when(
         (F.col("coverage") >= coverage_min) & (F.col("med_intensity") >= intensity_min), F.lit(1)
     ).otherwise(F.lit(0))
-    return stats.withColumn("use_flag", flag.cast("int"))
+    return stats.select(*keys, "coverage", "med_intensity", flag.cast("int").alias("use_flag"))
 
 
 def cash_by_policy(components: DataFrame, policy: DataFrame) -> DataFrame:

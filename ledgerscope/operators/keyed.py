@@ -41,3 +41,8 @@ def insert_if_absent(stored: DataFrame, batch: DataFrame, keys: list[str], order
 def merged_insert(stored: DataFrame, batch: DataFrame, keys: list[str], order: list[Column | str]) -> DataFrame:
     """The stored table plus ``insert_if_absent`` rows: stored rows always win."""
     return stored.unionByName(insert_if_absent(stored, batch, keys, order).select(*stored.columns))
+
+
+def upsert_latest(stored: DataFrame, batch: DataFrame, keys: list[str], order: list[Column | str]) -> DataFrame:
+    """The stored table with ``batch`` merged in by key: the row with the largest ``order`` wins."""
+    return latest_by_key(stored.unionByName(batch.select(*stored.columns)), keys, order)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscope.functions.columns import EY, safe_div
+from ledgerscope.functions.ranking import exact_median
 from ledgerscope.operators.keyed import first_by_key
 
 CORRECTION_REASON = "Statistically Outlier"
@@ -21,7 +22,7 @@ def industry_turnover(marts: DataFrame, companies: DataFrame) -> DataFrame:
     rows = marts.filter((F.col("revenue") > 0) & (F.col("assets") > 0)).join(
         companies.select("corp_code", "induty_code"), "corp_code", "left"
     )
-    return rows.groupBy("induty_code").agg(F.median(F.col("revenue") / F.col("assets")).alias("median_turnover"))
+    return exact_median(rows, ["induty_code"], F.col("revenue") / F.col("assets"), "median_turnover")
 
 
 def unit_outliers(

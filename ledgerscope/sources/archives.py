@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from ledgerscope.operators.keyed import latest_by_key
@@ -64,7 +65,7 @@ def unpack_archives(archives: DataFrame) -> DataFrame:
     return src.mapInPandas(_unpack_batches, UNPACK_SCHEMA)
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def _problem_udf(payload: pd.Series, content_type: pd.Series) -> pd.Series:
     return pd.Series([archive_problem(p, c) for p, c in zip(payload, content_type)], dtype=object)
 

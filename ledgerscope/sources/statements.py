@@ -50,10 +50,22 @@ def ledger_rows(responses: DataFrame, blank_as_zero: bool = False) -> DataFrame:
     return picked.select(*LEDGER_COLUMNS)
 
 
-def merge_into_ledger(stored: DataFrame, responses: DataFrame) -> DataFrame:
-    """Stored ledger (exact repeats removed) plus parsed rows whose key is not stored yet."""
-    base = stored.select(*LEDGER_COLUMNS).dropDuplicates()
-    new = ledger_rows(responses).join(base.select(*LEDGER_KEY).distinct(), LEDGER_KEY, "left_anti")
+def merge_into_ledger(stored: DataFrame, responses: DataFrame, broadcast_limit: int = 2_000_000) -> DataFrame:
+    """Stored ledger (exact repeats removed) plus parsed rows whose key is not stored yet.
+
+    A batch of replies is small next to the ledger: when its candidate keys
+    number at most ``broadcast_limit`` they are broadcast to probe the stored
+    ledger in a map-only scan, so the anti join never shuffles the ledger.
+    Larger batches fall back to a shuffled anti join against the de-duplicated
+    ledger, which is already partitioned by the same key.
+    """
+    base = stored.select(*LEDGER_COLUMNS).dropDuplicates(LEDGER_KEY)
+    cand = ledger_rows(responses)
+    if cand.count() <= broadcast_limit:
+        seen = stored.select(*LEDGER_KEY).join(F.broadcast(cand.select(*LEDGER_KEY)), LEDGER_KEY, "left_semi")
+        new = cand.join(seen.distinct(), LEDGER_KEY, "left_anti")
+    else:
+        new = cand.join(base.select(*LEDGER_KEY), LEDGER_KEY, "left_anti")
     return base.unionByName(new)
 
 

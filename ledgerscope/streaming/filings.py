@@ -14,6 +14,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from ledgerscope.sources.filings import FILING_FIELDS, filing_candidates, rejected_pages
 from ledgerscope.operators.keyed import insert_if_absent
@@ -23,13 +24,32 @@ _FILING_SCHEMA = "batch long, " + ", ".join(f"{f} string" for f in FILING_FIELDS
 
 
 def _stored(spark: SparkSession, table_dir: str, before_batch: int) -> DataFrame:
-    empty = spark.createDataFrame([], _FILING_SCHEMA)
-    if not os.path.isdir(table_dir) or not any(n.startswith("batch=") for n in os.listdir(table_dir)):
-        return empty.drop("batch")
-    stored = spark.read.schema(_FILING_SCHEMA).parquet(table_dir)
+    try:
+        stored = spark.read.schema(_FILING_SCHEMA).parquet(table_dir)
+    except AnalysisException:
+        return spark.createDataFrame([], _FILING_SCHEMA).drop("batch")
     return stored.filter(F.col("batch") < before_batch).drop("batch")
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, asked of the cluster's file system (not the local disk)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def _page_stream(spark: SparkSession, landing_path: str, max_files_per_trigger: int | None) -> DataFrame:
+    reader = spark.readStream.schema(SCHEMAS["filing_pages"])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if _is_dir(spark, landing_path):
+        return reader.parquet(landing_path)
+    # A single landed file: watch its folder, admitting only files of that name.
+    folder, name = landing_path.rstrip("/").rsplit("/", 1)
+    return reader.option("pathGlobFilter", name).parquet(folder)
+
+
 def _batch_writer(table_dir: str, rejects_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -48,10 +68,7 @@ def ingest_filing_stream(spark: SparkSession, landing_path: str, out_dir: str, m
     Returns the finished streaming query; the filing table is under
     ``out_dir/filings`` and rejected pages under ``out_dir/rejected_pages``.
     """
-    reader = spark.readStream.schema(SCHEMAS["filing_pages"])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    pages = reader.parquet(landing_path)
+    pages = _page_stream(spark, landing_path, max_files_per_trigger)
     table_dir = os.path.join(out_dir, "filings")
     rejects_dir = os.path.join(out_dir, "rejected_pages")
     query = (
@@ -69,8 +86,9 @@ def read_filing_table(spark: SparkSession, out_dir: str) -> DataFrame:
     return _stored(spark, os.path.join(out_dir, "filings"), 1 << 62)
 
 
-def read_rejected_pages(spark: SparkSession, out_dir: str) -> DataFrame:
-    path = os.path.join(out_dir, "rejected_pages")
-    if not os.path.isdir(path):
+def read_rejected_pages(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """Rejected pages written by :func:`ingest_filing_stream`, or None when no batch ran."""
+    try:
+        return spark.read.parquet(os.path.join(out_dir, "rejected_pages")).drop("batch")
+    except AnalysisException:
         return None
-    return spark.read.parquet(path).drop("batch")
