@@ -25,11 +25,22 @@ def round_half_away(c: Column, places: int) -> Column:
 
 
 def contains_any(c: Column, keywords: list[str], ignore_case: bool = True) -> Column:
-    """True when the text contains any keyword (literal substrings, ASCII case folded)."""
-    if not keywords:
+    """True when the text contains any keyword (literal substrings, ASCII case folded).
+
+    Keywords without ASCII letters have no case to fold and are plain substring
+    tests; the rest become one case-insensitive regex of quoted literals.
+    """
+    plain = [k for k in keywords if not (ignore_case and re.search(r"[A-Za-z]", k))]
+    cased = [k for k in keywords if k not in plain]
+    tests = [c.contains(k) for k in plain]
+    if cased:
+        tests.append(c.rlike("(?i)(?:" + "|".join(re.escape(k) for k in cased) + ")"))
+    if not tests:
         return F.lit(False)
-    body = "|".join(re.escape(k) for k in keywords)
-    return c.rlike(("(?i)" if ignore_case else "") + "(?:" + body + ")")
+    out = tests[0]
+    for t in tests[1:]:
+        out = out | t
+    return out
 
 
 def like_regex(pattern: str) -> str:

@@ -45,10 +45,9 @@ def largest_group(df: DataFrame, group_cols: list[str]) -> int:
 
 def _checkpointed(df: DataFrame) -> DataFrame:
     # Local import: workspace resolves the session's shared checkpoint folder.
-    from ledgerscope.workspace import checkpoint_root
+    from ledgerscope.workspace import materialize
 
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df)
 
 
 def ranked_positions(
@@ -105,7 +104,7 @@ def tile_of(pos: Column, size: Column, n: int = 5) -> Column:
     m = size - q * F.lit(n)
     big = m * (q + F.lit(1))
     first = F.floor((pos - F.lit(1)) / (q + F.lit(1))) + F.lit(1)
-    rest = m + F.floor((pos - F.lit(1) - big) / q) + F.lit(1)
+    rest = m + F.floor((pos - F.lit(1) - big) / F.greatest(q, F.lit(1))) + F.lit(1)
     return F.when(pos <= big, first).otherwise(rest).cast("int")
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerscope import vocab
 from ledgerscope.functions.columns import contains_any, like_regex, like_regex_col
+from ledgerscope.workspace import materialize
 
 # Rule tables up to this many rows are compiled into one CASE chain; larger
 # ones are broadcast and matched by a nested-loop join on the distinct names.
@@ -22,7 +23,7 @@ INLINE_RULE_LIMIT = 1000
 # Largest rule table that may be broadcast at all.
 BROADCAST_RULE_LIMIT = 200_000
 # Name-to-label maps up to this many names are broadcast to the ledger scan.
-BROADCAST_NAME_LIMIT = 2_000_000
+BROADCAST_NAME_LIMIT = 1_000_000
 
 
 def like_rules(rules: DataFrame) -> DataFrame:
@@ -74,6 +75,12 @@ def relabel_names(ledger: DataFrame, rules: DataFrame, only_unlabelled: bool = T
 
 
 def _attach(ledger: DataFrame, name_map: DataFrame) -> DataFrame:
+    """Join a name-to-label map to the ledger, broadcast when its checked size allows.
+
+    The map is checkpointed first, so the size check and the join read the
+    same small table instead of deriving the distinct names from the ledger twice.
+    """
+    name_map = materialize(name_map)
     n = name_map.count()
     side = F.broadcast(name_map) if n <= BROADCAST_NAME_LIMIT else name_map
     return ledger.join(side, "account_nm", "left")

@@ -1,0 +1,587 @@
+"""Independent DuckDB statements of what the jobs return, used to test them.
+
+Each constant is a complete query over the landed tables registered as views
+under their own names (``fin_lines``, ``account_rules``, ``corp_master``, ...).
+They restate the documented semantics in plain SQL, without sharing code
+with the Spark jobs: NULLs sort last explicitly, division by zero gives NULL,
+rounding is half away from zero, and every ranking ends with the entity key.
+Shared common table expressions are kept as fragments and joined into the
+full statements below.
+"""
+
+from __future__ import annotations
+
+# Annual rows with an amount, exact copies collapsed, and the yearly metric mart with growth.
+_MARTS = """
+annual AS (
+  SELECT DISTINCT corp_code, bsns_year, reprt_code, fs_div, sj_div, account_nm, amount
+  FROM fin_lines WHERE reprt_code = '11011' AND amount IS NOT NULL
+),
+metrics AS (
+  SELECT corp_code, fs_div, bsns_year,
+    max(CASE WHEN contains(account_nm, '매출') OR contains(account_nm, '수익') THEN amount END) AS revenue,
+    max(CASE WHEN contains(account_nm, '영업이익') THEN amount END) AS op_income,
+    max(CASE WHEN contains(account_nm, '순이익') THEN amount END) AS net_income,
+    max(CASE WHEN contains(account_nm, '자산총계') OR contains(account_nm, '총자산') THEN amount END) AS assets,
+    max(CASE WHEN contains(account_nm, '부채총계') OR contains(account_nm, '총부채') THEN amount END) AS liabilities,
+    max(CASE WHEN contains(account_nm, '자본총계') OR contains(account_nm, '자기자본') THEN amount END) AS equity
+  FROM annual GROUP BY corp_code, fs_div, bsns_year
+),
+ratios AS (
+  SELECT *,
+    CASE WHEN equity IS NULL OR equity = 0 THEN NULL ELSE net_income / equity END AS roe,
+    CASE WHEN revenue IS NULL OR revenue = 0 THEN NULL ELSE op_income / revenue END AS opm,
+    CASE WHEN assets IS NULL OR assets = 0 THEN NULL ELSE liabilities / assets END AS debt_ratio,
+    lag(revenue) OVER w AS p_rev, lag(op_income) OVER w AS p_op, lag(net_income) OVER w AS p_ni
+  FROM metrics WINDOW w AS (PARTITION BY corp_code, fs_div ORDER BY bsns_year)
+),
+marts AS (
+  SELECT corp_code, fs_div, bsns_year, revenue, op_income, net_income, assets, liabilities, equity,
+    roe, opm, debt_ratio,
+    CASE WHEN p_rev IS NULL OR p_rev = 0 THEN NULL ELSE (revenue - p_rev) / p_rev END AS yoy_revenue,
+    CASE WHEN p_op IS NULL OR p_op = 0 THEN NULL ELSE (op_income - p_op) / p_op END AS yoy_op_income,
+    CASE WHEN p_ni IS NULL OR p_ni = 0 THEN NULL ELSE (net_income - p_ni) / p_ni END AS yoy_net_income
+  FROM ratios
+)
+"""
+
+# Unlabelled names get the label of the first LIKE rule (rule_order, then label, then pattern) matching them.
+_LABELLED = """
+like_rules AS (
+  SELECT account_std, pattern, rule_order FROM account_rules WHERE match_type = 'LIKE'
+),
+name_hits AS (
+  SELECT n.account_nm, r.account_std,
+    row_number() OVER (PARTITION BY n.account_nm ORDER BY r.rule_order, r.account_std, r.pattern) AS rn
+  FROM (SELECT DISTINCT account_nm FROM fin_lines WHERE account_std IS NULL) n
+  JOIN like_rules r ON n.account_nm ILIKE r.pattern
+),
+labelled AS (
+  SELECT l.corp_code, l.bsns_year, l.reprt_code, l.fs_div, l.sj_div, l.account_nm, l.amount,
+    coalesce(l.account_std, h.account_std) AS account_std
+  FROM fin_lines l LEFT JOIN (SELECT * FROM name_hits WHERE rn = 1) h ON l.account_nm = h.account_nm
+)
+"""
+
+# Cash components per annual EY, the learned industry policy and the default cash mart.
+_CASH = """
+lab_annual AS (
+  SELECT DISTINCT * FROM labelled WHERE reprt_code = '11011' AND amount IS NOT NULL
+),
+comp AS (
+  SELECT corp_code, fs_div, bsns_year,
+    sum(CASE WHEN account_std IN ('CFO', '영업활동현금흐름') THEN amount END) AS cfo,
+    sum(CASE WHEN account_std IN ('NET_INCOME', '당기순이익') THEN amount END) AS net_income,
+    sum(CASE WHEN account_std IN ('DEPRECIATION', '감가상각비', '감가상각비및무형자산상각비') THEN amount END) AS depreciation,
+    sum(CASE WHEN account_std IN ('REVENUE', '매출액') THEN amount END) AS revenue,
+    sum(CASE WHEN account_std = 'INV_PPE_ACQ' THEN amount END) AS inv_ppe_acq,
+    sum(CASE WHEN account_std = 'INV_INTANG_ACQ' THEN amount END) AS inv_intang_acq,
+    sum(CASE WHEN account_std = 'INV_CIP' THEN amount END) AS inv_cip,
+    sum(CASE WHEN account_std = 'INV_FACILITY' THEN amount END) AS inv_facility,
+    sum(CASE WHEN account_std = 'INV_EQUIPMENT' THEN amount END) AS inv_equipment,
+    sum(CASE WHEN account_std = 'INV_SOFTWARE' THEN amount END) AS inv_software,
+    sum(CASE WHEN account_std = 'INV_DEV_COST' THEN amount END) AS inv_dev_cost,
+    sum(CASE WHEN account_std = 'INV_SUBSIDIARY_ACQ' THEN amount END) AS inv_subsidiary_acq,
+    sum(CASE WHEN account_std = 'INV_BUSINESS_ACQ' THEN amount END) AS inv_business_acq,
+    sum(CASE WHEN account_std = 'INV_ASSOCIATE' THEN amount END) AS inv_associate,
+    sum(CASE WHEN account_std = 'INV_EQUITY_INVEST' THEN amount END) AS inv_equity_invest,
+    sum(CASE WHEN account_std = 'INV_SECURITIES' THEN amount END) AS inv_securities,
+    sum(CASE WHEN account_std = 'INV_FIN_ASSET' THEN amount END) AS inv_fin_asset,
+    sum(CASE WHEN account_std = 'INV_LOANS' THEN amount END) AS inv_loans
+  FROM lab_annual GROUP BY corp_code, fs_div, bsns_year
+),
+components AS (
+  SELECT c.corp_code, c.fs_div, c.bsns_year, m.induty_code, c.cfo, c.net_income, c.depreciation, c.revenue,
+    c.inv_ppe_acq, c.inv_intang_acq, c.inv_cip, c.inv_facility, c.inv_equipment, c.inv_software, c.inv_dev_cost,
+    c.inv_subsidiary_acq, c.inv_business_acq, c.inv_associate, c.inv_equity_invest, c.inv_securities,
+    c.inv_fin_asset, c.inv_loans
+  FROM comp c LEFT JOIN corp_master m ON c.corp_code = m.corp_code
+),
+ops AS (
+  SELECT induty_code, revenue, 'INV_PPE_ACQ' AS component, inv_ppe_acq AS value FROM components
+  UNION ALL SELECT induty_code, revenue, 'INV_INTANG_ACQ', inv_intang_acq FROM components
+  UNION ALL SELECT induty_code, revenue, 'INV_CIP', inv_cip FROM components
+  UNION ALL SELECT induty_code, revenue, 'INV_FACILITY', inv_facility FROM components
+  UNION ALL SELECT induty_code, revenue, 'INV_EQUIPMENT', inv_equipment FROM components
+  UNION ALL SELECT induty_code, revenue, 'INV_SOFTWARE', inv_software FROM components
+  UNION ALL SELECT induty_code, revenue, 'INV_DEV_COST', inv_dev_cost FROM components
+),
+policy AS (
+  SELECT induty_code, component, coverage, med_intensity,
+    CASE WHEN coverage >= 0.20 AND med_intensity >= 0.005 THEN 1 ELSE 0 END AS use_flag
+  FROM (
+    SELECT induty_code, component,
+      avg(CASE WHEN value IS NOT NULL AND value <> 0 THEN 1.0 ELSE 0.0 END) AS coverage,
+      median(CASE WHEN revenue IS NULL OR revenue = 0 THEN NULL ELSE abs(value) / revenue END) AS med_intensity
+    FROM ops WHERE induty_code IS NOT NULL AND induty_code <> ''
+    GROUP BY induty_code, component
+  )
+),
+flags AS (
+  SELECT induty_code,
+    max(CASE WHEN component = 'INV_PPE_ACQ' THEN use_flag ELSE 0 END) AS f1,
+    max(CASE WHEN component = 'INV_INTANG_ACQ' THEN use_flag ELSE 0 END) AS f2,
+    max(CASE WHEN component = 'INV_CIP' THEN use_flag ELSE 0 END) AS f3,
+    max(CASE WHEN component = 'INV_FACILITY' THEN use_flag ELSE 0 END) AS f4,
+    max(CASE WHEN component = 'INV_EQUIPMENT' THEN use_flag ELSE 0 END) AS f5,
+    max(CASE WHEN component = 'INV_SOFTWARE' THEN use_flag ELSE 0 END) AS f6,
+    max(CASE WHEN component = 'INV_DEV_COST' THEN use_flag ELSE 0 END) AS f7
+  FROM policy GROUP BY induty_code
+),
+capex AS (
+  SELECT c.*,
+    0.0
+    + CASE WHEN f.f1 = 1 THEN coalesce(c.inv_ppe_acq, 0.0) ELSE 0.0 END
+    + CASE WHEN f.f2 = 1 THEN coalesce(c.inv_intang_acq, 0.0) ELSE 0.0 END
+    + CASE WHEN f.f3 = 1 THEN coalesce(c.inv_cip, 0.0) ELSE 0.0 END
+    + CASE WHEN f.f4 = 1 THEN coalesce(c.inv_facility, 0.0) ELSE 0.0 END
+    + CASE WHEN f.f5 = 1 THEN coalesce(c.inv_equipment, 0.0) ELSE 0.0 END
+    + CASE WHEN f.f6 = 1 THEN coalesce(c.inv_software, 0.0) ELSE 0.0 END
+    + CASE WHEN f.f7 = 1 THEN coalesce(c.inv_dev_cost, 0.0) ELSE 0.0 END AS capex_total,
+    0.0 + coalesce(c.inv_ppe_acq, 0.0) + coalesce(c.inv_intang_acq, 0.0) + coalesce(c.inv_cip, 0.0)
+    + coalesce(c.inv_facility, 0.0) + coalesce(c.inv_equipment, 0.0) + coalesce(c.inv_software, 0.0)
+    + coalesce(c.inv_dev_cost, 0.0) + coalesce(c.inv_subsidiary_acq, 0.0) + coalesce(c.inv_business_acq, 0.0)
+    + coalesce(c.inv_associate, 0.0) + coalesce(c.inv_equity_invest, 0.0) + coalesce(c.inv_securities, 0.0)
+    + coalesce(c.inv_fin_asset, 0.0) + coalesce(c.inv_loans, 0.0) AS invest_total
+  FROM components c LEFT JOIN flags f ON c.induty_code = f.induty_code
+),
+cash_flows AS (
+  SELECT *,
+    CASE WHEN cfo IS NOT NULL THEN cfo - capex_total END AS free_cash_flow,
+    CASE WHEN net_income IS NOT NULL THEN net_income + coalesce(depreciation, 0.0) - capex_total END AS owner_earnings
+  FROM capex
+),
+cash AS (
+  SELECT corp_code, fs_div, bsns_year, induty_code, cfo, net_income, depreciation, revenue, capex_total,
+    invest_total, free_cash_flow, owner_earnings,
+    CASE WHEN revenue IS NULL OR revenue = 0 THEN NULL ELSE free_cash_flow / revenue END AS fcf_margin,
+    CASE WHEN revenue IS NULL OR revenue = 0 THEN NULL ELSE capex_total / revenue END AS capex_intensity,
+    CASE WHEN net_income IS NULL OR net_income = 0 THEN NULL ELSE cfo / net_income END AS cash_conversion
+  FROM cash_flows
+)
+"""
+
+# Long-run statistics over each entity's latest ten cash rows and their six quintile scores.
+_POWER = """
+ep_rows AS (
+  SELECT c.*, m.roe, m.opm,
+    count(*) OVER (PARTITION BY c.corp_code, c.fs_div) AS n_rows,
+    row_number() OVER (PARTITION BY c.corp_code, c.fs_div ORDER BY c.bsns_year DESC) AS rn
+  FROM cash c LEFT JOIN marts m
+    ON c.corp_code = m.corp_code AND c.fs_div = m.fs_div AND c.bsns_year = m.bsns_year
+),
+stats AS (
+  SELECT corp_code, fs_div, min(bsns_year) AS start_year, max(bsns_year) AS end_year,
+    CAST(count(*) AS INTEGER) AS years_used,
+    avg(owner_earnings) AS avg_owner_earnings, avg(free_cash_flow) AS avg_fcf, avg(fcf_margin) AS avg_fcf_margin,
+    avg(capex_intensity) AS avg_capex_intensity, avg(cash_conversion) AS avg_cash_conversion,
+    count_if(owner_earnings > 0) / count(*) AS positive_owner_ratio,
+    avg(roe) AS avg_roe, stddev_pop(roe) AS std_roe, avg(opm) AS avg_opm, stddev_pop(opm) AS std_opm
+  FROM ep_rows WHERE n_rows >= 5 AND rn <= 10 GROUP BY corp_code, fs_div
+),
+power AS (
+  SELECT *,
+    score_owner_stability + score_owner_level + score_fcf + score_cash_quality + score_capex_light
+      + score_moat_stability AS earning_power_score
+  FROM (
+    SELECT *,
+      6 - ntile(5) OVER (ORDER BY positive_owner_ratio DESC NULLS LAST, corp_code, fs_div) AS score_owner_stability,
+      6 - ntile(5) OVER (ORDER BY avg_owner_earnings DESC NULLS LAST, corp_code, fs_div) AS score_owner_level,
+      6 - ntile(5) OVER (ORDER BY avg_fcf_margin DESC NULLS LAST, corp_code, fs_div) AS score_fcf,
+      6 - ntile(5) OVER (ORDER BY avg_cash_conversion DESC NULLS LAST, corp_code, fs_div) AS score_cash_quality,
+      ntile(5) OVER (ORDER BY avg_capex_intensity ASC NULLS LAST, corp_code, fs_div) AS score_capex_light,
+      ntile(5) OVER (ORDER BY std_roe ASC NULLS LAST, corp_code, fs_div) AS score_moat_stability
+    FROM stats
+  )
+)
+"""
+
+# Yearly quality and owner tiles over company-years with roe, opm and owner earnings.
+_YEARLY = """
+yearly_in AS (
+  SELECT m.corp_code, m.fs_div, m.bsns_year, m.roe, m.opm, c.owner_earnings, c.fcf_margin, c.capex_intensity,
+    p.earning_power_score
+  FROM marts m
+  LEFT JOIN cash c ON m.corp_code = c.corp_code AND m.fs_div = c.fs_div AND m.bsns_year = c.bsns_year
+  LEFT JOIN power p ON m.corp_code = p.corp_code AND m.fs_div = p.fs_div
+  WHERE m.roe IS NOT NULL AND m.opm IS NOT NULL AND c.owner_earnings IS NOT NULL
+),
+yearly_tiles AS (
+  SELECT *,
+    6 - ntile(5) OVER (PARTITION BY bsns_year ORDER BY roe DESC NULLS LAST, corp_code, fs_div)
+    + 6 - ntile(5) OVER (PARTITION BY bsns_year ORDER BY opm DESC NULLS LAST, corp_code, fs_div) AS total_score,
+    6 - ntile(5) OVER (PARTITION BY bsns_year ORDER BY owner_earnings DESC NULLS LAST, corp_code, fs_div)
+    + 6 - ntile(5) OVER (PARTITION BY bsns_year ORDER BY fcf_margin DESC NULLS LAST, corp_code, fs_div)
+    + ntile(5) OVER (PARTITION BY bsns_year ORDER BY capex_intensity ASC NULLS LAST, corp_code, fs_div)
+      AS buffett_total_score
+  FROM yearly_in
+),
+yearly AS (
+  SELECT corp_code, fs_div, bsns_year, roe, opm, owner_earnings, fcf_margin, capex_intensity,
+    CAST(total_score AS INTEGER) AS total_score, CAST(buffett_total_score AS INTEGER) AS buffett_total_score,
+    (total_score + buffett_total_score) / 25.0 AS combined_score,
+    CAST(earning_power_score AS INTEGER) AS earning_power_score
+  FROM yearly_tiles
+)
+"""
+
+# Quality tiles within each year, and owner tiles over the latest cash year.
+_QUALITY = """
+quality AS (
+  SELECT *, score_roe + score_opm + score_debt + score_yoy_rev + score_yoy_ni AS total_score
+  FROM (
+    SELECT corp_code, fs_div, bsns_year, roe, opm, debt_ratio, yoy_revenue, yoy_net_income,
+      6 - ntile(5) OVER (PARTITION BY bsns_year ORDER BY roe DESC NULLS LAST, corp_code, fs_div) AS score_roe,
+      6 - ntile(5) OVER (PARTITION BY bsns_year ORDER BY opm DESC NULLS LAST, corp_code, fs_div) AS score_opm,
+      ntile(5) OVER (PARTITION BY bsns_year ORDER BY debt_ratio ASC NULLS LAST, corp_code, fs_div) AS score_debt,
+      6 - ntile(5) OVER (PARTITION BY bsns_year ORDER BY yoy_revenue DESC NULLS LAST, corp_code, fs_div)
+        AS score_yoy_rev,
+      6 - ntile(5) OVER (PARTITION BY bsns_year ORDER BY yoy_net_income DESC NULLS LAST, corp_code, fs_div)
+        AS score_yoy_ni
+    FROM marts
+  )
+)
+"""
+
+_OWNER = """
+owner AS (
+  SELECT *, score_owner_earnings + score_fcf_margin + score_cash_conversion + score_capex_intensity
+    AS buffett_total_score
+  FROM (
+    SELECT corp_code, fs_div, bsns_year, owner_earnings, free_cash_flow, fcf_margin, cash_conversion, capex_intensity,
+      6 - ntile(5) OVER (ORDER BY owner_earnings DESC NULLS LAST, corp_code, fs_div) AS score_owner_earnings,
+      6 - ntile(5) OVER (ORDER BY fcf_margin DESC NULLS LAST, corp_code, fs_div) AS score_fcf_margin,
+      6 - ntile(5) OVER (ORDER BY cash_conversion DESC NULLS LAST, corp_code, fs_div) AS score_cash_conversion,
+      ntile(5) OVER (ORDER BY capex_intensity ASC NULLS LAST, corp_code, fs_div) AS score_capex_intensity
+    FROM cash WHERE bsns_year = (SELECT max(bsns_year) FROM cash)
+  )
+)
+"""
+
+_NON_RECURRING = """
+nr_rows AS (
+  SELECT DISTINCT corp_code, bsns_year, reprt_code, fs_div, sj_div, account_nm, amount
+  FROM fin_lines WHERE amount IS NOT NULL AND sj_div IN ('IS', 'CIS')
+),
+items AS (
+  SELECT corp_code, fs_div, bsns_year,
+    sum(CASE WHEN contains(account_nm, '처분이익') OR contains(account_nm, '환입') OR contains(account_nm, '평가이익')
+      OR contains(account_nm, '잡이익') THEN amount ELSE 0.0 END) AS non_recurring_gain,
+    sum(CASE WHEN contains(account_nm, '처분손실') OR contains(account_nm, '손상차손') OR contains(account_nm, '평가손실')
+      OR contains(account_nm, '잡손실') OR contains(account_nm, '재해손실') THEN amount ELSE 0.0 END)
+      AS non_recurring_loss
+  FROM nr_rows GROUP BY corp_code, fs_div, bsns_year
+),
+adjusted AS (
+  SELECT m.corp_code, m.fs_div, m.bsns_year, m.net_income, i.non_recurring_gain, i.non_recurring_loss,
+    i.non_recurring_gain + i.non_recurring_loss AS net_non_recurring,
+    CASE WHEN m.net_income IS NOT NULL THEN m.net_income
+      - (coalesce(i.non_recurring_gain, 0.0) + coalesce(i.non_recurring_loss, 0.0)) * (1 - 0.22) END AS adj_net_income
+  FROM marts m LEFT JOIN items i
+    ON m.corp_code = i.corp_code AND m.fs_div = i.fs_div AND m.bsns_year = i.bsns_year
+)
+"""
+
+
+def _with(*parts: str) -> str:
+    return "WITH " + ",".join(p.strip() for p in parts) + "\n"
+
+
+FINANCIAL_BASE = "SELECT * FROM fin_lines WHERE amount IS NOT NULL"
+
+FINANCIAL_MARTS = _with(_MARTS) + "SELECT * FROM marts"
+
+ROE_LEADERS = _with(_MARTS) + """
+SELECT CAST(row_number() OVER (ORDER BY bsns_year DESC, roe DESC, corp_code, fs_div) AS INTEGER) AS rank,
+  corp_code, fs_div, bsns_year, roe
+FROM marts WHERE roe IS NOT NULL
+ORDER BY bsns_year DESC, roe DESC, corp_code, fs_div LIMIT 20
+"""
+
+TINY_ASSETS = _with(_MARTS) + "SELECT corp_code, fs_div, bsns_year, assets FROM marts WHERE assets > 0 AND assets < 1000000"
+
+EXTREME_ROE = _with(_MARTS) + """
+SELECT corp_code, fs_div, bsns_year, net_income, equity, roe FROM marts WHERE roe > 2.0
+ORDER BY roe DESC, corp_code, fs_div, bsns_year
+"""
+
+STANDARDIZED_LEDGER = _with(_LABELLED) + "SELECT * FROM labelled"
+
+CASH_COMPONENTS = _with(_LABELLED, _CASH) + "SELECT * FROM components"
+
+INDUSTRY_CAPEX_POLICY = _with(_LABELLED, _CASH) + "SELECT * FROM policy"
+
+CASH_MART = _with(_LABELLED, _CASH) + "SELECT * FROM cash"
+
+FCF_LEADERS = _with(_LABELLED, _CASH) + """
+SELECT CAST(row_number() OVER (ORDER BY bsns_year DESC, free_cash_flow DESC, corp_code, fs_div) AS INTEGER) AS rank,
+  corp_code, fs_div, bsns_year, free_cash_flow
+FROM cash WHERE free_cash_flow IS NOT NULL
+ORDER BY bsns_year DESC, free_cash_flow DESC, corp_code, fs_div LIMIT 10
+"""
+
+LARGEST_CAPEX = _with(_LABELLED, _CASH) + """
+SELECT CAST(row_number() OVER (ORDER BY abs(capex_total) DESC, corp_code, fs_div, bsns_year) AS INTEGER) AS rank,
+  corp_code, fs_div, bsns_year, capex_total, owner_earnings, free_cash_flow
+FROM cash WHERE capex_total IS NOT NULL
+ORDER BY abs(capex_total) DESC, corp_code, fs_div, bsns_year LIMIT 10
+"""
+
+EARNINGS_CASH_GAP = _with(_LABELLED, _CASH) + """
+SELECT corp_code, fs_div, bsns_year, net_income, cfo, cfo - net_income AS gap
+FROM cash WHERE net_income > 1e9 AND cfo < 0
+ORDER BY gap, corp_code, fs_div, bsns_year
+"""
+
+EARNING_POWER_STATS = _with(_MARTS, _LABELLED, _CASH, _POWER) + "SELECT * FROM stats"
+
+EARNING_POWER_SCORE = _with(_MARTS, _LABELLED, _CASH, _POWER) + """
+SELECT corp_code, fs_div, years_used,
+  CAST(score_owner_stability AS INTEGER) AS score_owner_stability, CAST(score_owner_level AS INTEGER) AS score_owner_level,
+  CAST(score_fcf AS INTEGER) AS score_fcf, CAST(score_cash_quality AS INTEGER) AS score_cash_quality,
+  CAST(score_capex_light AS INTEGER) AS score_capex_light, CAST(score_moat_stability AS INTEGER) AS score_moat_stability,
+  CAST(earning_power_score AS INTEGER) AS earning_power_score
+FROM power
+"""
+
+YEARLY_SCORES = _with(_MARTS, _LABELLED, _CASH, _POWER, _YEARLY) + "SELECT * FROM yearly"
+
+LATEST_SCORES = _with(_MARTS, _LABELLED, _CASH, _POWER, _YEARLY) + """
+SELECT corp_code, fs_div, bsns_year AS year, total_score, buffett_total_score, combined_score, earning_power_score
+FROM yearly WHERE bsns_year = (SELECT max(bsns_year) FROM yearly)
+"""
+
+COMPANY_HISTORY = _with(_MARTS, _LABELLED, _CASH, _POWER, _YEARLY) + """
+, hist AS (
+  SELECT y.corp_code, y.fs_div, y.bsns_year, y.total_score, y.buffett_total_score, y.combined_score,
+    m.roe, m.opm, c.owner_earnings, c.fcf_margin,
+    row_number() OVER (PARTITION BY y.corp_code, y.fs_div ORDER BY y.bsns_year DESC) AS rn
+  FROM yearly y
+  LEFT JOIN marts m ON y.corp_code = m.corp_code AND y.fs_div = m.fs_div AND y.bsns_year = m.bsns_year
+  LEFT JOIN cash c ON y.corp_code = c.corp_code AND y.fs_div = c.fs_div AND y.bsns_year = c.bsns_year
+), kept AS (
+  SELECT *, count(*) OVER (PARTITION BY corp_code, fs_div) AS n FROM hist WHERE rn <= 10
+)
+SELECT corp_code, fs_div, bsns_year, total_score, buffett_total_score, combined_score, roe, opm, owner_earnings,
+  fcf_margin
+FROM kept WHERE n >= 5
+"""
+
+QUALITY_SCORE = _with(_MARTS, _QUALITY) + """
+SELECT corp_code, fs_div, bsns_year, roe, opm, debt_ratio, yoy_revenue, yoy_net_income,
+  CAST(score_roe AS INTEGER) AS score_roe, CAST(score_opm AS INTEGER) AS score_opm,
+  CAST(score_debt AS INTEGER) AS score_debt, CAST(score_yoy_rev AS INTEGER) AS score_yoy_rev,
+  CAST(score_yoy_ni AS INTEGER) AS score_yoy_ni, CAST(total_score AS INTEGER) AS total_score
+FROM quality
+"""
+
+QUALITY_LEADERS = _with(_MARTS, _QUALITY) + """
+SELECT CAST(row_number() OVER (ORDER BY q.total_score DESC, q.corp_code, q.fs_div) AS INTEGER) AS rank,
+  q.corp_code, q.fs_div, c.corp_name, q.bsns_year, CAST(q.total_score AS INTEGER) AS total_score,
+  sign(q.roe) * floor(abs(q.roe) * 1000 + 0.5) / 1000 AS roe,
+  sign(q.opm) * floor(abs(q.opm) * 1000 + 0.5) / 1000 AS opm,
+  sign(q.debt_ratio) * floor(abs(q.debt_ratio) * 1000 + 0.5) / 1000 AS debt_ratio,
+  sign(q.yoy_revenue) * floor(abs(q.yoy_revenue) * 1000 + 0.5) / 1000 AS yoy_revenue,
+  sign(q.yoy_net_income) * floor(abs(q.yoy_net_income) * 1000 + 0.5) / 1000 AS yoy_net_income
+FROM quality q LEFT JOIN corp_master c ON q.corp_code = c.corp_code
+WHERE q.bsns_year = (SELECT max(bsns_year) FROM quality)
+ORDER BY q.total_score DESC, q.corp_code, q.fs_div LIMIT 20
+"""
+
+SCREENING_TABLE = _with(_MARTS, _QUALITY) + """
+SELECT q.corp_code, q.fs_div, c.corp_name, q.bsns_year,
+  sign(q.roe) * floor(abs(q.roe) * 10000 + 0.5) / 10000 AS roe,
+  sign(q.opm) * floor(abs(q.opm) * 10000 + 0.5) / 10000 AS opm,
+  sign(q.debt_ratio) * floor(abs(q.debt_ratio) * 10000 + 0.5) / 10000 AS debt_ratio,
+  sign(q.yoy_revenue) * floor(abs(q.yoy_revenue) * 10000 + 0.5) / 10000 AS yoy_revenue,
+  sign(q.yoy_net_income) * floor(abs(q.yoy_net_income) * 10000 + 0.5) / 10000 AS yoy_net_income,
+  CAST(q.total_score AS INTEGER) AS total_score
+FROM quality q LEFT JOIN corp_master c ON q.corp_code = c.corp_code
+WHERE q.bsns_year = (SELECT max(bsns_year) FROM quality)
+ORDER BY q.total_score DESC, q.corp_code, q.fs_div
+"""
+
+OWNER_SCORE = _with(_LABELLED, _CASH, _OWNER) + """
+SELECT corp_code, fs_div, bsns_year, owner_earnings, free_cash_flow, fcf_margin, cash_conversion, capex_intensity,
+  CAST(score_owner_earnings AS INTEGER) AS score_owner_earnings, CAST(score_fcf_margin AS INTEGER) AS score_fcf_margin,
+  CAST(score_cash_conversion AS INTEGER) AS score_cash_conversion,
+  CAST(score_capex_intensity AS INTEGER) AS score_capex_intensity,
+  CAST(buffett_total_score AS INTEGER) AS buffett_total_score
+FROM owner
+"""
+
+OWNER_LEADERS = _with(_LABELLED, _CASH, _OWNER) + """
+SELECT CAST(row_number() OVER (ORDER BY buffett_total_score DESC, corp_code, fs_div) AS INTEGER) AS rank,
+  corp_code, fs_div, bsns_year, CAST(buffett_total_score AS INTEGER) AS buffett_total_score, owner_earnings,
+  fcf_margin, cash_conversion, capex_intensity
+FROM owner ORDER BY buffett_total_score DESC, corp_code, fs_div LIMIT 20
+"""
+
+_BLEND = """
+blend_year AS (
+  SELECT greatest((SELECT max(bsns_year) FROM quality), (SELECT max(bsns_year) FROM owner)) AS y
+),
+q_cut AS (SELECT corp_code, fs_div, bsns_year, total_score FROM quality WHERE bsns_year = (SELECT y FROM blend_year)),
+o_cut AS (SELECT corp_code, fs_div, bsns_year, buffett_total_score FROM owner
+          WHERE bsns_year = (SELECT y FROM blend_year)),
+maxima AS (SELECT (SELECT max(total_score) FROM q_cut) AS q_max, (SELECT max(buffett_total_score) FROM o_cut) AS o_max),
+blend AS (
+  SELECT coalesce(q.corp_code, o.corp_code) AS corp_code, coalesce(q.fs_div, o.fs_div) AS fs_div,
+    coalesce(q.bsns_year, o.bsns_year) AS bsns_year, q.total_score, o.buffett_total_score,
+    0.5 * coalesce(CASE WHEN x.q_max > 0 THEN q.total_score / x.q_max ELSE 0.0 END, 0.0)
+    + 0.5 * coalesce(CASE WHEN x.o_max > 0 THEN o.buffett_total_score / x.o_max ELSE 0.0 END, 0.0) AS raw
+  FROM q_cut q FULL JOIN o_cut o
+    ON q.corp_code = o.corp_code AND q.fs_div = o.fs_div AND q.bsns_year = o.bsns_year
+  CROSS JOIN maxima x
+),
+blended AS (
+  SELECT b.corp_code, b.fs_div, b.bsns_year, c.corp_name, CAST(b.total_score AS INTEGER) AS total_score,
+    CAST(b.buffett_total_score AS INTEGER) AS buffett_total_score,
+    sign(b.raw) * floor(abs(b.raw) * 1000000 + 0.5) / 1000000 AS combined_score
+  FROM blend b LEFT JOIN corp_master c ON b.corp_code = c.corp_code
+)
+"""
+
+BLEND_SCORES = _with(_MARTS, _QUALITY, _LABELLED, _CASH, _OWNER, _BLEND) + "SELECT * FROM blended"
+
+BLENDED_LEADERS = _with(_MARTS, _QUALITY, _LABELLED, _CASH, _OWNER, _BLEND) + """
+SELECT CAST(row_number() OVER (ORDER BY combined_score DESC, corp_code, fs_div) AS INTEGER) AS rank,
+  corp_code, fs_div, bsns_year, corp_name, combined_score
+FROM blended ORDER BY combined_score DESC, corp_code, fs_div LIMIT 20
+"""
+
+NON_RECURRING_ITEMS = _with(_MARTS, _NON_RECURRING) + "SELECT * FROM items"
+
+ADJUSTED_METRICS = _with(_MARTS, _NON_RECURRING) + "SELECT * FROM adjusted"
+
+LARGE_ADJUSTMENTS = _with(_MARTS, _NON_RECURRING) + """
+SELECT corp_code, fs_div, bsns_year, net_income, adj_net_income FROM adjusted
+WHERE abs(net_income - adj_net_income) > 1e9
+ORDER BY abs(net_income - adj_net_income) DESC, corp_code, fs_div, bsns_year
+"""
+
+_TURNOVER = """
+turnover AS (
+  SELECT c.induty_code, median(m.revenue / m.assets) AS median_turnover
+  FROM marts m LEFT JOIN corp_master c ON m.corp_code = c.corp_code
+  WHERE m.revenue > 0 AND m.assets > 0
+  GROUP BY c.induty_code
+)
+"""
+
+INDUSTRY_TURNOVER = _with(_MARTS, _TURNOVER) + "SELECT * FROM turnover"
+
+UNIT_OUTLIERS = _with(_MARTS, _TURNOVER) + """
+, rows AS (
+  SELECT m.corp_code, m.fs_div, m.bsns_year, c.induty_code, m.revenue, m.assets,
+    CASE WHEN m.assets IS NULL OR m.assets = 0 THEN NULL ELSE m.revenue / m.assets END AS current_turnover,
+    t.median_turnover
+  FROM marts m LEFT JOIN corp_master c ON m.corp_code = c.corp_code
+  LEFT JOIN turnover t ON c.induty_code = t.induty_code
+), flagged AS (
+  SELECT *,
+    CASE WHEN median_turnover IS NULL OR median_turnover = 0 THEN NULL
+      ELSE current_turnover / median_turnover END AS r
+  FROM rows
+)
+SELECT corp_code, fs_div, bsns_year, induty_code, revenue, assets, current_turnover, median_turnover,
+  CASE WHEN r > 500 THEN 0.001 WHEN r < 0.002 THEN 1000.0 WHEN revenue > 1e15 THEN 0.000001 END AS correction_factor
+FROM flagged
+WHERE r > 500 OR r < 0.002 OR revenue > 1e15
+"""
+
+IMPLAUSIBLE_AMOUNTS = """
+SELECT corp_code, bsns_year, reprt_code, fs_div, sj_div, account_nm, amount FROM fin_lines WHERE abs(amount) > 1e15
+"""
+
+COMPLETENESS_PROFILE = """
+SELECT count(*) AS rows,
+  count_if(amount IS NULL) AS nulls_amount, count(amount) AS nonnull_amount,
+  count_if(account_std IS NULL) AS nulls_account_std, count(account_std) AS nonnull_account_std,
+  count_if(corp_code IS NOT NULL AND bsns_year IS NOT NULL AND reprt_code IS NOT NULL AND fs_div IS NOT NULL
+    AND sj_div IS NOT NULL AND account_nm IS NOT NULL AND amount IS NOT NULL AND account_std IS NOT NULL)
+    AS complete_rows,
+  (SELECT count(*) FROM (SELECT DISTINCT corp_code, bsns_year, reprt_code, fs_div, sj_div, account_nm
+                         FROM fin_lines)) AS distinct_keys
+FROM fin_lines
+"""
+
+COMPANY_CODE_CHECK = "SELECT count(*) AS total, count_if(length(corp_code) <> 8) AS invalid FROM corp_master"
+
+LISTED_UNIVERSE = """
+SELECT corp_code, corp_name, stock_code FROM corp_master
+WHERE length(stock_code) = 6
+  AND NOT (corp_name ILIKE '%스팩%' OR corp_name ILIKE '%SPAC%' OR corp_name ILIKE '%펀드%' OR corp_name ILIKE '%FUND%'
+    OR corp_name ILIKE '%투자신탁%' OR corp_name ILIKE '%투자회사%' OR corp_name ILIKE '%리츠%'
+    OR corp_name ILIKE '%REIT%' OR corp_name ILIKE '%특수목적%' OR corp_name ILIKE '%유동화%')
+"""
+
+COLLECTION_PROGRESS = """
+SELECT status, count(*) AS cnt, (SELECT count(*) FROM collect_jobs) AS total,
+  100.0 * (SELECT count_if(status = 'DONE') FROM collect_jobs) / (SELECT count(*) FROM collect_jobs) AS done_pct
+FROM collect_jobs GROUP BY status
+"""
+
+YEARLY_COVERAGE = """
+SELECT bsns_year, count(DISTINCT corp_code) AS corp_cnt FROM collect_jobs WHERE status = 'DONE' GROUP BY bsns_year
+"""
+
+INDUSTRY_BACKFILL_TARGETS = """
+SELECT DISTINCT corp_code FROM corp_master m
+WHERE (induty_code IS NULL OR induty_code = '') AND EXISTS (SELECT 1 FROM fin_lines l WHERE l.corp_code = m.corp_code)
+"""
+
+_PROFILE_CODES = """
+ok_profiles AS (
+  SELECT corp_code, induty_code,
+    row_number() OVER (PARTITION BY corp_code ORDER BY fetched_at DESC, induty_code DESC) AS rn
+  FROM corp_profiles WHERE status = '000' AND induty_code IS NOT NULL AND induty_code <> ''
+),
+profile_codes AS (SELECT corp_code, induty_code FROM ok_profiles WHERE rn = 1)
+"""
+
+BACKFILL_INDUSTRY = _with(_PROFILE_CODES) + """
+SELECT m.corp_code, m.induty_code, p.induty_code AS new_induty_code, p.induty_code IS NOT NULL AS filled
+FROM corp_master m LEFT JOIN profile_codes p ON m.corp_code = p.corp_code
+WHERE (m.induty_code IS NULL OR m.induty_code = '')
+  AND EXISTS (SELECT 1 FROM fin_lines l WHERE l.corp_code = m.corp_code)
+"""
+
+COMPANY_MASTER = _with(_PROFILE_CODES) + """
+SELECT m.corp_code, m.corp_name, m.stock_code, m.modify_date,
+  CASE WHEN m.induty_code IS NOT NULL AND m.induty_code <> '' THEN m.induty_code
+    ELSE coalesce(p.induty_code, m.induty_code) END AS induty_code
+FROM corp_master m LEFT JOIN profile_codes p ON m.corp_code = p.corp_code
+"""
+
+CANDIDATE_ACCOUNTS = """
+WITH names AS (
+  SELECT regexp_replace(account_nm, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g') AS account_nm
+  FROM fin_lines WHERE sj_div = 'CF'
+), counted AS (
+  SELECT account_nm, count(*) AS cnt FROM names GROUP BY account_nm
+), tagged AS (
+  SELECT *, CASE
+      WHEN contains(account_nm, '영업활동') THEN 'CFO'
+      WHEN contains(account_nm, '유형자산') OR contains(account_nm, '무형자산') OR contains(account_nm, '투자활동')
+        THEN 'CAPEX'
+      WHEN contains(account_nm, '감가상각') OR contains(account_nm, '상각') THEN 'DEPRECIATION' END AS bucket
+  FROM counted
+), ranked AS (
+  SELECT bucket, CAST(row_number() OVER (PARTITION BY bucket ORDER BY cnt DESC, account_nm) AS INTEGER) AS rank,
+    account_nm, cnt
+  FROM tagged WHERE bucket IS NOT NULL
+)
+SELECT * FROM ranked WHERE rank <= 20
+"""
+
+STATEMENT_REJECTS = """
+SELECT resp_id, corp_code, bsns_year, reprt_code, fs_div,
+  CASE WHEN body IS NULL THEN 'transport'
+    WHEN NOT json_valid(body) THEN 'non_json'
+    ELSE 'status:' || json_extract_string(body, '$.status') END AS reason
+FROM stmt_responses
+WHERE body IS NULL OR NOT json_valid(body)
+  OR coalesce(json_extract_string(body, '$.status'), '') <> '000'
+  OR json_type(json_extract(body, '$.list')) IS DISTINCT FROM 'ARRAY'
+"""

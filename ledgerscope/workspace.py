@@ -34,3 +34,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder no other run uses, for the tables one job run writes."""
     return os.path.join(checkpoint_root(spark), "runs", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Checkpoint ``df`` into the session's checkpoint folder and return the checkpointed frame.
+
+    Used for small intermediate tables with several consumers (a size check
+    and a join, say): the lineage is cut, so every consumer reads the same rows
+    and a lost executor does not recompute the inputs.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

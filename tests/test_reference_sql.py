@@ -1,0 +1,64 @@
+"""Each job against its independent DuckDB statement, on the sf0.01 tables and the odd tables."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from ledgerscope.plans import checks, collection, ingest, ledger, marts, reference_sql, reports, scores
+from tests.compare import assert_same_rows, duckdb_rows
+
+CASES = [
+    ("financial_base", ledger.financial_base, reference_sql.FINANCIAL_BASE),
+    ("build_financial_marts", marts.build_financial_marts, reference_sql.FINANCIAL_MARTS),
+    ("roe_leaders", scores.roe_leaders, reference_sql.ROE_LEADERS),
+    ("tiny_assets", checks.tiny_assets, reference_sql.TINY_ASSETS),
+    ("extreme_roe", checks.extreme_roe, reference_sql.EXTREME_ROE),
+    ("standardize_ledger", ledger.standardize_ledger, reference_sql.STANDARDIZED_LEDGER),
+    ("cash_components", marts.cash_components, reference_sql.CASH_COMPONENTS),
+    ("industry_capex_policy", marts.industry_capex_policy, reference_sql.INDUSTRY_CAPEX_POLICY),
+    ("cash_mart", marts.cash_mart, reference_sql.CASH_MART),
+    ("fcf_leaders", scores.fcf_leaders, reference_sql.FCF_LEADERS),
+    ("largest_capex", checks.largest_capex, reference_sql.LARGEST_CAPEX),
+    ("earnings_cash_gap", checks.earnings_cash_gap, reference_sql.EARNINGS_CASH_GAP),
+    ("earning_power_stats", scores.earning_power_stats, reference_sql.EARNING_POWER_STATS),
+    ("earning_power_score", scores.earning_power_score, reference_sql.EARNING_POWER_SCORE),
+    ("yearly_scores", scores.yearly_scores, reference_sql.YEARLY_SCORES),
+    ("latest_scores", scores.latest_scores, reference_sql.LATEST_SCORES),
+    ("company_history", reports.company_history, reference_sql.COMPANY_HISTORY),
+    ("quality_score", scores.quality_score, reference_sql.QUALITY_SCORE),
+    ("quality_leaders", scores.quality_leaders, reference_sql.QUALITY_LEADERS),
+    ("screening_export", scores.screening_export, reference_sql.SCREENING_TABLE),
+    ("owner_score", scores.owner_score, reference_sql.OWNER_SCORE),
+    ("owner_leaders", scores.owner_leaders, reference_sql.OWNER_LEADERS),
+    ("blend_scores", scores.blend_scores, reference_sql.BLEND_SCORES),
+    ("blended_leaders", scores.blended_leaders, reference_sql.BLENDED_LEADERS),
+    ("non_recurring_items", marts.non_recurring_items, reference_sql.NON_RECURRING_ITEMS),
+    ("adjusted_metrics", marts.adjusted_metrics, reference_sql.ADJUSTED_METRICS),
+    ("large_adjustments", checks.large_adjustments, reference_sql.LARGE_ADJUSTMENTS),
+    ("industry_turnover", marts.industry_turnover, reference_sql.INDUSTRY_TURNOVER),
+    ("unit_outliers", marts.unit_outliers, reference_sql.UNIT_OUTLIERS),
+    ("implausible_amounts", checks.implausible_amounts, reference_sql.IMPLAUSIBLE_AMOUNTS),
+    ("completeness_profile", checks.completeness_profile, reference_sql.COMPLETENESS_PROFILE),
+    ("company_code_check", collection.company_code_check, reference_sql.COMPANY_CODE_CHECK),
+    ("listed_universe", collection.listed_universe, reference_sql.LISTED_UNIVERSE),
+    ("collection_progress", collection.collection_progress, reference_sql.COLLECTION_PROGRESS),
+    ("yearly_coverage", collection.yearly_coverage, reference_sql.YEARLY_COVERAGE),
+    ("industry_backfill_targets", collection.industry_backfill_targets, reference_sql.INDUSTRY_BACKFILL_TARGETS),
+    ("backfill_industry", collection.backfill_industry, reference_sql.BACKFILL_INDUSTRY),
+    ("load_company_master", collection.load_company_master, reference_sql.COMPANY_MASTER),
+    ("candidate_accounts", ledger.candidate_accounts, reference_sql.CANDIDATE_ACCOUNTS),
+    ("statement_rejects", ingest.statement_rejects, reference_sql.STATEMENT_REJECTS),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_job_matches_sql(spark, data_root, folder, name, job, sql):
+    data_dir = os.path.join(data_root, folder)
+    df = job(spark, data_dir)
+    cols, want = duckdb_rows(data_dir, sql)
+    assert df.columns == cols, f"{name}: columns {df.columns} != {cols}"
+    got = [tuple(r) for r in df.collect()]
+    assert_same_rows(got, want, cols)
