@@ -31,11 +31,6 @@ def like_rules(rules: DataFrame) -> DataFrame:
     return rules.filter(F.col("match_type") == "LIKE").select("account_std", "pattern", "rule_order")
 
 
-def _ordered_rules(rules: DataFrame) -> list[tuple[str, str]]:
-    rows = like_rules(rules).orderBy("rule_order", "account_std", "pattern").collect()
-    return [(r["account_std"], r["pattern"]) for r in rows]
-
-
 def first_match_label(name: Column, ordered: list[tuple[str, str]]) -> Column:
     """Label of the first (label, pattern) whose LIKE pattern matches ``name``; NULL if none."""
     expr = None
@@ -46,12 +41,19 @@ def first_match_label(name: Column, ordered: list[tuple[str, str]]) -> Column:
 
 
 def label_names(names: DataFrame, rules: DataFrame) -> DataFrame:
-    """(account_nm, rule_label) for distinct names, by the first matching LIKE rule."""
+    """(account_nm, rule_label) for distinct names, by the first matching LIKE rule.
+
+    A rule table of up to ``INLINE_RULE_LIMIT`` rows is collected (it is
+    configuration, not data) and compiled into one CASE chain; a larger one is
+    broadcast, after a size check, and matched by a nested-loop join on the
+    distinct names, keeping the label of the lowest rule order.
+    """
     lr = like_rules(rules)
-    n_rules = lr.count()
-    if n_rules <= INLINE_RULE_LIMIT:
-        ordered = _ordered_rules(rules)
+    head = lr.orderBy("rule_order", "account_std", "pattern").limit(INLINE_RULE_LIMIT + 1).collect()
+    if len(head) <= INLINE_RULE_LIMIT:
+        ordered = [(r["account_std"], r["pattern"]) for r in head]
         return names.select("account_nm", first_match_label(F.col("account_nm"), ordered).alias("rule_label"))
+    n_rules = lr.count()
     if n_rules > BROADCAST_RULE_LIMIT:
         raise ValueError(f"{n_rules} LIKE rules exceed the broadcast limit of {BROADCAST_RULE_LIMIT}")
     compiled = lr.select(
