@@ -75,9 +75,10 @@ def ranked_positions(
         F.count(F.lit(1)).alias("_cnt"), F.min("_idx").alias("_first")
     )
     w = Window.partitionBy(*group_cols).orderBy("_part") if group_cols else Window.orderBy("_part")
+    renamed = [f"_g{i}" for i in range(len(group_cols))]
     offsets = counts.select(
-        "_part",
-        *group_cols,
+        F.col("_part").alias("_opart"),
+        *[F.col(c).alias(r) for c, r in zip(group_cols, renamed)],
         "_first",
         (F.sum("_cnt").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_cnt")).alias(
             "_before"
@@ -85,17 +86,12 @@ def ranked_positions(
         F.sum("_cnt").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias(size_col),
     )
     # The offset table is bounded by the partition count plus the group count, so it is broadcast.
-    j = numbered.join(F.broadcast(offsets), _null_safe_on(numbered, offsets, ["_part", *group_cols]))
+    cond = F.col("_part") == F.col("_opart")
+    for c, r in zip(group_cols, renamed):
+        cond = cond & F.col(c).eqNullSafe(F.col(r))
+    j = numbered.join(F.broadcast(offsets), cond)
     pos = F.col("_before") + (F.col("_idx") - F.col("_first")) + F.lit(1)
-    return j.select(*[numbered[c] for c in df.columns], pos.alias(pos_col), F.col(size_col))
-
-
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    cond = None
-    for c in cols:
-        e = left[c].eqNullSafe(right[c])
-        cond = e if cond is None else cond & e
-    return cond
+    return j.select(*[F.col(c) for c in df.columns], pos.alias(pos_col), F.col(size_col))
 
 
 def tile_of(pos: Column, size: Column, n: int = 5) -> Column:
