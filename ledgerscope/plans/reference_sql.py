@@ -585,3 +585,378 @@ WHERE body IS NULL OR NOT json_valid(body)
   OR coalesce(json_extract_string(body, '$.status'), '') <> '000'
   OR json_type(json_extract(body, '$.list')) IS DISTINCT FROM 'ARRAY'
 """
+
+# The cash-mart rule list applied from scratch: (pattern, label), first match wins.
+_STRICT_LABELLED = """
+strict_labelled AS (
+  SELECT corp_code, fs_div, bsns_year, amount,
+    CASE
+      WHEN account_nm ILIKE '%유형자산%취득%' THEN 'CAPEX_유형자산'
+      WHEN account_nm ILIKE '%무형자산%취득%' THEN 'CAPEX_무형자산'
+      WHEN account_nm ILIKE '%건설중%' THEN '유형자산_건설중'
+      WHEN account_nm ILIKE '%설비%투자%' THEN '설비투자'
+      WHEN account_nm ILIKE '%기계%취득%' THEN '기계장치취득'
+      WHEN account_nm ILIKE '%영업활동%현금%' THEN '영업활동현금흐름'
+      WHEN account_nm ILIKE '%감가상각%' THEN '감가상각비'
+      WHEN account_nm ILIKE '%순이익%' THEN '당기순이익'
+      WHEN account_nm ILIKE '%매출액%' THEN '매출액'
+    END AS account_std
+  FROM fin_lines WHERE reprt_code = '11011' AND amount IS NOT NULL
+)
+"""
+
+CASH_STRICT = _with(_STRICT_LABELLED) + """
+, sums AS (
+  SELECT corp_code, fs_div, bsns_year,
+    sum(CASE WHEN account_std = '영업활동현금흐름' THEN amount END) AS cfo,
+    sum(CASE WHEN account_std = '감가상각비' THEN amount END) AS depreciation,
+    sum(CASE WHEN account_std = '당기순이익' THEN amount END) AS net_income,
+    sum(CASE WHEN account_std = '매출액' THEN amount END) AS revenue,
+    sum(CASE WHEN account_std = 'CAPEX_유형자산' THEN amount END) AS capex_ppe,
+    sum(CASE WHEN account_std = 'CAPEX_무형자산' THEN amount END) AS capex_int
+  FROM strict_labelled
+  WHERE account_std IN ('영업활동현금흐름', '감가상각비', '당기순이익', '매출액', 'CAPEX_유형자산', 'CAPEX_무형자산')
+  GROUP BY corp_code, fs_div, bsns_year
+), flows AS (
+  SELECT *, coalesce(capex_ppe, 0.0) + coalesce(capex_int, 0.0) AS capex_total FROM sums
+), cash_calc AS (
+  SELECT *,
+    CASE WHEN cfo IS NOT NULL THEN cfo - capex_total END AS free_cash_flow,
+    CASE WHEN net_income IS NOT NULL THEN net_income + coalesce(depreciation, 0.0) - capex_total END AS owner_earnings
+  FROM flows
+)
+SELECT corp_code, fs_div, bsns_year, cfo, depreciation, net_income, revenue, capex_ppe, capex_int, capex_total,
+  free_cash_flow, owner_earnings,
+  CASE WHEN revenue IS NULL OR revenue = 0 THEN NULL ELSE free_cash_flow / revenue END AS fcf_margin
+FROM cash_calc
+"""
+
+CASH_BROAD = _with(_STRICT_LABELLED) + """
+, sums AS (
+  SELECT corp_code, fs_div, bsns_year,
+    sum(CASE WHEN account_std = '영업활동현금흐름' THEN amount END) AS cfo,
+    sum(CASE WHEN account_std = '감가상각비' THEN amount END) AS depreciation,
+    sum(CASE WHEN account_std = '당기순이익' THEN amount END) AS net_income,
+    sum(CASE WHEN account_std = '매출액' THEN amount END) AS revenue,
+    sum(CASE WHEN account_std IN ('CAPEX_유형자산', 'CAPEX_무형자산') THEN amount END) AS capex_strict,
+    sum(CASE WHEN account_std IN ('CAPEX_유형자산', 'CAPEX_무형자산', '유형자산_건설중', '설비투자', '기계장치취득')
+      THEN amount END) AS capex_broad
+  FROM strict_labelled GROUP BY corp_code, fs_div, bsns_year
+)
+SELECT corp_code, fs_div, bsns_year, cfo, depreciation, net_income, revenue, capex_strict, capex_broad,
+  capex_broad AS capex_total,
+  CASE WHEN cfo IS NOT NULL THEN cfo - coalesce(capex_broad, 0.0) END AS free_cash_flow,
+  CASE WHEN net_income IS NOT NULL THEN net_income + coalesce(depreciation, 0.0) - coalesce(capex_broad, 0.0) END
+    AS owner_earnings
+FROM sums
+"""
+
+DISCOVER_METRIC_LABELS = _with(_LABELLED) + """
+, counted AS (
+  SELECT account_std, count(*) AS cnt FROM labelled
+  WHERE reprt_code = '11011' AND amount IS NOT NULL AND account_std IS NOT NULL GROUP BY account_std
+), metric_keys(metric, pat) AS (VALUES
+  ('revenue', '(?i)(매출|수익|Revenue|Sales)'),
+  ('op_income', '(?i)(영업이익|Operating|op income|OP_INCOME)'),
+  ('equity', '(?i)(자본총계|총자본|Equity)'),
+  ('assets', '(?i)(자산총계|총자산|Assets)'),
+  ('liabilities', '(?i)(부채총계|총부채|Liabilities)'),
+  ('net_income', '(?i)(순이익|Net Income|NET_INCOME)')
+)
+SELECT k.metric, c.account_std, c.cnt FROM counted c JOIN metric_keys k ON regexp_matches(c.account_std, k.pat)
+"""
+
+# Metric mining specs: (order, label, statement, keyword regex); a name may serve several labels.
+_MINED = """
+mining_specs(ord, label, sj_div, pat) AS (VALUES
+  (0, '매출액', 'IS', '(?i)(매출|수익|Revenue|Sales)'),
+  (1, '영업이익', 'IS', '(?i)(영업이익|Operating|OPERATION)'),
+  (2, '자본총계', 'BS', '(?i)(자본총계|총자본|자기자본|Equity)'),
+  (3, '자산총계', 'BS', '(?i)(자산총계|총자산|Assets)'),
+  (4, '부채총계', 'BS', '(?i)(부채총계|총부채|Liabilities)'),
+  (5, '당기순이익', 'IS', '(?i)(순이익|Net Income)'),
+  (6, '영업활동현금흐름', 'CF', '(?i)(영업활동|현금흐름|Operating Cash Flow)'),
+  (7, '감가상각비', 'CF', '(?i)(상각|Depreciation|Amortization)'),
+  (7, '감가상각비', 'IS', '(?i)(상각|Depreciation|Amortization)')
+),
+mine_hits AS (
+  SELECT s.ord, s.label, f.account_nm, count(*) AS cnt
+  FROM fin_lines f JOIN mining_specs s ON f.sj_div = s.sj_div AND regexp_matches(f.account_nm, s.pat)
+  WHERE f.reprt_code = '11011' AND f.amount IS NOT NULL
+  GROUP BY s.ord, s.label, f.account_nm
+),
+mined AS (
+  SELECT ord, label, rank, trim(regexp_replace(account_nm, '[\\s\\p{Z}\\x0B\\x{85}]+', ' ', 'g')) AS account_nm, cnt
+  FROM (
+    SELECT ord, label, CAST(row_number() OVER (PARTITION BY ord ORDER BY cnt DESC, account_nm) AS INTEGER) AS rank,
+      account_nm, cnt
+    FROM mine_hits
+  ) WHERE rank <= 25
+)
+"""
+
+MINE_METRIC_NAMES = _with(_MINED) + "SELECT label, rank, account_nm, cnt FROM mined"
+
+INDUCE_LIKE_RULES = _with(_MINED) + """
+, tokens AS (
+  SELECT ord * 100000 + rank AS pos, label, account_nm,
+    list_filter(string_split(trim(regexp_replace(regexp_replace(account_nm, '[()\\[\\]{},.\\-_/]', ' ', 'g'),
+      '[\\s\\p{Z}\\x0B\\x{85}]+', ' ', 'g')), ' '), lambda t: t <> '') AS toks
+  FROM mined
+), induced AS (
+  SELECT label AS account_std, 'LIKE' AS match_type,
+    CASE WHEN len(toks) > 0 THEN '%' || array_to_string(toks, '%') || '%' ELSE '%' || account_nm || '%' END AS pattern,
+    pos
+  FROM tokens
+), fresh AS (
+  SELECT account_std, match_type, pattern, min(pos) AS pos FROM induced i
+  WHERE NOT EXISTS (SELECT 1 FROM account_rules r WHERE r.account_std = i.account_std
+                    AND r.match_type = i.match_type AND r.pattern = i.pattern)
+  GROUP BY account_std, match_type, pattern
+)
+SELECT account_std, match_type, pattern, rule_order FROM account_rules
+UNION ALL
+SELECT account_std, match_type, pattern,
+  CAST((SELECT coalesce(max(rule_order), 0) FROM account_rules) + row_number() OVER (ORDER BY pos) AS INTEGER)
+FROM fresh
+"""
+
+SEED_ACCOUNT_RULES = """
+WITH seed(ord, account_std, pattern) AS (VALUES
+  (1, 'INV_PPE_ACQ', '%유형자산%취득%'), (2, 'INV_INTANG_ACQ', '%무형자산%취득%'), (3, 'INV_CIP', '%건설중%자산%'),
+  (4, 'INV_CIP', '%건설 중%자산%'), (5, 'INV_FACILITY', '%설비%투자%'), (6, 'INV_FACILITY', '%시설%투자%'),
+  (7, 'INV_EQUIPMENT', '%기계%취득%'), (8, 'INV_EQUIPMENT', '%장비%취득%'), (9, 'INV_SOFTWARE', '%소프트웨어%취득%'),
+  (10, 'INV_DEV_COST', '%개발비%'), (11, 'INV_SUBSIDIARY_ACQ', '%종속기업%취득%'), (12, 'INV_BUSINESS_ACQ', '%사업%취득%'),
+  (13, 'INV_ASSOCIATE', '%관계기업%취득%'), (14, 'INV_EQUITY_INVEST', '%지분%취득%'),
+  (15, 'INV_SECURITIES', '%유가증권%취득%'), (16, 'INV_FIN_ASSET', '%금융자산%취득%'), (17, 'INV_LOANS', '%대여금%지급%'),
+  (18, 'CFO', '%영업활동%현금%'), (19, 'DEPRECIATION', '%감가상각%'), (20, 'NET_INCOME', '%순이익%'),
+  (21, 'REVENUE', '%매출%')
+), fresh AS (
+  SELECT * FROM seed s WHERE NOT EXISTS (SELECT 1 FROM account_rules r WHERE r.account_std = s.account_std
+                                          AND r.match_type = 'LIKE' AND r.pattern = s.pattern)
+)
+SELECT account_std, match_type, pattern, rule_order FROM account_rules
+UNION ALL
+SELECT account_std, 'LIKE', pattern,
+  CAST((SELECT coalesce(max(rule_order), 0) FROM account_rules) + row_number() OVER (ORDER BY ord) AS INTEGER)
+FROM fresh
+"""
+
+# Lenient number text: outer white space trimmed, commas dropped, then a plain decimal or exponent form.
+_NUMBER_TEXT = "'^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$'"
+
+
+def _parse_number(expr: str) -> str:
+    cleaned = f"replace(regexp_replace({expr}, '^[\\s\\p{{Z}}\\x0B\\x{{85}}]+|[\\s\\p{{Z}}\\x0B\\x{{85}}]+$', '', 'g'), ',', '')"
+    return f"CASE WHEN regexp_matches({cleaned}, {_NUMBER_TEXT}) THEN CAST({cleaned} AS DOUBLE) END"
+
+
+LOAD_BACKLOG = f"""
+WITH latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY corp_code, bsns_year ORDER BY produced_at DESC, rcept_no DESC) AS rn
+    FROM backlog_results
+  ) WHERE rn = 1
+), fields AS (
+  SELECT corp_code, bsns_year, rcept_no, produced_at,
+    CASE WHEN json_valid(result_json) THEN json_extract_string(result_json, '$.total') END AS t,
+    CASE WHEN json_valid(result_json) THEN json_extract_string(result_json, '$.completed') END AS c,
+    CASE WHEN json_valid(result_json) THEN json_extract_string(result_json, '$.backlog') END AS b
+  FROM latest
+)
+SELECT corp_code, bsns_year, rcept_no, {_parse_number('t')} AS total_order_amt, {_parse_number('c')} AS completed_amt,
+  {_parse_number('b')} AS backlog_amt, produced_at AS updated_at
+FROM fields
+"""
+
+_LATEST_SUMMARY = """
+latest_summary AS (
+  SELECT rcept_no, summary_json, produced_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY rcept_no ORDER BY produced_at DESC, summary_json DESC) AS rn
+    FROM summary_results
+  ) WHERE rn = 1
+)
+"""
+
+LOAD_SUMMARIES = _with(_LATEST_SUMMARY) + """
+SELECT rcept_no, summary_json,
+  coalesce(json_valid(summary_json) AND json_type(summary_json) = 'OBJECT'
+    AND list_has_all(json_keys(summary_json), ['business_summary', 'product_mix', 'investment_point', 'risk_factor']),
+    false) AS parsed,
+  produced_at AS updated_at
+FROM latest_summary
+"""
+
+PRODUCT_MIX = _with(_LATEST_SUMMARY) + f"""
+, objects AS (
+  SELECT rcept_no, json_extract(summary_json, '$.product_mix') AS mix FROM latest_summary
+  WHERE json_valid(summary_json) AND json_type(summary_json) = 'OBJECT'
+), items AS (
+  SELECT rcept_no, unnest(range(CAST(json_array_length(mix) AS BIGINT))) AS pos, mix FROM objects
+  WHERE json_type(mix) = 'ARRAY'
+), parsed AS (
+  SELECT rcept_no, CAST(pos AS INTEGER) AS pos,
+    json_extract_string(mix, '$[' || pos || '].product') AS product,
+    json_extract_string(mix, '$[' || pos || '].ratio') AS raw
+  FROM items
+), ratios AS (
+  SELECT rcept_no, pos, product,
+    CASE WHEN raw IS NULL THEN 0.0 ELSE {_parse_number("trim(replace(raw, '%', ''))")} END AS ratio
+  FROM parsed
+), kept AS (SELECT * FROM ratios WHERE ratio IS NOT NULL)
+SELECT rcept_no, pos, product, ratio,
+  CASE WHEN sum(ratio) OVER (PARTITION BY rcept_no) <> 0 THEN ratio / sum(ratio) OVER (PARTITION BY rcept_no) END
+    AS share
+FROM kept
+"""
+
+# Filing-list pages: one candidate per list element of status-000 pages; the first arrival per receipt number.
+_FILINGS = """
+ok_pages AS (
+  SELECT fetch_id, fetched_at, json_extract(body, '$.list') AS lst FROM filing_pages
+  WHERE json_valid(body) AND json_extract_string(body, '$.status') = '000'
+), filing_items AS (
+  SELECT fetch_id, fetched_at, unnest(range(CAST(json_array_length(lst) AS BIGINT))) AS pos, lst FROM ok_pages
+  WHERE json_type(lst) = 'ARRAY'
+), candidates AS (
+  SELECT fetch_id, fetched_at, pos,
+    json_extract_string(lst, '$[' || pos || '].rcept_no') AS rcept_no,
+    json_extract_string(lst, '$[' || pos || '].corp_code') AS corp_code,
+    json_extract_string(lst, '$[' || pos || '].corp_name') AS corp_name,
+    json_extract_string(lst, '$[' || pos || '].stock_code') AS stock_code,
+    json_extract_string(lst, '$[' || pos || '].corp_cls') AS corp_cls,
+    json_extract_string(lst, '$[' || pos || '].report_nm') AS report_nm,
+    json_extract_string(lst, '$[' || pos || '].flr_nm') AS flr_nm,
+    json_extract_string(lst, '$[' || pos || '].rcept_dt') AS rcept_dt,
+    json_extract_string(lst, '$[' || pos || '].rm') AS rm
+  FROM filing_items
+), filings AS (
+  SELECT rcept_no, corp_code, corp_name, stock_code, corp_cls, report_nm, flr_nm, rcept_dt, rm FROM (
+    SELECT *, row_number() OVER (PARTITION BY rcept_no ORDER BY fetched_at, fetch_id, pos) AS rn FROM candidates
+  ) WHERE rn = 1
+)
+"""
+
+INGEST_FILINGS = _with(_FILINGS) + "SELECT * FROM filings"
+
+PERIODIC_FILERS = _with(_FILINGS) + "SELECT DISTINCT corp_code FROM filings WHERE suffix(report_nm, '보고서')"
+
+FILING_LOAD_AUDIT = _with(_FILINGS) + """
+SELECT count(*) AS total, count_if(rcept_dt BETWEEN '20260101' AND '20270107') AS in_range, max(rcept_dt) AS max_dt
+FROM filings
+"""
+
+# Statement items: one row per list element of status-000 JSON replies, with its 0-based position.
+_STATEMENT_ITEMS = """
+ok_replies AS (
+  SELECT resp_id, corp_code, bsns_year, reprt_code, fs_div, fetched_at, json_extract(body, '$.list') AS lst
+  FROM stmt_responses
+  WHERE body IS NOT NULL AND json_valid(body) AND json_extract_string(body, '$.status') = '000'
+), reply_items AS (
+  SELECT *, unnest(range(CAST(json_array_length(lst) AS BIGINT))) AS pos FROM ok_replies WHERE json_type(lst) = 'ARRAY'
+), stmt_items AS (
+  SELECT resp_id, corp_code, bsns_year, reprt_code, fs_div, fetched_at, CAST(pos AS INTEGER) AS pos,
+    json_extract_string(lst, '$[' || pos || '].sj_div') AS sj_div,
+    json_extract_string(lst, '$[' || pos || '].account_nm') AS account_nm,
+    json_extract_string(lst, '$[' || pos || '].thstrm_amount') AS amount_text
+  FROM reply_items
+)
+"""
+
+UNPARSABLE_AMOUNTS = _with(_STATEMENT_ITEMS) + """
+, cleaned AS (
+  SELECT *, replace(regexp_replace(amount_text, '^[\\s\\p{Z}\\x0B\\x{85}]+|[\\s\\p{Z}\\x0B\\x{85}]+$', '', 'g'), ',', '')
+    AS t
+  FROM stmt_items
+)
+SELECT resp_id, pos, account_nm, amount_text FROM cleaned
+WHERE amount_text IS NOT NULL AND t <> '' AND lower(t) <> 'null'
+  AND NOT regexp_matches(t, '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$')
+"""
+
+REPEATED_STATEMENT_NAMES = _with(_STATEMENT_ITEMS) + """
+SELECT resp_id, sj_div, account_nm, CAST(count(*) AS INTEGER) AS copies FROM stmt_items
+GROUP BY resp_id, sj_div, account_nm HAVING count(*) > 1
+"""
+
+INGEST_STATEMENTS = _with(_STATEMENT_ITEMS) + f"""
+, stored AS (
+  SELECT DISTINCT corp_code, bsns_year, reprt_code, fs_div, sj_div, account_nm, amount, account_std FROM fin_lines
+), new_rows AS (
+  SELECT corp_code, bsns_year, reprt_code, fs_div, sj_div, account_nm, {_parse_number('amount_text')} AS amount,
+    CAST(NULL AS VARCHAR) AS account_std,
+    row_number() OVER (PARTITION BY corp_code, bsns_year, reprt_code, fs_div, sj_div, account_nm
+                       ORDER BY fetched_at, resp_id, pos) AS rn
+  FROM stmt_items
+)
+SELECT * FROM stored
+UNION ALL
+SELECT corp_code, bsns_year, reprt_code, fs_div, sj_div, account_nm, amount, account_std FROM new_rows n
+WHERE rn = 1 AND NOT EXISTS (
+  SELECT 1 FROM stored s WHERE s.corp_code = n.corp_code AND s.bsns_year = n.bsns_year AND s.reprt_code = n.reprt_code
+    AND s.fs_div = n.fs_div AND s.sj_div = n.sj_div AND s.account_nm = n.account_nm)
+"""
+
+UPDATE_COLLECTION_JOBS = """
+WITH jobs AS (
+  SELECT * EXCLUDE rn FROM (
+    SELECT *, row_number() OVER (PARTITION BY corp_code, bsns_year, reprt_code, fs_div
+                                 ORDER BY updated_at DESC, status DESC, retry_cnt DESC) AS rn
+    FROM collect_jobs
+  ) WHERE rn = 1
+), attempts AS (
+  SELECT corp_code, bsns_year, reprt_code, fs_div, resp_id, fetched_at,
+    CASE WHEN body IS NULL THEN 'FAILED'
+      WHEN NOT json_valid(body) THEN 'FAILED'
+      WHEN json_extract_string(body, '$.status') = '000' THEN 'DONE'
+      WHEN json_extract_string(body, '$.status') = '013' THEN 'NO_DATA'
+      ELSE 'FAILED' END AS status,
+    CASE WHEN body IS NULL THEN error
+      WHEN NOT json_valid(body) THEN 'Non-JSON response (HTTP ' || coalesce(CAST(http_status AS VARCHAR), 'null') || ')'
+      WHEN json_extract_string(body, '$.status') = '000' THEN NULL
+      WHEN json_extract_string(body, '$.status') = '013' THEN json_extract_string(body, '$.message')
+      ELSE concat_ws(':', json_extract_string(body, '$.status'), json_extract_string(body, '$.message')) END
+      AS last_error
+  FROM stmt_responses
+), ordered AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY corp_code, bsns_year, reprt_code, fs_div ORDER BY fetched_at DESC, resp_id DESC)
+      AS rn,
+    count_if(status = 'FAILED') OVER (PARTITION BY corp_code, bsns_year, reprt_code, fs_div) AS failed
+  FROM attempts
+), per_key AS (
+  SELECT corp_code, bsns_year, reprt_code, fs_div, status, last_error, fetched_at, failed FROM ordered WHERE rn = 1
+)
+SELECT j.corp_code, j.bsns_year, j.reprt_code, j.fs_div,
+  CASE WHEN p.corp_code IS NOT NULL THEN p.status ELSE j.status END AS status,
+  CASE WHEN p.corp_code IS NOT NULL THEN p.last_error ELSE j.last_error END AS last_error,
+  CAST(j.retry_cnt + coalesce(p.failed, 0) AS INTEGER) AS retry_cnt,
+  CASE WHEN p.corp_code IS NOT NULL THEN p.fetched_at ELSE j.updated_at END AS updated_at
+FROM jobs j LEFT JOIN per_key p
+  ON j.corp_code = p.corp_code AND j.bsns_year = p.bsns_year AND j.reprt_code = p.reprt_code AND j.fs_div = p.fs_div
+"""
+
+BUILD_COLLECTION_GRID = """
+WITH existing AS (
+  SELECT * EXCLUDE rn FROM (
+    SELECT *, row_number() OVER (PARTITION BY corp_code, bsns_year, reprt_code, fs_div ORDER BY updated_at, status)
+      AS rn
+    FROM collect_jobs
+  ) WHERE rn = 1
+), universe AS (
+  SELECT corp_code FROM corp_master
+  WHERE length(stock_code) = 6
+    AND NOT (corp_name ILIKE '%스팩%' OR corp_name ILIKE '%SPAC%' OR corp_name ILIKE '%펀드%' OR corp_name ILIKE '%FUND%'
+      OR corp_name ILIKE '%투자신탁%' OR corp_name ILIKE '%투자회사%' OR corp_name ILIKE '%리츠%'
+      OR corp_name ILIKE '%REIT%' OR corp_name ILIKE '%특수목적%' OR corp_name ILIKE '%유동화%')
+), cells AS (
+  SELECT u.corp_code, CAST(y.y AS INTEGER) AS bsns_year, r.r AS reprt_code, f.f AS fs_div
+  FROM universe u, range(2015, 2027) y(y), (VALUES ('11011'), ('11012'), ('11013'), ('11014')) r(r),
+    (VALUES ('CFS'), ('OFS')) f(f)
+)
+SELECT corp_code, bsns_year, reprt_code, fs_div, status, last_error, retry_cnt, updated_at FROM existing
+UNION ALL
+SELECT c.corp_code, c.bsns_year, c.reprt_code, c.fs_div, 'PENDING', NULL, 0, CAST(NULL AS TIMESTAMP) FROM cells c
+WHERE NOT EXISTS (SELECT 1 FROM existing e WHERE e.corp_code = c.corp_code AND e.bsns_year = c.bsns_year
+                  AND e.reprt_code = c.reprt_code AND e.fs_div = c.fs_div)
+"""

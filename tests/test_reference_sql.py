@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from ledgerscope.plans import checks, collection, ingest, ledger, marts, reference_sql, reports, scores
+from ledgerscope.plans import checks, collection, documents, ingest, ledger, marts, reference_sql, reports, scores
 from tests.compare import assert_same_rows, duckdb_rows
 
 CASES = [
@@ -50,9 +50,28 @@ CASES = [
     ("load_company_master", collection.load_company_master, reference_sql.COMPANY_MASTER),
     ("candidate_accounts", ledger.candidate_accounts, reference_sql.CANDIDATE_ACCOUNTS),
     ("statement_rejects", ingest.statement_rejects, reference_sql.STATEMENT_REJECTS),
+    ("cash_strict", marts.cash_strict, reference_sql.CASH_STRICT),
+    ("cash_broad", marts.cash_broad, reference_sql.CASH_BROAD),
+    ("discover_metric_labels", ledger.discover_metric_labels, reference_sql.DISCOVER_METRIC_LABELS),
+    ("mine_metric_names", ledger.mine_metric_names, reference_sql.MINE_METRIC_NAMES),
+    ("induce_like_rules", ledger.induce_like_rules, reference_sql.INDUCE_LIKE_RULES),
+    ("seed_account_rules", ledger.seed_account_rules, reference_sql.SEED_ACCOUNT_RULES),
+    ("load_backlog", documents.load_backlog, reference_sql.LOAD_BACKLOG),
+    ("load_summaries", documents.load_summaries, reference_sql.LOAD_SUMMARIES),
+    ("product_mix", reports.product_mix, reference_sql.PRODUCT_MIX),
+    ("ingest_filings", ingest.ingest_filings, reference_sql.INGEST_FILINGS),
+    ("periodic_filers", ingest.periodic_filers, reference_sql.PERIODIC_FILERS),
+    ("filing_load_audit", ingest.filing_load_audit, reference_sql.FILING_LOAD_AUDIT),
+    ("unparsable_amounts", ingest.unparsable_amounts, reference_sql.UNPARSABLE_AMOUNTS),
+    ("repeated_statement_names", ingest.repeated_statement_names, reference_sql.REPEATED_STATEMENT_NAMES),
+    ("ingest_statements", ingest.ingest_statements, reference_sql.INGEST_STATEMENTS),
+    ("update_collection_jobs", collection.update_collection_jobs, reference_sql.UPDATE_COLLECTION_JOBS),
+    ("build_collection_grid", collection.build_collection_grid, reference_sql.BUILD_COLLECTION_GRID),
 ]
 
 
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_sql(spark, data_root, folder, name, job, sql):
