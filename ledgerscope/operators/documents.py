@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerscope import vocab
 from ledgerscope.functions.columns import parse_amount_text
 from ledgerscope.operators.keyed import latest_by_key
+from ledgerscope.sources.archives import bound_arrow_batches
 
 
 class _Node:
@@ -142,6 +143,7 @@ def main_documents(unpacked: DataFrame) -> DataFrame:
 
 def extract_sections(unpacked: DataFrame, done: DataFrame | None = None) -> DataFrame:
     """Business-description text per filing not yet holding a section; no text gives no row."""
+    bound_arrow_batches(unpacked.sparkSession)
     docs = main_documents(unpacked)
     if done is not None:
         docs = docs.join(done.select("rcept_no"), "rcept_no", "left_anti")

@@ -80,9 +80,9 @@ def ingest_statements(spark: SparkSession, data_dir: str, run: Run | None = None
     reported and still loaded. Rerunning with the same replies adds nothing.
     """
     run = run or Run(spark, data_dir)
-    merged = statements.merge_into_ledger(run.ledger, run.responses, broadcast_limit=NEW_KEY_BROADCAST_LIMIT)
-    saved = run.save("fin_lines", merged)
-    big = statements.implausible_amounts(statements.ledger_rows(run.responses)).count()
+    candidates = run.save("statement_rows", statements.ledger_rows(run.responses))
+    saved = run.save("fin_lines", statements.merge_rows(run.ledger, candidates, NEW_KEY_BROADCAST_LIMIT))
+    big = statements.implausible_amounts(candidates).count()
     if big:
         log.warning("statement replies: %d amounts exceed 1e15 in absolute value; loaded as filed", big)
     return saved

@@ -960,3 +960,126 @@ SELECT c.corp_code, c.bsns_year, c.reprt_code, c.fs_div, 'PENDING', NULL, 0, CAS
 WHERE NOT EXISTS (SELECT 1 FROM existing e WHERE e.corp_code = c.corp_code AND e.bsns_year = c.bsns_year
                   AND e.reprt_code = c.reprt_code AND e.fs_div = c.fs_div)
 """
+
+_OUTLIERS = """
+ind_turnover AS (
+  SELECT c.induty_code, median(m.revenue / m.assets) AS median_turnover
+  FROM marts m LEFT JOIN corp_master c ON m.corp_code = c.corp_code
+  WHERE m.revenue > 0 AND m.assets > 0 GROUP BY c.induty_code
+),
+outlier_rows AS (
+  SELECT m.corp_code, m.fs_div, m.bsns_year, m.revenue,
+    CASE WHEN t.median_turnover IS NULL OR t.median_turnover = 0 OR m.assets IS NULL OR m.assets = 0 THEN NULL
+      ELSE (m.revenue / m.assets) / t.median_turnover END AS r
+  FROM marts m LEFT JOIN corp_master c ON m.corp_code = c.corp_code
+  LEFT JOIN ind_turnover t ON c.induty_code = t.induty_code
+),
+unit_factors AS (
+  SELECT corp_code, bsns_year, correction_factor FROM (
+    SELECT corp_code, fs_div, bsns_year,
+      CASE WHEN r > 500 THEN 0.001 WHEN r < 0.002 THEN 1000.0 WHEN revenue > 1e15 THEN 0.000001 END
+        AS correction_factor,
+      row_number() OVER (PARTITION BY corp_code, bsns_year ORDER BY fs_div) AS rn
+    FROM outlier_rows WHERE r > 500 OR r < 0.002 OR revenue > 1e15
+  ) WHERE rn = 1
+)
+"""
+
+_BACKLOG = f"""
+backlog_latest AS (
+  SELECT corp_code, bsns_year,
+    CASE WHEN json_valid(result_json) THEN json_extract_string(result_json, '$.backlog') END AS b
+  FROM (
+    SELECT *, row_number() OVER (PARTITION BY corp_code, bsns_year ORDER BY produced_at DESC, rcept_no DESC) AS rn
+    FROM backlog_results
+  ) WHERE rn = 1
+),
+backlog_amounts AS (SELECT corp_code, bsns_year, {_parse_number('b')} AS backlog_amt FROM backlog_latest)
+"""
+
+_TOP = """
+latest_rows AS (
+  SELECT corp_code, fs_div, bsns_year AS year, combined_score FROM yearly
+  WHERE bsns_year = (SELECT max(bsns_year) FROM yearly)
+),
+one_basis AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY corp_code ORDER BY fs_div) AS rn FROM latest_rows)
+  WHERE rn = 1
+),
+top_rows AS (
+  SELECT CAST(row_number() OVER (ORDER BY combined_score DESC, corp_code) AS INTEGER) AS rank,
+    corp_code, fs_div, year, combined_score
+  FROM one_basis ORDER BY combined_score DESC, corp_code LIMIT 20
+),
+newest_annual AS (
+  SELECT corp_code, rcept_no FROM (
+    SELECT corp_code, rcept_no,
+      row_number() OVER (PARTITION BY corp_code ORDER BY rcept_dt DESC NULLS LAST, rcept_no DESC NULLS LAST) AS rn
+    FROM filings WHERE contains(report_nm, '사업보고서')
+  ) WHERE rn = 1
+),
+top AS (
+  SELECT t.rank, t.corp_code, t.fs_div, t.year, t.combined_score, c.corp_name, n.rcept_no, s.summary_json,
+    f.correction_factor, b.backlog_amt
+  FROM top_rows t
+  LEFT JOIN corp_master c ON t.corp_code = c.corp_code
+  LEFT JOIN newest_annual n ON t.corp_code = n.corp_code
+  LEFT JOIN latest_summary s ON n.rcept_no = s.rcept_no
+  LEFT JOIN unit_factors f ON t.corp_code = f.corp_code AND t.year = f.bsns_year
+  LEFT JOIN backlog_amounts b ON t.corp_code = b.corp_code AND t.year = b.bsns_year
+)
+"""
+
+TOP_COMPANIES = _with(_MARTS, _LABELLED, _CASH, _POWER, _YEARLY, _OUTLIERS, _BACKLOG, _FILINGS, _LATEST_SUMMARY,
+                      _TOP) + "SELECT * FROM top"
+
+FACTSHEET_SERIES = _with(_MARTS, _LABELLED, _CASH, _POWER, _YEARLY, _OUTLIERS, _BACKLOG, _FILINGS, _LATEST_SUMMARY,
+                         _TOP, _NON_RECURRING) + """
+SELECT y.corp_code, y.fs_div, y.bsns_year, y.total_score, y.buffett_total_score, y.combined_score, y.roe, y.opm,
+  y.owner_earnings, y.fcf_margin, c.capex_total, m.revenue, m.net_income, a.adj_net_income
+FROM yearly y
+JOIN (SELECT DISTINCT corp_code, fs_div FROM top) t ON y.corp_code = t.corp_code AND y.fs_div = t.fs_div
+LEFT JOIN cash c ON y.corp_code = c.corp_code AND y.fs_div = c.fs_div AND y.bsns_year = c.bsns_year
+LEFT JOIN marts m ON y.corp_code = m.corp_code AND y.fs_div = m.fs_div AND y.bsns_year = m.bsns_year
+LEFT JOIN adjusted a ON y.corp_code = a.corp_code AND y.fs_div = a.fs_div AND y.bsns_year = a.bsns_year
+"""
+
+METRICS_BY_LABEL = _with(_LABELLED) + """
+, label_counts AS (
+  SELECT account_std, count(*) AS cnt FROM labelled
+  WHERE reprt_code = '11011' AND amount IS NOT NULL AND account_std IS NOT NULL GROUP BY account_std
+), metric_keys(metric, pat) AS (VALUES
+  ('revenue', '(?i)(매출|수익|Revenue|Sales)'),
+  ('op_income', '(?i)(영업이익|Operating|op income|OP_INCOME)'),
+  ('equity', '(?i)(자본총계|총자본|Equity)'),
+  ('assets', '(?i)(자산총계|총자산|Assets)'),
+  ('liabilities', '(?i)(부채총계|총부채|Liabilities)'),
+  ('net_income', '(?i)(순이익|Net Income|NET_INCOME)')
+), label_map AS (
+  SELECT c.account_std, list(k.metric) AS metrics
+  FROM label_counts c JOIN metric_keys k ON regexp_matches(c.account_std, k.pat) GROUP BY c.account_std
+), by_label AS (
+  SELECT l.corp_code, l.fs_div, l.bsns_year,
+    max(CASE WHEN list_contains(m.metrics, 'revenue') THEN l.amount END) AS revenue,
+    max(CASE WHEN list_contains(m.metrics, 'op_income') THEN l.amount END) AS op_income,
+    max(CASE WHEN list_contains(m.metrics, 'net_income') THEN l.amount END) AS net_income,
+    max(CASE WHEN list_contains(m.metrics, 'assets') THEN l.amount END) AS assets,
+    max(CASE WHEN list_contains(m.metrics, 'liabilities') THEN l.amount END) AS liabilities,
+    max(CASE WHEN list_contains(m.metrics, 'equity') THEN l.amount END) AS equity
+  FROM labelled l LEFT JOIN label_map m ON l.account_std = m.account_std
+  WHERE l.reprt_code = '11011' AND l.amount IS NOT NULL
+  GROUP BY l.corp_code, l.fs_div, l.bsns_year
+), label_ratios AS (
+  SELECT *,
+    CASE WHEN equity IS NULL OR equity = 0 THEN NULL ELSE net_income / equity END AS roe,
+    CASE WHEN revenue IS NULL OR revenue = 0 THEN NULL ELSE op_income / revenue END AS opm,
+    CASE WHEN assets IS NULL OR assets = 0 THEN NULL ELSE liabilities / assets END AS debt_ratio,
+    lag(revenue) OVER w AS p_rev, lag(op_income) OVER w AS p_op, lag(net_income) OVER w AS p_ni
+  FROM by_label WINDOW w AS (PARTITION BY corp_code, fs_div ORDER BY bsns_year)
+)
+SELECT corp_code, fs_div, bsns_year, revenue, op_income, net_income, assets, liabilities, equity, roe, opm, debt_ratio,
+  CASE WHEN p_rev IS NULL OR p_rev = 0 THEN NULL ELSE (revenue - p_rev) / p_rev END AS yoy_revenue,
+  CASE WHEN p_op IS NULL OR p_op = 0 THEN NULL ELSE (op_income - p_op) / p_op END AS yoy_op_income,
+  CASE WHEN p_ni IS NULL OR p_ni = 0 THEN NULL ELSE (net_income - p_ni) / p_ni END AS yoy_net_income
+FROM label_ratios
+"""

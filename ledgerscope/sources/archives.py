@@ -21,6 +21,18 @@ from ledgerscope.operators.keyed import latest_by_key
 
 UNPACK_SCHEMA = "rcept_no string, fetched_at timestamp, member string, content binary, status string, last_error string"
 
+# Largest Arrow batch handed to a Python worker: payloads can be megabytes each,
+# so batches are bounded by bytes as well as by the record count.
+ARROW_BATCH_BYTES = 64 * 1024 * 1024
+
+
+def bound_arrow_batches(spark, max_bytes: int = ARROW_BATCH_BYTES) -> None:
+    """Cap the bytes per Arrow batch sent to Python workers, unless a lower cap is set already."""
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    current = spark.conf.get(key, None)
+    if current is None or int(str(current).rstrip("bB")) > max_bytes:
+        spark.conf.set(key, str(max_bytes))
+
 
 def archive_problem(payload: bytes | None, content_type: str | None = None) -> str | None:
     """Why ``payload`` is not a readable ZIP archive, or None when every member reads."""
@@ -61,6 +73,7 @@ def _unpack_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def unpack_archives(archives: DataFrame) -> DataFrame:
     """One row per archive member (DONE), or one FAILED row with the reason per unreadable payload."""
+    bound_arrow_batches(archives.sparkSession)
     src = archives.select("rcept_no", "fetched_at", "content_type", "payload")
     return src.mapInPandas(_unpack_batches, UNPACK_SCHEMA)
 
@@ -77,6 +90,7 @@ def latest_download_status(archives: DataFrame) -> DataFrame:
         ["rcept_no"],
         ["fetched_at", "http_status", "content_type"],
     )
+    bound_arrow_batches(archives.sparkSession)
     checked = latest.withColumn("last_error", _problem_udf("payload", "content_type"))
     return checked.select(
         "rcept_no",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerscope.functions.columns import amount_text_is_junk, parse_amount_text
 from ledgerscope.operators.keyed import first_by_key, latest_by_key
 from ledgerscope.tables import LEDGER_COLUMNS
+from ledgerscope.workspace import materialize
 
 LEDGER_KEY = ["corp_code", "bsns_year", "reprt_code", "fs_div", "sj_div", "account_nm"]
 _ITEM_TYPE = "array<struct<sj_div:string,account_nm:string,thstrm_amount:string>>"
@@ -50,23 +51,33 @@ def ledger_rows(responses: DataFrame, blank_as_zero: bool = False) -> DataFrame:
     return picked.select(*LEDGER_COLUMNS)
 
 
-def merge_into_ledger(stored: DataFrame, responses: DataFrame, broadcast_limit: int = 2_000_000) -> DataFrame:
-    """Stored ledger (exact repeats removed) plus parsed rows whose key is not stored yet.
+def merge_rows(stored: DataFrame, candidates: DataFrame, broadcast_limit: int = 2_000_000) -> DataFrame:
+    """Stored ledger (exact repeats removed) plus ``candidates`` whose key is not stored yet.
 
-    A batch of replies is small next to the ledger: when its candidate keys
-    number at most ``broadcast_limit`` they are broadcast to probe the stored
-    ledger in a map-only scan, so the anti join never shuffles the ledger.
-    Larger batches fall back to a shuffled anti join against the de-duplicated
-    ledger, which is already partitioned by the same key.
+    ``candidates`` are one row per key (see :func:`ledger_rows`). A batch of
+    replies is small next to the ledger: when it holds at most
+    ``broadcast_limit`` keys they are broadcast to probe the stored ledger in a
+    map-only scan, so the anti join never shuffles the ledger. Larger batches
+    fall back to a shuffled anti join against the de-duplicated ledger, which is
+    already partitioned by the same key.
     """
     base = stored.select(*LEDGER_COLUMNS).dropDuplicates(LEDGER_KEY)
-    cand = ledger_rows(responses)
-    if cand.count() <= broadcast_limit:
-        seen = stored.select(*LEDGER_KEY).join(F.broadcast(cand.select(*LEDGER_KEY)), LEDGER_KEY, "left_semi")
-        new = cand.join(seen.distinct(), LEDGER_KEY, "left_anti")
+    if candidates.count() <= broadcast_limit:
+        seen = stored.select(*LEDGER_KEY).join(F.broadcast(candidates.select(*LEDGER_KEY)), LEDGER_KEY, "left_semi")
+        new = candidates.join(seen.distinct(), LEDGER_KEY, "left_anti")
     else:
-        new = cand.join(base.select(*LEDGER_KEY), LEDGER_KEY, "left_anti")
-    return base.unionByName(new)
+        new = candidates.join(base.select(*LEDGER_KEY), LEDGER_KEY, "left_anti")
+    return base.unionByName(new.select(*LEDGER_COLUMNS))
+
+
+def merge_into_ledger(stored: DataFrame, responses: DataFrame, broadcast_limit: int = 2_000_000) -> DataFrame:
+    """Stored ledger plus rows parsed from ``responses`` whose key is not stored yet.
+
+    The parsed candidates are checkpointed once, so the size check and the
+    merge read the same rows and the replies are parsed a single time.
+    """
+    candidates = materialize(ledger_rows(responses))
+    return merge_rows(stored, candidates, broadcast_limit)
 
 
 def implausible_amounts(ledger: DataFrame, limit: float = 1e15) -> DataFrame:

@@ -67,6 +67,9 @@ CASES = [
     ("ingest_statements", ingest.ingest_statements, reference_sql.INGEST_STATEMENTS),
     ("update_collection_jobs", collection.update_collection_jobs, reference_sql.UPDATE_COLLECTION_JOBS),
     ("build_collection_grid", collection.build_collection_grid, reference_sql.BUILD_COLLECTION_GRID),
+    ("top_companies", reports.top_companies, reference_sql.TOP_COMPANIES),
+    ("factsheet_series", reports.factsheet_series, reference_sql.FACTSHEET_SERIES),
+    ("metrics_by_label", ledger.metrics_by_label, reference_sql.METRICS_BY_LABEL),
 ]
 
 
