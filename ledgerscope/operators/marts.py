@@ -79,8 +79,13 @@ def metrics_by_label(labelled: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def distinct_rows(ledger: DataFrame) -> DataFrame:
-    """Collapse exact repeated ledger rows (copies share the statement-line key)."""
-    return ledger.dropDuplicates(["corp_code", "bsns_year", "reprt_code", "fs_div", "sj_div", "account_nm"])
+    """Collapse exact repeated ledger rows.
+
+    Copies are equal in every column, so a plain ``distinct`` is exact; it
+    plans as a hash aggregation with map-side de-duplication, where picking
+    one row per key would need a sort-based aggregation over the ledger.
+    """
+    return ledger.distinct()
 
 
 def non_recurring_items(ledger: DataFrame) -> DataFrame:

@@ -1083,3 +1083,10 @@ SELECT corp_code, fs_div, bsns_year, revenue, op_income, net_income, assets, lia
   CASE WHEN p_ni IS NULL OR p_ni = 0 THEN NULL ELSE (net_income - p_ni) / p_ni END AS yoy_net_income
 FROM label_ratios
 """
+
+UNIT_CORRECTION = _with(_MARTS, _OUTLIERS) + """
+SELECT b.corp_code, b.bsns_year, b.reprt_code, b.fs_div, b.sj_div, b.account_nm,
+  b.amount * coalesce(f.correction_factor, 1.0) AS amount, b.account_std
+FROM fin_lines b LEFT JOIN unit_factors f ON b.corp_code = f.corp_code AND b.bsns_year = f.bsns_year
+WHERE b.amount IS NOT NULL
+"""

@@ -61,7 +61,8 @@ def merge_rows(stored: DataFrame, candidates: DataFrame, broadcast_limit: int =
     fall back to a shuffled anti join against the de-duplicated ledger, which is
     already partitioned by the same key.
     """
-    base = stored.select(*LEDGER_COLUMNS).dropDuplicates(LEDGER_KEY)
+    # Exact repeats are whole-row copies: distinct is exact and hash-aggregated.
+    base = stored.select(*LEDGER_COLUMNS).distinct()
     if candidates.count() <= broadcast_limit:
         seen = stored.select(*LEDGER_KEY).join(F.broadcast(candidates.select(*LEDGER_KEY)), LEDGER_KEY, "left_semi")
         new = candidates.join(seen.distinct(), LEDGER_KEY, "left_anti")

@@ -70,6 +70,7 @@ CASES = [
     ("top_companies", reports.top_companies, reference_sql.TOP_COMPANIES),
     ("factsheet_series", reports.factsheet_series, reference_sql.FACTSHEET_SERIES),
     ("metrics_by_label", ledger.metrics_by_label, reference_sql.METRICS_BY_LABEL),
+    ("unit_correction", marts.unit_correction, reference_sql.UNIT_CORRECTION),
 ]
 
 
