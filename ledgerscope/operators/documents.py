@@ -86,7 +86,9 @@ def business_section(markup: str, start_titles=vocab.SECTION_START_TITLES, end_t
 
     The start is the last matching title before the first later end title; the
     text is that title's following siblings, stopping at the end title or at
-    the end of the parent; pieces are stripped and joined by newlines.
+    the end of the parent. Each sibling gives one part (its stripped pieces
+    joined by newlines) and the parts are joined by newlines, so an empty
+    sibling leaves an empty line.
     """
     builder = _TreeBuilder()
     builder.feed(markup)
@@ -104,12 +106,13 @@ def business_section(markup: str, start_titles=vocab.SECTION_START_TITLES, end_t
         return None
     siblings = start.parent.children
     idx = next(i for i, c in enumerate(siblings) if c is start)
-    pieces: list[str] = []
+    parts: list[str] = []
     for sib in siblings[idx + 1:]:
         if sib is end:
             break
-        pieces.extend(p.strip() for p in _texts(sib))
-    text = "\n".join(p for p in pieces if p)
+        # One part per sibling: its non-empty stripped pieces joined by newlines ("" when it has none).
+        parts.append("\n".join(p.strip() for p in _texts(sib) if p.strip()))
+    text = "\n".join(parts)
     return text or None
 
 

@@ -113,3 +113,8 @@ def test_top_companies_prefers_consolidated(spark):
 def test_html_escapes_text(spark):
     df = spark.createDataFrame([("<b>&'\"",)], "t string")
     assert df.select(reports.html_escape(F.col("t"))).first()[0] == "&lt;b&gt;&amp;&#39;&quot;"
+
+
+def test_empty_sibling_leaves_an_empty_line():
+    doc = "<TITLE>II. 사업의 내용</TITLE><P>a</P><P> </P><P>b<B>c</B></P><TITLE>III. 재무에 관한 사항</TITLE>"
+    assert business_section(doc) == "a\n\nb\nc"
