@@ -71,12 +71,22 @@ def record_corrections(history: DataFrame | None, factors: DataFrame, run_ts) ->
     return new.join(history.select("corp_code", "bsns_year"), ["corp_code", "bsns_year"], "left_anti")
 
 
-def apply_corrections(base: DataFrame, factors: DataFrame) -> DataFrame:
+# Factor tables up to this many company-years are broadcast to the ledger scan.
+FACTOR_BROADCAST_LIMIT = 2_000_000
+
+
+def apply_corrections(base: DataFrame, factors: DataFrame, broadcast_limit: int = FACTOR_BROADCAST_LIMIT) -> DataFrame:
     """Multiply every amount of a corrected company-year by its factor (1 when none).
 
-    The factor table has one row per company-year, so the row count is unchanged.
+    The factor table has one row per company-year, so the row count is
+    unchanged. It is broadcast to the ledger scan when its checked size allows,
+    so the ledger is not shuffled; a larger table joins by shuffle on
+    (corp_code, bsns_year).
     """
-    j = base.join(factors.select("corp_code", "bsns_year", "correction_factor"), ["corp_code", "bsns_year"], "left")
+    side = factors.select("corp_code", "bsns_year", "correction_factor")
+    if side.count() <= broadcast_limit:
+        side = F.broadcast(side)
+    j = base.join(side, ["corp_code", "bsns_year"], "left")
     return j.select(
         *[
             (F.col("amount") * F.coalesce(F.col("correction_factor"), F.lit(1.0))).alias("amount")
