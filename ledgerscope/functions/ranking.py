@@ -15,7 +15,7 @@ Two execution paths give identical numbers:
   sorted within partitions and numbered; a small table of per-partition counts
   gives each partition its offset inside each group, so every row learns its
   exact 1-based position and its group's size without any group meeting in one
-  task. The numbered rows are checkpointed, so both uses see the same
+  task. The numbered rows are written once, so both uses see the same
   numbering even if an executor is lost. Tiles and medians follow from
   (position, size) by arithmetic.
 """
@@ -43,11 +43,11 @@ def largest_group(df: DataFrame, group_cols: list[str]) -> int:
     return int(row[0] or 0)
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
+def _written(df: DataFrame) -> DataFrame:
     # Local import: workspace resolves the session's shared checkpoint folder.
     from ledgerscope.workspace import materialize
 
-    return materialize(df)
+    return materialize(df, "ranked")
 
 
 def ranked_positions(
@@ -64,7 +64,7 @@ def ranked_positions(
     group holding a third of the table spreads over many partitions.
     """
     keys = [F.col(c).asc_nulls_last() for c in group_cols] + list(order)
-    numbered = _checkpointed(
+    numbered = _written(
         df.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())

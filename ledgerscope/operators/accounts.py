@@ -79,10 +79,10 @@ def relabel_names(ledger: DataFrame, rules: DataFrame, only_unlabelled: bool = T
 def _attach(ledger: DataFrame, name_map: DataFrame) -> DataFrame:
     """Join a name-to-label map to the ledger, broadcast when its checked size allows.
 
-    The map is checkpointed first, so the size check and the join read the
-    same small table instead of deriving the distinct names from the ledger twice.
+    The map is written first, so the size check and the join read the same
+    small table instead of deriving the distinct names from the ledger twice.
     """
-    name_map = materialize(name_map)
+    name_map = materialize(name_map, "name_map")
     n = name_map.count()
     side = F.broadcast(name_map) if n <= BROADCAST_NAME_LIMIT else name_map
     return ledger.join(side, "account_nm", "left")

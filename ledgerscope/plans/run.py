@@ -52,7 +52,8 @@ class Run:
         """Write ``df`` as the snapshot ``name`` of this run and return the written table."""
         path = os.path.join(self.out_dir, name)
         df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        # Reading with the schema just written skips a schema-inference job.
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def _stage(self, name: str, build: Callable[[], DataFrame], persist: bool = False) -> DataFrame:
         if name not in self._stages:

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from ledgerscope.operators.keyed import latest_by_key
+from ledgerscope.workspace import spread_for_parsing
 
 UNPACK_SCHEMA = "rcept_no string, fetched_at timestamp, member string, content binary, status string, last_error string"
 
@@ -74,7 +75,7 @@ def _unpack_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def unpack_archives(archives: DataFrame) -> DataFrame:
     """One row per archive member (DONE), or one FAILED row with the reason per unreadable payload."""
     bound_arrow_batches(archives.sparkSession)
-    src = archives.select("rcept_no", "fetched_at", "content_type", "payload")
+    src = spread_for_parsing(archives.select("rcept_no", "fetched_at", "content_type", "payload"))
     return src.mapInPandas(_unpack_batches, UNPACK_SCHEMA)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscope.operators.keyed import first_by_key, insert_if_absent
+from ledgerscope.workspace import spread_for_parsing
 
 FILING_FIELDS = ["rcept_no", "corp_code", "corp_name", "stock_code", "corp_cls", "report_nm", "flr_nm", "rcept_dt", "rm"]
 _LIST_TYPE = "array<struct<" + ",".join(f"{f}:string" for f in FILING_FIELDS) + ">>"
@@ -15,7 +16,7 @@ ARRIVAL = ["fetched_at", "fetch_id", "_pos"]
 def page_status(pages: DataFrame) -> DataFrame:
     """Pages with their parsed API status (NULL when the body is not JSON)."""
     v = F.try_parse_json("body")
-    return pages.withColumn("_status", F.try_variant_get(v, "$.status", "string")).withColumn(
+    return spread_for_parsing(pages).withColumn("_status", F.try_variant_get(v, "$.status", "string")).withColumn(
         "_message", F.try_variant_get(v, "$.message", "string")
     )
 

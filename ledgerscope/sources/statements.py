@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerscope.functions.columns import amount_text_is_junk, parse_amount_text
 from ledgerscope.operators.keyed import first_by_key, latest_by_key
 from ledgerscope.tables import LEDGER_COLUMNS
-from ledgerscope.workspace import materialize
+from ledgerscope.workspace import materialize, spread_for_parsing
 
 LEDGER_KEY = ["corp_code", "bsns_year", "reprt_code", "fs_div", "sj_div", "account_nm"]
 _ITEM_TYPE = "array<struct<sj_div:string,account_nm:string,thstrm_amount:string>>"
@@ -18,7 +18,7 @@ def parsed(responses: DataFrame) -> DataFrame:
     """Responses with the JSON body checked and its status, message and item list extracted."""
     v = F.try_parse_json("body")
     return (
-        responses.withColumn("_valid", v.isNotNull())
+        spread_for_parsing(responses).withColumn("_valid", v.isNotNull())
         .withColumn("_status", F.try_variant_get(v, "$.status", "string"))
         .withColumn("_message", F.try_variant_get(v, "$.message", "string"))
         .withColumn("_items", F.try_variant_get(v, "$.list", _ITEM_TYPE))
@@ -74,10 +74,10 @@ def merge_rows(stored: DataFrame, candidates: DataFrame, broadcast_limit: int =
 def merge_into_ledger(stored: DataFrame, responses: DataFrame, broadcast_limit: int = 2_000_000) -> DataFrame:
     """Stored ledger plus rows parsed from ``responses`` whose key is not stored yet.
 
-    The parsed candidates are checkpointed once, so the size check and the
-    merge read the same rows and the replies are parsed a single time.
+    The parsed candidates are written once, so the size check and the merge
+    read the same rows and the replies are parsed a single time.
     """
-    candidates = materialize(ledger_rows(responses))
+    candidates = materialize(ledger_rows(responses), "statement_rows")
     return merge_rows(stored, candidates, broadcast_limit)
 
 

@@ -36,12 +36,28 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(checkpoint_root(spark), "runs", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df):
-    """Checkpoint ``df`` into the session's checkpoint folder and return the checkpointed frame.
+def materialize(df, name: str = "stage"):
+    """Write ``df`` as Parquet under the session's checkpoint folder and return the written table.
 
     Used for small intermediate tables with several consumers (a size check
-    and a join, say): the lineage is cut, so every consumer reads the same rows
-    and a lost executor does not recompute the inputs.
+    and a join, say): the lineage is cut, every consumer reads the same rows,
+    and a lost executor does not recompute the inputs. Unlike an eager
+    ``checkpoint``, the input is computed once, and reading back with the
+    known schema starts no schema-inference job.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def spread_for_parsing(df):
+    """Round-robin rows over all cores when the input arrives in fewer splits than cores.
+
+    Parsing JSON bodies, archives and markup is CPU-bound per row. A landing
+    folder of many files already scans in parallel and is returned unchanged;
+    a few large files (one split each) would otherwise be parsed by one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
