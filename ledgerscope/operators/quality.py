@@ -48,8 +48,16 @@ def earnings_cash_gap(cash: DataFrame, min_income: float = 1e9) -> DataFrame:
     )
 
 
-def largest_capex(cash: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` company-years with the largest CAPEX by absolute size."""
+def largest_capex(cash: DataFrame, k: int = 10, entity: tuple[str, str] | None = None) -> DataFrame:
+    """The ``k`` company-years with the largest CAPEX by absolute size.
+
+    Given ``entity`` as (corp_code, fs_div), that entity's CAPEX, owner
+    earnings and free cash flow for every year instead, oldest first.
+    """
+    if entity is not None:
+        code, basis = entity
+        one = cash.filter((F.col("corp_code") == code) & (F.col("fs_div") == basis))
+        return one.select(*EY, "capex_total", "owner_earnings", "free_cash_flow").orderBy("bsns_year")
     rows = cash.filter(F.col("capex_total").isNotNull())
     top = ranked_top(rows, [F.abs("capex_total").desc(), "corp_code", "fs_div", "bsns_year"], k)
     return top.select("rank", *EY, "capex_total", "owner_earnings", "free_cash_flow")

@@ -12,7 +12,7 @@ import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
@@ -99,3 +99,22 @@ def latest_download_status(archives: DataFrame) -> DataFrame:
         "last_error",
         F.col("fetched_at").alias("updated_at"),
     )
+
+
+def read_archive_files(spark: SparkSession, path: str, glob: str = "*.zip") -> DataFrame:
+    """Downloaded archives stored as files (``<rcept_no>.zip``), in the layout of the download table.
+
+    Read with Spark's ``binaryFile`` source: the receipt number comes from the
+    file name, the payload is the file content and ``fetched_at`` its
+    modification time, so :func:`unpack_archives` and
+    :func:`latest_download_status` apply unchanged.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", True).load(path)
+    name = F.element_at(F.split(F.col("path"), "/"), -1)
+    return files.select(
+        F.regexp_replace(name, r"\.[^.]*$", "").alias("rcept_no"),
+        F.lit(200).alias("http_status"),
+        F.lit("application/zip").alias("content_type"),
+        F.col("content").alias("payload"),
+        F.col("modificationTime").alias("fetched_at"),
+    )

@@ -75,3 +75,16 @@ def test_factsheet_file_names_and_escaping(spark):
     assert doc["file_name"] == "rank01_00000001_AB_Co_주식회사.html"
     assert "A&amp;B &lt;Co&gt;" in doc["html"] and "<Co>" not in doc["html"]
     assert "Order backlog" in doc["html"] and "corrected" not in doc["html"]
+
+
+def test_largest_capex_for_one_entity(spark):
+    from ledgerscope.operators import quality
+
+    cash = spark.createDataFrame([("A", "CFS", 2024, 5.0, 1.0, 2.0), ("A", "CFS", 2023, None, 1.0, 2.0),
+                                  ("A", "OFS", 2024, 9.0, 1.0, 2.0), ("B", "CFS", 2024, -50.0, 1.0, 2.0)],
+                                 "corp_code string, fs_div string, bsns_year int, capex_total double, "
+                                 "owner_earnings double, free_cash_flow double")
+    top = [(r["rank"], r["corp_code"]) for r in quality.largest_capex(cash, k=2).collect()]
+    assert top == [(1, "B"), (2, "A")]
+    years = [r["bsns_year"] for r in quality.largest_capex(cash, entity=("A", "CFS")).collect()]
+    assert years == [2023, 2024]
