@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from ledgerscope.operators.keyed import latest_by_key
-from ledgerscope.workspace import spread_for_parsing
+from ledgerscope.workspace import ship_package_to_workers, spread_for_parsing
 
 UNPACK_SCHEMA = "rcept_no string, fetched_at timestamp, member string, content binary, status string, last_error string"
 
@@ -28,7 +28,11 @@ ARROW_BATCH_BYTES = 64 * 1024 * 1024
 
 
 def bound_arrow_batches(spark, max_bytes: int = ARROW_BATCH_BYTES) -> None:
-    """Cap the bytes per Arrow batch sent to Python workers, unless a lower cap is set already."""
+    """Cap the bytes per Arrow batch sent to Python workers, unless a lower cap is set already.
+
+    Also makes sure the workers can import this package (local sessions).
+    """
+    ship_package_to_workers(spark)
     key = "spark.sql.execution.arrow.maxBytesPerBatch"
     current = spark.conf.get(key, None)
     if current is None or int(str(current).rstrip("bB")) > max_bytes:

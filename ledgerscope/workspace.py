@@ -61,3 +61,32 @@ def spread_for_parsing(df):
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package_to_workers(spark: SparkSession) -> None:
+    """Make this package importable by local Python workers, once per Spark application.
+
+    Archive and markup parsing run in Python workers, which import the
+    package. On a cluster the package is shipped with ``--py-files`` or
+    installed on the executors. A local session started elsewhere may not have
+    it on the workers' path, so the package is zipped once into a fresh local
+    folder and added with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if not sc.master.startswith("local") or sc.applicationId in _SHIPPED:
+        return
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="ledgerscope-code-"), "ledgerscope.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _dirs, files in os.walk(package_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
