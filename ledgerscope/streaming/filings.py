@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from ledgerscope.sources.filings import FILING_FIELDS, filing_candidates, rejected_pages
-from ledgerscope.operators.keyed import insert_if_absent
+from ledgerscope.operators.keyed import first_by_key
 from ledgerscope.tables import SCHEMAS
 
 _FILING_SCHEMA = "batch long, " + ", ".join(f"{f} string" for f in FILING_FIELDS)
@@ -50,13 +50,24 @@ def _page_stream(spark: SparkSession, landing_path: str, max_files_per_trigger:
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
+# Micro-batches with up to this many new receipt numbers probe the stored table by broadcast.
+BATCH_BROADCAST_LIMIT = 2_000_000
+
+
 def _batch_writer(table_dir: str, rejects_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         stored = _stored(spark, table_dir, batch_id)
-        cand = filing_candidates(batch)
-        new = insert_if_absent(stored, cand, ["rcept_no"], ["fetched_at", "fetch_id", "_pos"]).select(*FILING_FIELDS)
-        new.write.mode("overwrite").parquet(os.path.join(table_dir, f"batch={batch_id}"))
+        fresh = first_by_key(filing_candidates(batch), ["rcept_no"], ["fetched_at", "fetch_id", "_pos"]).persist()
+        try:
+            keys = stored.select("rcept_no")
+            if fresh.count() <= BATCH_BROADCAST_LIMIT:
+                # The stored table is only probed for this batch's receipt numbers: no shuffle of it.
+                keys = keys.join(F.broadcast(fresh.select("rcept_no")), "rcept_no", "left_semi")
+            new = fresh.join(keys, "rcept_no", "left_anti").select(*FILING_FIELDS)
+            new.write.mode("overwrite").parquet(os.path.join(table_dir, f"batch={batch_id}"))
+        finally:
+            fresh.unpersist()
         rejected_pages(batch).write.mode("overwrite").parquet(os.path.join(rejects_dir, f"batch={batch_id}"))
 
     return write
