@@ -121,3 +121,12 @@ def test_filing_stream_equals_batch_and_replays_add_nothing(spark, tmp_path):
     assert {r["report_nm"] for r in streamed.collect()} == {"사업보고서 (2025.12)", "기타"}
     assert filing_stream.read_rejected_pages(spark, out).count() == 1
     assert os.path.isdir(os.path.join(out, "_checkpoint"))
+
+
+def test_upsert_latest_replaces_by_key(spark):
+    from ledgerscope.operators.keyed import upsert_latest
+
+    stored = spark.createDataFrame([("a", "old", 1), ("b", "keep", 1)], "k string, v string, t int")
+    batch = spark.createDataFrame([("a", "new", 2), ("a", "older", 0), ("c", "add", 1)], "k string, v string, t int")
+    got = sorted(map(tuple, upsert_latest(stored, batch, ["k"], ["t"]).collect()))
+    assert got == [("a", "new", 2), ("b", "keep", 1), ("c", "add", 1)]
