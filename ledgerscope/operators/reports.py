@@ -133,6 +133,7 @@ def _num(c: Column, places: int, missing: str = "N/A") -> Column:
     return F.coalesce(F.format_number(c, places), F.lit(missing))
 
 
+# Public viewer page of one filing at the regulator's disclosure system, by receipt number.
 FILING_URL = "https://dart.fss.or.kr/dsaf001/main.do?rcpNo=%s"
 
 

@@ -8,8 +8,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-if os.path.basename(REPO) == "_checks":
-    REPO = os.path.dirname(REPO)
 # Python workers import the library too (archive and markup parsing run in them).
 os.environ["PYTHONPATH"] = os.pathsep.join(p for p in [REPO, os.environ.get("PYTHONPATH", "")] if p)
 
