@@ -1090,3 +1090,29 @@ SELECT b.corp_code, b.bsns_year, b.reprt_code, b.fs_div, b.sj_div, b.account_nm,
 FROM fin_lines b LEFT JOIN unit_factors f ON b.corp_code = f.corp_code AND b.bsns_year = f.bsns_year
 WHERE b.amount IS NOT NULL
 """
+
+CAPEX_MAPPING_AUDIT = """
+WITH plant_names AS (
+  SELECT account_nm AS name, count(*) AS cnt FROM fin_lines
+  WHERE sj_div = 'CF' AND (contains(account_nm, '유형자산') OR contains(account_nm, '무형자산'))
+  GROUP BY account_nm ORDER BY cnt DESC, account_nm LIMIT 30
+), relabelled AS (
+  SELECT CASE
+      WHEN account_nm ILIKE '%유형자산%취득%' THEN 'CAPEX_유형자산'
+      WHEN account_nm ILIKE '%무형자산%취득%' THEN 'CAPEX_무형자산'
+      WHEN account_nm ILIKE '%건설중%' THEN '유형자산_건설중'
+      WHEN account_nm ILIKE '%설비%투자%' THEN '설비투자'
+      WHEN account_nm ILIKE '%기계%취득%' THEN '기계장치취득'
+      WHEN account_nm ILIKE '%영업활동%현금%' THEN '영업활동현금흐름'
+      WHEN account_nm ILIKE '%감가상각%' THEN '감가상각비'
+      WHEN account_nm ILIKE '%순이익%' THEN '당기순이익'
+      WHEN account_nm ILIKE '%매출액%' THEN '매출액'
+    END AS label
+  FROM fin_lines
+)
+SELECT 'names' AS stage, name, cnt FROM plant_names
+UNION ALL
+SELECT 'rules', pattern, CAST(1 AS BIGINT) FROM account_rules WHERE starts_with(account_std, 'CAPEX')
+UNION ALL
+SELECT 'labelled', label, count(*) FROM relabelled WHERE starts_with(label, 'CAPEX') GROUP BY label
+"""
