@@ -134,7 +134,7 @@ class Run:
 
     @property
     def latest(self) -> DataFrame:
-        return self._stage("latest_scores", lambda: scoring.latest_scores(self.yearly), persist=True)
+        return self._stage("latest_scores", lambda: scoring.latest_scores(self.yearly))
 
     @property
     def quality(self) -> DataFrame:
@@ -154,9 +154,7 @@ class Run:
 
     @property
     def turnover(self) -> DataFrame:
-        return self._stage(
-            "industry_turnover", lambda: units.industry_turnover(self.marts, self.t.corp_master), persist=True
-        )
+        return self._stage("industry_turnover", lambda: units.industry_turnover(self.marts, self.t.corp_master))
 
     @property
     def outliers(self) -> DataFrame:

@@ -45,7 +45,7 @@ def blend_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def yearly_scores(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Per-year quality and owner scores combined into 0.2-1.0 (yearly table and latest slice written)."""
     run = run or Run(spark, data_dir)
-    run.latest
+    run.save("latest_scores", run.latest)
     return run.yearly
 
 
@@ -129,5 +129,5 @@ def scoring_run(spark: SparkSession, data_dir: str, run: Run | None = None) -> D
     run.marts
     run.cash
     run.power
-    run.latest
+    run.save("latest_scores", run.latest)
     return run.top
