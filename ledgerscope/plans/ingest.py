@@ -57,6 +57,11 @@ def filing_window_load(spark: SparkSession, data_dir: str, begin: str | None = N
     return run.save("filings", filings.load_filings(pages, stored))
 
 
+def rejected_filing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filing-list pages a load rejects (status other than 000, or a body that is not JSON), for review."""
+    return filings.rejected_pages(Run(spark, data_dir).t.filing_pages)
+
+
 def filing_load_audit(spark: SparkSession, data_dir: str, begin: str = "20260101", end: str = "20270107") -> DataFrame:
     """Loaded filings: total, those dated in [begin, end] and the latest filing date."""
     return filings.filing_load_audit(Run(spark, data_dir).filings, begin, end)

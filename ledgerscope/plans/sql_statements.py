@@ -1116,3 +1116,11 @@ SELECT 'rules', pattern, CAST(1 AS BIGINT) FROM account_rules WHERE starts_with(
 UNION ALL
 SELECT 'labelled', label, count(*) FROM relabelled WHERE starts_with(label, 'CAPEX') GROUP BY label
 """
+
+REJECTED_FILING_PAGES = """
+SELECT fetch_id, bgn_de, end_de, page_no, fetched_at,
+  CASE WHEN json_valid(body) THEN json_extract_string(body, '$.status') END AS status,
+  CASE WHEN json_valid(body) THEN json_extract_string(body, '$.message') END AS message
+FROM filing_pages
+WHERE NOT json_valid(body) OR coalesce(json_extract_string(body, '$.status'), '') <> '000'
+"""
