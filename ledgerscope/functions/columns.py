@@ -21,7 +21,8 @@ def safe_div(a: Column, b: Column) -> Column:
 def round_half_away(c: Column, places: int) -> Column:
     """Round half away from zero: sign(x) * floor(|x| * 10^d + 0.5) / 10^d."""
     scale = float(10**places)
-    return F.signum(c) * F.floor(F.abs(c) * F.lit(scale) + F.lit(0.5)) / F.lit(scale)
+    # Adding 0.0 turns a negative zero (a small negative value rounded away) into 0.0.
+    return F.signum(c) * F.floor(F.abs(c) * F.lit(scale) + F.lit(0.5)) / F.lit(scale) + F.lit(0.0)
 
 
 def contains_any(c: Column, keywords: list[str], ignore_case: bool = True) -> Column:

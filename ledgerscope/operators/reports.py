@@ -43,11 +43,11 @@ def earning_power_narrative(power: DataFrame) -> DataFrame:
         F.col("period"),
         F.concat(F.format_number(F.col("positive_owner_ratio") * 100, 0), F.lit("%")),
         F.col("fcf_band"),
-        F.col("avg_fcf_margin").cast("string"),
+        F.format_number(F.col("avg_fcf_margin"), 3),
         F.col("capex_band"),
-        F.col("avg_capex_intensity").cast("string"),
+        F.format_number(F.col("avg_capex_intensity"), 3),
         F.col("roe_band"),
-        F.col("std_roe").cast("string"),
+        F.format_number(F.col("std_roe"), 3),
     )
     complete = F.col("capex_band").isNotNull() & F.col("roe_band").isNotNull() & F.col("fcf_band").isNotNull()
     return out.withColumn("sentence", F.when(complete, sentence))

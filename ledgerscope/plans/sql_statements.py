@@ -1124,3 +1124,28 @@ SELECT fetch_id, bgn_de, end_de, page_no, fetched_at,
 FROM filing_pages
 WHERE NOT json_valid(body) OR coalesce(json_extract_string(body, '$.status'), '') <> '000'
 """
+
+EARNING_POWER_NARRATIVE = _with(_MARTS, _LABELLED, _CASH, _POWER) + """
+, rounded AS (
+  SELECT corp_code, fs_div, CAST(start_year AS VARCHAR) || '~' || CAST(end_year AS VARCHAR) AS period,
+    sign(avg_owner_earnings) * floor(abs(avg_owner_earnings) + 0.5) + 0.0 AS avg_owner_earnings,
+    sign(avg_fcf) * floor(abs(avg_fcf) + 0.5) + 0.0 AS avg_fcf,
+    sign(positive_owner_ratio) * floor(abs(positive_owner_ratio) * 100 + 0.5) / 100 + 0.0 AS positive_owner_ratio,
+    sign(avg_fcf_margin) * floor(abs(avg_fcf_margin) * 1000 + 0.5) / 1000 + 0.0 AS avg_fcf_margin,
+    sign(avg_capex_intensity) * floor(abs(avg_capex_intensity) * 1000 + 0.5) / 1000 + 0.0 AS avg_capex_intensity,
+    sign(std_roe) * floor(abs(std_roe) * 1000 + 0.5) / 1000 + 0.0 AS std_roe,
+    CASE WHEN avg_capex_intensity IS NULL THEN NULL WHEN avg_capex_intensity < 0.08 THEN 'low'
+      WHEN avg_capex_intensity < 0.15 THEN 'moderate' ELSE 'high' END AS capex_band,
+    CASE WHEN std_roe IS NULL THEN NULL WHEN std_roe < 0.05 THEN 'very stable' WHEN std_roe < 0.10 THEN 'stable'
+      ELSE 'volatile' END AS roe_band,
+    CASE WHEN avg_fcf_margin IS NULL THEN NULL WHEN avg_fcf_margin > 0.1 THEN 'strong' ELSE 'limited' END AS fcf_band
+  FROM power
+)
+SELECT *,
+  'Over ' || period || ' the company kept positive owner earnings in '
+    || format('{:,.0f}', positive_owner_ratio * 100) || '% of its years, with ' || fcf_band
+    || ' free cash flow (average margin ' || format('{:,.3f}', avg_fcf_margin) || '), ' || capex_band
+    || ' capital intensity (' || format('{:,.3f}', avg_capex_intensity) || ' of revenue) and ' || roe_band
+    || ' returns on equity (standard deviation ' || format('{:,.3f}', std_roe) || ').' AS sentence
+FROM rounded
+"""
