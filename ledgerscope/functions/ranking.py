@@ -125,7 +125,11 @@ def tile_scores(
     tie_break: list[str] = TIE_BREAK,
     single_task_limit: int = SINGLE_TASK_LIMIT,
 ) -> DataFrame:
-    """Add one quintile score column per ``(out_col, in_col, 'hi'|'lo')`` spec.
+    """Add one quintile score column per ``(out_col, in_col, kind)`` spec.
+
+    ``kind`` is 'hi' (5 for the largest values), 'lo' (ntile ascending, which
+    also gives 5 to the largest values, the historical definition) or
+    'lo_good' (5 for the smallest values, NULLs still last).
 
     ``tie_break`` must make the order total within a group. When the largest
     group fits ``single_task_limit`` rows the scores are window ``ntile``s
@@ -137,14 +141,15 @@ def tile_scores(
         out = df
         for out_col, in_col, kind in specs:
             fn = quintile_hi if kind == "hi" else quintile_lo
-            out = out.withColumn(out_col, fn(in_col, group_cols, tie_break))
+            score = fn(in_col, group_cols, tie_break)
+            out = out.withColumn(out_col, (F.lit(6) - score).cast("int") if kind == "lo_good" else score)
         return out
     out = df
     for out_col, in_col, kind in specs:
         order = [_order(in_col, kind), *[F.col(c).asc() for c in tie_break]]
         ranked = ranked_positions(out, group_cols, order)
         tile = tile_of(F.col("_pos"), F.col("_size"))
-        score = (F.lit(6) - tile) if kind == "hi" else tile
+        score = (F.lit(6) - tile) if kind in ("hi", "lo_good") else tile
         out = ranked.withColumn(out_col, score.cast("int")).drop("_pos", "_size")
     return out
 

@@ -120,11 +120,12 @@ def industry_capex_policy(components: DataFrame, coverage_min: float = 0.20, int
     return stats.select(*keys, "coverage", "med_intensity", flag.cast("int").alias("use_flag"))
 
 
-def cash_by_policy(components: DataFrame, policy: DataFrame) -> DataFrame:
+def cash_by_policy(components: DataFrame, policy: DataFrame, abs_capex: bool = False) -> DataFrame:
     """The default cash mart: CAPEX = the components the industry's policy flags.
 
-    The flagged-component sets (one small row per industry) join by industry;
-    component values keep their sign.
+    The flagged-component sets (one small row per industry) join by industry.
+    Component values keep their sign, so an outflow filed as negative raises
+    free cash flow; ``abs_capex`` counts every flagged component by its size.
     """
     flagged = policy.filter(F.col("use_flag") == 1).groupBy("induty_code").agg(
         F.collect_set("component").alias("_capex_set")
@@ -132,7 +133,10 @@ def cash_by_policy(components: DataFrame, policy: DataFrame) -> DataFrame:
     j = components.join(flagged, "induty_code", "left")
     capex = sum(
         (
-            F.when(F.array_contains(F.col("_capex_set"), c.upper()), F.coalesce(F.col(c), F.lit(0.0))).otherwise(
+            F.when(
+                F.array_contains(F.col("_capex_set"), c.upper()),
+                F.coalesce(F.abs(F.col(c)) if abs_capex else F.col(c), F.lit(0.0)),
+            ).otherwise(
                 F.lit(0.0)
             )
             for c in OPERATING_COLUMNS

@@ -36,15 +36,24 @@ def _ratios(df: DataFrame) -> DataFrame:
     )
 
 
-def metrics_by_name(ledger: DataFrame, keywords=vocab.METRIC_NAME_KEYWORDS) -> DataFrame:
+def metrics_by_name(ledger: DataFrame, keywords=vocab.METRIC_NAME_KEYWORDS,
+                    statements: dict[str, list[str]] | None = None) -> DataFrame:
     """Per annual EY, the MAX amount among names holding each metric's keywords, plus ratios.
 
-    MAX ignores exact repeats, so the base needs no de-duplication here.
+    Names match in any statement by default (so a keyword can also hit, say,
+    a cash-flow line); ``statements`` maps a metric to the statements it may
+    come from. MAX ignores exact repeats, so the base needs no de-duplication.
     """
     base = annual_base(ledger)
-    aggs = [
-        F.max(F.when(contains_any(F.col("account_nm"), keywords[m]), F.col("amount"))).alias(m) for m in METRICS
-    ]
+    statements = statements or {}
+
+    def match(m: str):
+        cond = contains_any(F.col("account_nm"), keywords[m])
+        if m in statements:
+            cond = cond & F.col("sj_div").isin(list(statements[m]))
+        return cond
+
+    aggs = [F.max(F.when(match(m), F.col("amount"))).alias(m) for m in METRICS]
     return _ratios(base.groupBy(*EY).agg(*aggs))
 
 
@@ -88,9 +97,16 @@ def distinct_rows(ledger: DataFrame) -> DataFrame:
     return ledger.distinct()
 
 
-def non_recurring_items(ledger: DataFrame) -> DataFrame:
-    """Per EY, one-off gains and losses of income statement rows over all report types."""
-    base = distinct_rows(ledger.filter(F.col("amount").isNotNull() & F.col("sj_div").isin("IS", "CIS")))
+def non_recurring_items(ledger: DataFrame, reports: list[str] | None = None) -> DataFrame:
+    """Per EY, one-off gains and losses of income statement rows.
+
+    All report types count by default (quarterly items are set against annual
+    income); ``reports`` narrows the rows, e.g. to the annual report only.
+    """
+    rows = ledger.filter(F.col("amount").isNotNull() & F.col("sj_div").isin("IS", "CIS"))
+    if reports is not None:
+        rows = rows.filter(F.col("reprt_code").isin(list(reports)))
+    base = distinct_rows(rows)
     gain = contains_any(F.col("account_nm"), vocab.NON_RECURRING_GAIN_KEYWORDS, ignore_case=False)
     loss = contains_any(F.col("account_nm"), vocab.NON_RECURRING_LOSS_KEYWORDS, ignore_case=False)
     return base.groupBy(*EY).agg(

@@ -53,8 +53,21 @@ def earning_power_narrative(power: DataFrame) -> DataFrame:
     return out.withColumn("sentence", F.when(complete, sentence))
 
 
-def company_history(yearly: DataFrame, marts: DataFrame, cash: DataFrame, years: int = 10, min_years: int = 5) -> DataFrame:
-    """Each entity's latest ``years`` score rows with key ratios; entities keeping fewer than ``min_years`` dropped."""
+def company_history(yearly: DataFrame, marts: DataFrame, cash: DataFrame, years: int = 10, min_years: int = 5,
+                    corp_code: str | None = None, corp_name: str | None = None, fs_div: str | None = None,
+                    companies: DataFrame | None = None) -> DataFrame:
+    """Each entity's latest ``years`` score rows with key ratios; entities keeping fewer than ``min_years`` dropped.
+
+    Optional filters pick one company by code, or by exact name (needs
+    ``companies``), and one basis; without them every entity is covered.
+    """
+    if corp_code is not None:
+        yearly = yearly.filter(F.col("corp_code") == corp_code)
+    if corp_name is not None:
+        named = companies.filter(F.col("corp_name") == corp_name).select("corp_code")
+        yearly = yearly.join(named, "corp_code", "left_semi")
+    if fs_div is not None:
+        yearly = yearly.filter(F.col("fs_div") == fs_div)
     j = (
         yearly.select(*EY, "total_score", "buffett_total_score", "combined_score")
         .join(marts.select(*EY, "roe", "opm"), EY, "left")

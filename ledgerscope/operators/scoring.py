@@ -57,9 +57,17 @@ EARNING_POWER_SPECS = [
 ]
 
 
-def earning_power_score(stats: DataFrame) -> DataFrame:
-    """Six quintile scores over all entities, summed into a 6-30 earning power score."""
-    scored = tile_scores(stats, EARNING_POWER_SPECS)
+def _good_low(specs, low_is_good: bool):
+    return [(o, i, "lo_good" if (k == "lo" and low_is_good) else k) for o, i, k in specs]
+
+
+def earning_power_score(stats: DataFrame, low_is_good: bool = False) -> DataFrame:
+    """Six quintile scores over all entities, summed into a 6-30 earning power score.
+
+    By default low CAPEX intensity and low ROE volatility score like the other
+    inputs (5 for the largest values); ``low_is_good`` gives 5 to the lowest.
+    """
+    scored = tile_scores(stats, _good_low(EARNING_POWER_SPECS, low_is_good))
     total = sum((F.col(o) for o, _, _ in EARNING_POWER_SPECS), F.lit(0))
     return scored.withColumn("earning_power_score", total.cast("int"))
 
@@ -77,12 +85,12 @@ def latest_year_rows(df: DataFrame, year_col: str = "bsns_year") -> DataFrame:
     return df.filter(F.col(year_col) == df.select(F.max(year_col)).scalar())
 
 
-def owner_score(cash: DataFrame) -> DataFrame:
-    """Owner-earnings scores (4-20) of the latest year's company-years."""
+def owner_score(cash: DataFrame, low_is_good: bool = False) -> DataFrame:
+    """Owner-earnings scores (4-20) of the latest year's company-years (``low_is_good`` as for earning power)."""
     rows = latest_year_rows(cash).select(
         *EY, "owner_earnings", "free_cash_flow", "fcf_margin", "cash_conversion", "capex_intensity"
     )
-    scored = tile_scores(rows, OWNER_SPECS)
+    scored = tile_scores(rows, _good_low(OWNER_SPECS, low_is_good))
     total = sum((F.col(o) for o, _, _ in OWNER_SPECS), F.lit(0))
     return scored.withColumn("buffett_total_score", total.cast("int"))
 

@@ -119,3 +119,25 @@ def test_earning_power_needs_five_rows_and_uses_ten(spark):
     assert sorted(got) == ["B", "C"]
     assert got["B"]["years_used"] == 5 and got["C"]["years_used"] == 10
     assert got["C"]["start_year"] == 2012 and got["C"]["positive_owner_ratio"] == 1.0
+
+
+def test_options_abs_capex_reports_and_statements(spark):
+    comps = spark.createDataFrame(
+        [("00000010", "CFS", 2020, "C10", 50.0, 10.0, None, 1000.0, -5.0)],
+        "corp_code string, fs_div string, bsns_year int, induty_code string, cfo double, net_income double, "
+        "depreciation double, revenue double, inv_ppe_acq double",
+    )
+    for c in cash.COMPONENT_COLUMNS[1:]:
+        comps = comps.withColumn(c, F.lit(None).cast("double"))
+    policy = spark.createDataFrame([("C10", "INV_PPE_ACQ", 1.0, 0.005, 1)],
+                                   "induty_code string, component string, coverage double, med_intensity double, use_flag int")
+    assert cash.cash_by_policy(comps, policy).first()["free_cash_flow"] == 55.0
+    assert cash.cash_by_policy(comps, policy, abs_capex=True).first()["free_cash_flow"] == 45.0
+
+    rows = [row("00000006", 2024, "IS", "유형자산처분이익", 20.0), row("00000006", 2024, "IS", "잡이익", 5.0, report="11012"),
+            row("00000006", 2024, "IS", "당기순이익", 7.0), row("00000006", 2024, "CF", "당기순이익", 9.0)]
+    df = ledger(spark, rows)
+    assert marts.non_recurring_items(df).first()["non_recurring_gain"] == 25.0
+    assert marts.non_recurring_items(df, reports=["11011"]).first()["non_recurring_gain"] == 20.0
+    assert marts.metrics_by_name(df).first()["net_income"] == 9.0
+    assert marts.metrics_by_name(df, statements={"net_income": ["IS"]}).first()["net_income"] == 7.0

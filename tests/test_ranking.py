@@ -72,3 +72,11 @@ def test_exact_median_interpolates(spark):
     for limit in (10, 0):
         got = {r["g"]: r["m"] for r in exact_median(df, ["g"], F.col("v"), "m", single_task_limit=limit).collect()}
         assert got == {"g": 6.0, "h": 3.0}
+
+
+def test_low_is_good_gives_five_to_the_smallest(spark):
+    rows = [(f"{i:08d}", "CFS", 2024, v) for i, v in enumerate([1.0, 2.0, 3.0, 4.0, 5.0, 6.0, None])]
+    for limit in (10, 0):
+        out = {r["x"]: r["s"] for r in tile_scores(_frame(spark, rows), [("s", "x", "lo_good")],
+                                                    single_task_limit=limit).collect()}
+        assert [out[v] for v in [1.0, 2.0, 3.0, 4.0, 5.0, 6.0, None]] == [5, 5, 4, 4, 3, 2, 1]

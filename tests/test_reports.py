@@ -88,3 +88,19 @@ def test_largest_capex_for_one_entity(spark):
     assert top == [(1, "B"), (2, "A")]
     years = [r["bsns_year"] for r in quality.largest_capex(cash, entity=("A", "CFS")).collect()]
     assert years == [2023, 2024]
+
+
+def test_history_filters(spark):
+    rows = [(c, f, 2010 + y, 10, 10, 0.8) for c in ("A", "B") for f in ("CFS", "OFS") for y in range(6)]
+    yearly = spark.createDataFrame(rows, "corp_code string, fs_div string, bsns_year int, total_score int, "
+                                         "buffett_total_score int, combined_score double")
+    marts = yearly.select("corp_code", "fs_div", "bsns_year", F.lit(0.1).alias("roe"), F.lit(0.2).alias("opm"))
+    cash = yearly.select("corp_code", "fs_div", "bsns_year", F.lit(5.0).alias("owner_earnings"),
+                         F.lit(0.3).alias("fcf_margin"))
+    names = spark.createDataFrame([("A", "가나", "000001", "20240101", None), ("B", "다라", "000002", "20240101", None)],
+                                  "corp_code string, corp_name string, stock_code string, modify_date string, "
+                                  "induty_code string")
+    by_code = reports.company_history(yearly, marts, cash, corp_code="A", fs_div="OFS").collect()
+    assert {(r["corp_code"], r["fs_div"]) for r in by_code} == {("A", "OFS")}
+    by_name = reports.company_history(yearly, marts, cash, corp_name="다라", companies=names).collect()
+    assert {r["corp_code"] for r in by_name} == {"B"} and len(by_name) == 12
