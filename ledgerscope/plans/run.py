@@ -119,7 +119,9 @@ class Run:
 
     @property
     def power_stats(self) -> DataFrame:
-        return self._stage("earning_power_stats", lambda: scoring.earning_power_stats(self.cash, self.marts))
+        return self._stage(
+            "earning_power_stats", lambda: scoring.earning_power_stats(self.cash, self.marts), persist=True
+        )
 
     @property
     def power(self) -> DataFrame:
