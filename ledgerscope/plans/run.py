@@ -16,7 +16,6 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerscope import tables
 from ledgerscope.operators import accounts, cash, coverage, documents, marts, reports, scoring, units
@@ -240,6 +239,3 @@ class Run:
     def responses(self) -> DataFrame:
         return self.t.stmt_responses
 
-    def stamp(self) -> F.Column:
-        return F.lit(self.run_ts).cast("timestamp")
-
