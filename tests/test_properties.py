@@ -57,3 +57,48 @@ def test_tile_formula_matches_definition(spark, sizes):
     df = spark.createDataFrame(rows, "n int, p int")
     for r in df.select("n", "p", tile_of(F.col("p"), F.col("n")).alias("t")).collect():
         assert r["t"] == model_tile(r["p"], r["n"]), (r["n"], r["p"], r["t"])
+
+
+def model_like(text: str, pattern: str) -> bool:
+    """SQL LIKE by dynamic programming: % any run, _ one character, no escape, ASCII case folded."""
+    fold = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    t, p = text.translate(fold), pattern.translate(fold)
+    match = [[False] * (len(t) + 1) for _ in range(len(p) + 1)]
+    match[0][0] = True
+    for i, pc in enumerate(p, 1):
+        match[i][0] = match[i - 1][0] and pc == "%"
+        for j in range(1, len(t) + 1):
+            if pc == "%":
+                match[i][j] = match[i - 1][j] or match[i][j - 1]
+            else:
+                match[i][j] = match[i - 1][j - 1] and (pc == "_" or pc == t[j - 1])
+    return match[len(p)][len(t)]
+
+
+LIKE_ALPHABET = "aAb%_\\.*[(가나 \n"
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(st.text(alphabet=LIKE_ALPHABET, max_size=6), st.text(alphabet=LIKE_ALPHABET, max_size=5)),
+                min_size=40, max_size=120))
+def test_like_translation_matches_sql_like(spark, pairs):
+    from ledgerscope.functions.columns import like_regex
+
+    rows = [(i, t, like_regex(p)) for i, (t, p) in enumerate(pairs)]
+    df = spark.createDataFrame(rows, "i int, t string, r string")
+    got = {r["i"]: r["m"] for r in df.selectExpr("i", "t rlike r AS m").collect()}
+    for i, (t, p) in enumerate(pairs):
+        assert got[i] == model_like(t, p), (t, p)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(st.text(alphabet=LIKE_ALPHABET + "+?^$|{}]", max_size=6),
+                          st.text(alphabet=LIKE_ALPHABET + "+?^$|{}]", max_size=5)), min_size=40, max_size=120))
+def test_column_like_translation_matches_sql_like(spark, pairs):
+    from ledgerscope.functions.columns import like_regex_col
+
+    df = spark.createDataFrame([(i, t, p) for i, (t, p) in enumerate(pairs)], "i int, t string, p string")
+    with_regex = df.select("i", "t", like_regex_col(F.col("p")).alias("r"))
+    got = {r["i"]: r["m"] for r in with_regex.selectExpr("i", "t rlike r AS m").collect()}
+    for i, (t, p) in enumerate(pairs):
+        assert got[i] == model_like(t, p), (t, p)
