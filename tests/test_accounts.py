@@ -59,3 +59,17 @@ def test_mining_ranks_before_normalising_space(spark):
     mined = accounts.mine_metric_names(spark.createDataFrame(rows, SCHEMAS["fin_lines"]))
     rev = [(r["rank"], r["account_nm"], r["cnt"]) for r in mined.filter("label = '매출액'").orderBy("rank").collect()]
     assert rev == [(1, "매출액", 3), (2, "매출 액", 2)]
+
+
+def test_large_rule_path_matches_inline_path(spark, data_root, monkeypatch):
+    import os
+
+    from ledgerscope import tables
+
+    t = tables.Tables(spark, os.path.join(data_root, "sf0.01"))
+    names = t.fin_lines.select("account_nm").distinct()
+    inline = {r["account_nm"]: r["rule_label"] for r in accounts.label_names(names, t.account_rules).collect()}
+    monkeypatch.setattr(accounts, "INLINE_RULE_LIMIT", 0)
+    joined = {r["account_nm"]: r["rule_label"] for r in accounts.label_names(names, t.account_rules).collect()}
+    assert joined == inline
+    assert any(v is not None for v in inline.values())
