@@ -54,14 +54,15 @@ def like_regex(pattern: str) -> str:
             out.append(".")
         else:
             out.append(re.escape(ch))
-    return "(?is)^" + "".join(out) + "$"
+    # \z is the very end of the text: $ would also match before a final line break.
+    return "(?is)^" + "".join(out) + r"\z"
 
 
 def like_regex_col(pattern: Column) -> Column:
     """Column form of :func:`like_regex`, for pattern tables kept in Spark."""
     quoted = F.regexp_replace(pattern, r"([\\\[\]\(\)\{\}\.\*\+\?\^\$\|])", r"\\$1")
     wild = F.regexp_replace(F.regexp_replace(quoted, "%", ".*"), "_", ".")
-    return F.concat(F.lit("(?is)^"), wild, F.lit("$"))
+    return F.concat(F.lit("(?is)^"), wild, F.lit(r"\z"))
 
 
 # Amount text after trimming and comma removal must look like a decimal number.

@@ -73,3 +73,11 @@ def test_large_rule_path_matches_inline_path(spark, data_root, monkeypatch):
     joined = {r["account_nm"]: r["rule_label"] for r in accounts.label_names(names, t.account_rules).collect()}
     assert joined == inline
     assert any(v is not None for v in inline.values())
+
+
+def test_like_does_not_match_before_a_final_line_break(spark):
+    # Names with a trailing line break, made up for the test.
+    names = spark.createDataFrame([("a_b\n",), ("매출액\n",), ("매출액",)], "account_nm string")
+    r = rules(spark, [("X", "LIKE", "a_b"), ("REV", "LIKE", "매출액")])
+    got = {x["account_nm"]: x["rule_label"] for x in accounts.label_names(names, r).collect()}
+    assert got == {"a_b\n": None, "매출액\n": None, "매출액": "REV"}
