@@ -51,10 +51,10 @@ def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
             own.sort()
             sets.append(own[np.concatenate(([True], own[1:] != own[:-1]))])
         elif heads[i + 1] > heads[i]:
-            few = np.uint64(heads[i + 1] - heads[i])
-            for x in prints[heads[i] : heads[i + 1]]:
-                few = w.mix64(np.array([few + x], dtype=np.uint64))[0]
-            sets.append(np.array([few], dtype=np.uint64))
+            few = np.array([heads[i + 1] - heads[i]], dtype=np.uint64)
+            for k in range(heads[i], heads[i + 1]):
+                few = w.mix64(few + prints[k : k + 1])
+            sets.append(few)
         else:
             sets.append(np.zeros(0, np.uint64))
     begins = np.concatenate(([0], np.cumsum([len(s) for s in sets], dtype=np.int64)))
