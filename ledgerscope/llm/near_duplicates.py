@@ -9,9 +9,10 @@ share a bucket are candidates.
 Groups of copies may be huge, so no bucket is ever expanded into all pairs.
 Documents with equal shingle sets are first merged into one representative.
 Then each bucket links its members to its smallest id, and all links are
-verified on the full shingle sets. Only members that this leaves outside their
-bucket's main component are compared with the rest of the bucket; any link not
-yet found must include one of them, so none is lost.
+verified on the full shingle sets. Members that this leaves outside their
+bucket's main component are compared with a few documents inside it, again and
+again while that connects many of them. The few left are compared with the whole
+bucket: any link not yet found must include one of them, so none is lost.
 """
 
 from __future__ import annotations
@@ -31,6 +32,9 @@ from ledgerscope.workspace import materialize
 #: 32 bands of 5 coordinates miss a pair of similarity 0.8 with a chance of 3 in a million.
 BANDS, ROWS = 32, 5
 
+#: Members of a bucket's main component that the ones outside it are compared with in a round.
+HUBS = 8
+
 _STEP = 0x9E3779B1
 _BLOCK = 1 << 15
 
@@ -134,6 +138,47 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(sets_of("b"), "b").join(sets_of("a"), "a").filter(100 * common >= percent * union).select("a", "b")
 
 
+def _outside(crowded: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All members of buckets with their component, and those outside their bucket's largest one (``main``)."""
+    placed = materialize(
+        crowded.join(labels, "id", "left").select("bucket", "id", "n", F.coalesce("component", "id").alias("component")),
+        "placed",
+    )
+    parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("members"))
+    main = parts.groupBy("bucket").agg(F.max(F.struct("members", "component")).alias("most"), F.count("*").alias("parts"))
+    main = main.filter("parts > 1").select("bucket", F.col("most.component").alias("main"))
+    return placed, materialize(placed.join(main, "bucket").filter("component <> main"), "outside")
+
+
+def _to_main_component(placed: DataFrame, outside: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each outside member b with a few of its bucket's main component, the same ones in all buckets."""
+    main = outside.select("bucket", F.col("main").alias("component")).distinct()
+    pick = [F.min(F.struct(F.xxhash64("id", F.lit(i)), "id"))["id"] for i in range(HUBS)]
+    hubs = placed.join(main, ["bucket", "component"]).groupBy("bucket").agg(F.array_distinct(F.array(*pick)).alias("hubs"))
+    return outside.join(hubs, "bucket").select(F.explode("hubs").alias("a"), F.col("id").alias("b")).distinct()
+
+
+def _links_in_bucket(placed: DataFrame, outside: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Verified pairs (a, b) of outside members with all members of other components in their buckets.
+
+    Only true links leave the join: it compares the full sets itself. Two
+    documents that share several buckets are compared in the smallest one.
+    """
+    buckets = placed.groupBy("id").agg(F.collect_list("bucket").alias("all"))
+    whole = placed.join(outside.select("bucket").distinct(), "bucket", "left_semi").join(buckets, "id").join(sets, "id")
+    few = outside.select("id", "bucket").join(whole, ["id", "bucket"])
+    a, b = whole.alias("a"), few.alias("b")
+    common = F.size(F.array_intersect("a.shingles", "b.shingles"))
+    near = (
+        (F.col("a.bucket") == F.col("b.bucket"))
+        & (F.col("a.component") != F.col("b.component"))
+        & (100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n"))
+        & (F.array_min(F.array_intersect("a.all", "b.all")) == F.col("a.bucket"))
+        & ((100 + percent) * common >= percent * (F.col("a.n") + F.col("b.n")))
+    )
+    return a.join(b, near).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80,
     bands: int = BANDS, rows: int = ROWS,
@@ -174,32 +219,22 @@ def near_duplicates(
     to_hub = crowded.filter("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
     links = materialize(_verified(to_hub, sets, percent), "links")
     labels = connected_components(links)
-
-    placed = materialize(
-        crowded.join(labels, "id", "left").select(
-            "bucket", "id", "n", "hub", F.coalesce("component", "id").alias("component")
-        ),
-        "placed",
-    )
-    parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("members"))
-    main = (
-        parts.groupBy("bucket")
-        .agg(F.max(F.struct("members", "component")).alias("most"), F.count("*").alias("parts"))
-        .filter("parts > 1")
-        .select("bucket", F.col("most.component").alias("main"))
-    )
-    outside = placed.join(main, "bucket").filter("component <> main")
-    other = outside.select("bucket", *(F.col(c).alias(f"o_{c}") for c in ("id", "n", "component")))
-    missed = (
-        placed.join(other, "bucket")
-        .filter("component <> o_component and id <> hub and o_id <> hub")
-        .filter(100 * F.least("n", "o_n") >= percent * F.greatest("n", "o_n"))
-        .select(F.least("id", "o_id").alias("a"), F.greatest("id", "o_id").alias("b"))
-        .distinct()
-    )
-    more = materialize(_verified(missed, sets, percent), "links")
-    if not more.isEmpty():
-        labels = connected_components(links.union(more))
+    while True:
+        placed, outside = _outside(crowded, labels)
+        left = outside.select("id").distinct().count()
+        if not left:
+            break
+        found = materialize(_verified(_to_main_component(placed, outside), sets, percent), "links")
+        joined = found.select("b").distinct().count()
+        if joined:
+            links = links.union(found)
+            labels = connected_components(links)
+        if 10 * joined < left:
+            placed, outside = _outside(crowded, labels)
+            found = materialize(_links_in_bucket(placed, outside, sets, percent), "links")
+            if not found.isEmpty():
+                labels = connected_components(links.union(found))
+            break
 
     firsts = same.join(labels.withColumnRenamed("id", "first"), "first", "left").select(
         "same", F.coalesce("component", "first").alias("component")
