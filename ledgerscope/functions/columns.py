@@ -19,10 +19,14 @@ def safe_div(a: Column, b: Column) -> Column:
 
 
 def round_half_away(c: Column, places: int) -> Column:
-    """Round half away from zero: sign(x) * floor(|x| * 10^d + 0.5) / 10^d."""
+    """Round half away from zero: sign(x) * floor(|x| * 10^d + 0.5) / 10^d.
+
+    From 2^53 / 10^d on a double has no digits left to round, and is kept.
+    """
     scale = float(10**places)
     # Adding 0.0 turns a negative zero (a small negative value rounded away) into 0.0.
-    return F.signum(c) * F.floor(F.abs(c) * F.lit(scale) + F.lit(0.5)) / F.lit(scale) + F.lit(0.0)
+    rounded = F.signum(c) * F.floor(F.abs(c) * F.lit(scale) + F.lit(0.5)) / F.lit(scale) + F.lit(0.0)
+    return F.when(F.abs(c) * F.lit(scale) >= F.lit(2.0**53), c).otherwise(rounded)
 
 
 def contains_any(c: Column, keywords: list[str], ignore_case: bool = True) -> Column:

@@ -8,20 +8,18 @@ rather than once per ledger row.
 
 from __future__ import annotations
 
+import itertools
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerscope import vocab
-from ledgerscope.functions.columns import contains_any, like_regex, like_regex_col
+from ledgerscope.functions.columns import contains_any, like_regex
 from ledgerscope.workspace import materialize
 
-# Rule tables up to this many rows are compiled into one CASE chain; larger
-# ones are broadcast and matched by a nested-loop join on the distinct names.
-INLINE_RULE_LIMIT = 1000
-# Largest rule table that may be broadcast at all.
-BROADCAST_RULE_LIMIT = 200_000
+# Rules are compiled into CASE chains of this many.
+RULE_BLOCK = 1000
 # Name-to-label maps up to this many names are broadcast to the ledger scan.
 BROADCAST_NAME_LIMIT = 1_000_000
 
@@ -40,33 +38,24 @@ def first_match_label(name: Column, ordered: list[tuple[str, str]]) -> Column:
     return expr if expr is not None else F.lit(None).cast("string")
 
 
-def label_names(names: DataFrame, rules: DataFrame) -> DataFrame:
+def label_names(names: DataFrame, rules: DataFrame, block: int = RULE_BLOCK) -> DataFrame:
     """(account_nm, rule_label) for distinct names, by the first matching LIKE rule.
 
-    A rule table of up to ``INLINE_RULE_LIMIT`` rows is collected (it is
-    configuration, not data) and compiled into one CASE chain; a larger one is
-    broadcast, after a size check, and matched by a nested-loop join on the
-    distinct names, keeping the label of the lowest rule order.
+    Rules are taken in their order, ``block`` at a time. Each block is a CASE
+    chain over the names; a later block only labels what earlier ones left, and
+    names are written between blocks, so plans stay small for any number of rules.
     """
-    lr = like_rules(rules)
-    head = lr.orderBy("rule_order", "account_std", "pattern").limit(INLINE_RULE_LIMIT + 1).collect()
-    if len(head) <= INLINE_RULE_LIMIT:
-        ordered = [(r["account_std"], r["pattern"]) for r in head]
-        return names.select("account_nm", first_match_label(F.col("account_nm"), ordered).alias("rule_label"))
-    n_rules = lr.count()
-    if n_rules > BROADCAST_RULE_LIMIT:
-        raise ValueError(f"{n_rules} LIKE rules exceed the broadcast limit of {BROADCAST_RULE_LIMIT}")
-    compiled = lr.select(
-        F.col("account_std").alias("_label"),
-        F.col("pattern").alias("_pattern"),
-        F.col("rule_order").alias("_order"),
-        like_regex_col(F.col("pattern")).alias("_regex"),
-    )
-    hits = names.join(F.broadcast(compiled), F.expr("account_nm rlike _regex"), "inner")
-    best = hits.groupBy("account_nm").agg(
-        F.min_by("_label", F.struct("_order", "_label", "_pattern")).alias("rule_label")
-    )
-    return names.join(best, "account_nm", "left")
+    ordered = like_rules(rules).orderBy("rule_order", "account_std", "pattern").toLocalIterator()
+    label = F.lit(None).cast("string")
+    labelled = names.select("account_nm", label.alias("rule_label"))
+    later = False
+    while chunk := [(r["account_std"], r["pattern"]) for r in itertools.islice(ordered, block)]:
+        if later:
+            labelled = materialize(labelled, "labelled_names")
+        found = F.coalesce("rule_label", first_match_label(F.col("account_nm"), chunk))
+        labelled = labelled.select("account_nm", found.alias("rule_label"))
+        later = True
+    return labelled
 
 
 def relabel_names(ledger: DataFrame, rules: DataFrame, only_unlabelled: bool = True) -> DataFrame:

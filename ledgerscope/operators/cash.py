@@ -20,6 +20,7 @@ from ledgerscope.operators.marts import annual_base, distinct_rows
 COMPONENT_COLUMNS = [c.lower() for c in vocab.INVESTMENT_COMPONENTS]
 OPERATING_COLUMNS = [c.lower() for c in vocab.OPERATING_COMPONENTS]
 CASH_BASE = ["cfo", "net_income", "depreciation", "revenue"]
+CASH_SUMS = {"cfo": ["영업활동현금흐름"], "depreciation": ["감가상각비"], "net_income": ["당기순이익"], "revenue": ["매출액"]}
 
 
 def _label_sum(labels: list[str]) -> Column:
@@ -37,24 +38,30 @@ def _cash_formulas(df: DataFrame, capex: Column) -> DataFrame:
 
 
 def _strict_labelled(ledger: DataFrame) -> DataFrame:
-    return annual_base(relabel_from_scratch(ledger, vocab.CASH_MART_RULES))
+    """Annual rows with the cash marts' own labels; the stored label stays, so only exact copies are equal rows."""
+    return relabel_from_scratch(annual_base(ledger).withColumn("stored_label", F.col("account_std")), vocab.CASH_MART_RULES)
+
+
+def _label_sums(src: DataFrame, sums: dict[str, list[str]]) -> DataFrame:
+    """Per EY with a row of any of the labels, the sum of each label group. Copies of a row count once.
+
+    Rows are reduced to the labels asked for before copies are removed, so most
+    of the ledger is never shuffled.
+    """
+    wanted = sorted({label for labels in sums.values() for label in labels})
+    rows = distinct_rows(src.filter(F.col("account_std").isin(wanted)))
+    return rows.groupBy(*EY).agg(*[_label_sum(labels).alias(name) for name, labels in sums.items()])
+
+
+def _of_every_entity_year(src: DataFrame, sums: DataFrame) -> DataFrame:
+    """``sums`` with a row of NULLs for each other EY that has any row in ``src``."""
+    return src.select(*EY).distinct().join(sums, EY, "left")
 
 
 def cash_strict(ledger: DataFrame) -> DataFrame:
     """Strict cash mart: CAPEX from the two acquisition labels; an EY with no cash label is absent."""
-    src = _strict_labelled(ledger)
-    cash_labels = ["영업활동현금흐름", "감가상각비", "당기순이익", "매출액"] + vocab.STRICT_CAPEX_LABELS
-    sums = (
-        src.filter(F.col("account_std").isin(cash_labels))
-        .groupBy(*EY)
-        .agg(
-            _label_sum(["영업활동현금흐름"]).alias("cfo"),
-            _label_sum(["감가상각비"]).alias("depreciation"),
-            _label_sum(["당기순이익"]).alias("net_income"),
-            _label_sum(["매출액"]).alias("revenue"),
-            _label_sum(["CAPEX_유형자산"]).alias("capex_ppe"),
-            _label_sum(["CAPEX_무형자산"]).alias("capex_int"),
-        )
+    sums = _label_sums(
+        _strict_labelled(ledger), CASH_SUMS | {"capex_ppe": ["CAPEX_유형자산"], "capex_int": ["CAPEX_무형자산"]}
     )
     capex = F.coalesce(F.col("capex_ppe"), F.lit(0.0)) + F.coalesce(F.col("capex_int"), F.lit(0.0))
     out = _cash_formulas(sums.withColumn("capex_total", capex), F.col("capex_total"))
@@ -67,14 +74,8 @@ def cash_strict(ledger: DataFrame) -> DataFrame:
 def cash_broad(ledger: DataFrame) -> DataFrame:
     """Broad cash mart over every annual EY; missing CAPEX counts as 0 in the formulas."""
     src = _strict_labelled(ledger)
-    sums = src.groupBy(*EY).agg(
-        _label_sum(["영업활동현금흐름"]).alias("cfo"),
-        _label_sum(["감가상각비"]).alias("depreciation"),
-        _label_sum(["당기순이익"]).alias("net_income"),
-        _label_sum(["매출액"]).alias("revenue"),
-        _label_sum(vocab.STRICT_CAPEX_LABELS).alias("capex_strict"),
-        _label_sum(vocab.BROAD_CAPEX_LABELS).alias("capex_broad"),
-    )
+    capex = {"capex_strict": vocab.STRICT_CAPEX_LABELS, "capex_broad": vocab.BROAD_CAPEX_LABELS}
+    sums = _of_every_entity_year(src, _label_sums(src, CASH_SUMS | capex))
     out = _cash_formulas(sums.withColumn("capex_total", F.col("capex_broad")), F.coalesce(F.col("capex_total"), F.lit(0.0)))
     return out.select(
         *EY, "cfo", "depreciation", "net_income", "revenue", "capex_strict", "capex_broad",
@@ -88,10 +89,10 @@ def cash_components(labelled: DataFrame, companies: DataFrame) -> DataFrame:
     Aggregates first, then attaches the industry (the master is unique by
     company), so the company join sees one row per EY instead of every line.
     """
-    src = distinct_rows(annual_base(labelled))
-    aggs = [_label_sum(labels).alias(name) for name, labels in vocab.CASH_SYNONYMS.items()]
-    aggs += [_label_sum([label]).alias(label.lower()) for label in vocab.INVESTMENT_COMPONENTS]
-    wide = src.groupBy(*EY).agg(*aggs)
+    src = annual_base(labelled)
+    wide = _of_every_entity_year(
+        src, _label_sums(src, vocab.CASH_SYNONYMS | {label.lower(): [label] for label in vocab.INVESTMENT_COMPONENTS})
+    )
     industry = companies.select("corp_code", "induty_code")
     return wide.join(industry, "corp_code", "left").select(*EY, "induty_code", *CASH_BASE, *COMPONENT_COLUMNS)
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerscope import vocab
 from ledgerscope.functions.columns import parse_amount_text
 from ledgerscope.operators.keyed import latest_by_key
-from ledgerscope.sources.archives import bound_arrow_batches
+from ledgerscope.workspace import ship_package_to_workers
 
 
 class _Node:
@@ -146,7 +146,7 @@ def main_documents(unpacked: DataFrame) -> DataFrame:
 
 def extract_sections(unpacked: DataFrame, done: DataFrame | None = None) -> DataFrame:
     """Business-description text per filing not yet holding a section; no text gives no row."""
-    bound_arrow_batches(unpacked.sparkSession)
+    ship_package_to_workers(unpacked.sparkSession)
     docs = main_documents(unpacked)
     if done is not None:
         docs = docs.join(done.select("rcept_no"), "rcept_no", "left_anti")
@@ -166,6 +166,13 @@ def mentions_backlog(text: str = "business_content_txt"):
     return cond
 
 
+def section_stats(sections: DataFrame) -> DataFrame:
+    """Per section its length in characters and the backlog keywords it holds."""
+    text = F.col("business_content_txt")
+    keywords = F.filter(F.lit(vocab.BACKLOG_KEYWORDS), lambda k: text.contains(k))
+    return sections.select("rcept_no", F.length(text).alias("text_length"), keywords.alias("keywords"))
+
+
 def keyword_context(docs: DataFrame, before: int = 500, length: int = 4000, fallback: int = 3000) -> DataFrame:
     """A window of ``length`` characters starting ``before`` characters ahead of the first keyword."""
     p = _keyword_offset()
@@ -225,7 +232,8 @@ def product_mix(results: DataFrame) -> DataFrame:
     exploded = objects.select("rcept_no", F.posexplode(items).alias("pos", "_item"))
     raw = F.try_variant_get(F.col("_item"), "$.ratio", "string")
     text = F.trim(F.regexp_replace(raw, "%", ""))
-    ratio = F.when(raw.isNull(), F.lit(0.0)).otherwise(parse_amount_text(text))
+    # A comma is no part of a number here: "1,5" is one and a half in some countries and an error in others.
+    ratio = F.when(raw.isNull(), F.lit(0.0)).when(~text.contains(","), parse_amount_text(text))
     rows = exploded.select(
         "rcept_no",
         F.col("pos").cast("int"),

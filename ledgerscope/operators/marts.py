@@ -106,12 +106,14 @@ def non_recurring_items(ledger: DataFrame, reports: list[str] | None = None) ->
     rows = ledger.filter(F.col("amount").isNotNull() & F.col("sj_div").isin("IS", "CIS"))
     if reports is not None:
         rows = rows.filter(F.col("reprt_code").isin(list(reports)))
-    base = distinct_rows(rows)
     gain = contains_any(F.col("account_nm"), vocab.NON_RECURRING_GAIN_KEYWORDS, ignore_case=False)
     loss = contains_any(F.col("account_nm"), vocab.NON_RECURRING_LOSS_KEYWORDS, ignore_case=False)
-    return base.groupBy(*EY).agg(
-        F.sum(F.when(gain, F.col("amount")).otherwise(F.lit(0.0))).alias("non_recurring_gain"),
-        F.sum(F.when(loss, F.col("amount")).otherwise(F.lit(0.0))).alias("non_recurring_loss"),
+    # Only the few one-off rows are shuffled to remove copies.
+    sums = distinct_rows(rows.filter(gain | loss)).groupBy(*EY).agg(
+        F.sum(F.when(gain, F.col("amount"))).alias("gain"), F.sum(F.when(loss, F.col("amount"))).alias("loss")
+    )
+    return rows.select(*EY).distinct().join(sums, EY, "left").select(
+        *EY, F.coalesce("gain", F.lit(0.0)).alias("non_recurring_gain"), F.coalesce("loss", F.lit(0.0)).alias("non_recurring_loss")
     )
 
 

@@ -77,9 +77,9 @@ def capex_mapping_audit(ledger: DataFrame, rules: DataFrame, prefix: str = "CAPE
     names = ranked_top(
         cf.groupBy("account_nm").agg(F.count(F.lit(1)).alias("cnt")), [F.col("cnt").desc(), "account_nm"], n
     ).select(F.lit("names").alias("stage"), F.col("account_nm").alias("name"), "cnt")
-    rule_rows = rules.filter(F.col("account_std").startswith(prefix)).select(
-        F.lit("rules").alias("stage"), F.col("pattern").alias("name"), F.lit(1).cast("long").alias("cnt")
-    )
+    rule_rows = rules.filter(F.col("account_std").startswith(prefix)).groupBy(F.col("pattern").alias("name")).agg(
+        F.count(F.lit(1)).alias("cnt")
+    ).select(F.lit("rules").alias("stage"), "name", "cnt")
     labelled = (
         relabel_from_scratch(ledger, vocab.CASH_MART_RULES)
         .filter(F.col("account_std").startswith(prefix))
@@ -88,3 +88,20 @@ def capex_mapping_audit(ledger: DataFrame, rules: DataFrame, prefix: str = "CAPE
         .select(F.lit("labelled").alias("stage"), F.col("account_std").alias("name"), "cnt")
     )
     return names.unionByName(rule_rows).unionByName(labelled)
+
+
+def mart_health(marts: DataFrame, cash: DataFrame, yearly: DataFrame) -> DataFrame:
+    """Per year of the yearly mart: rows, key figures present, suspicious company-years, and scored ones."""
+    tally = lambda df, name: df.groupBy("bsns_year").agg(F.count("*").alias(name))
+    figures = {"with_revenue": "revenue", "with_roe": "roe", "with_opm": "opm", "with_assets": "assets"}
+    out = marts.groupBy("bsns_year").agg(F.count("*").alias("rows"), *[F.count(c).alias(n) for n, c in figures.items()])
+    counted = {
+        "with_owner_earnings": cash.filter("owner_earnings is not null"),
+        "tiny_assets": tiny_assets(marts),
+        "extreme_roe": extreme_roe(marts),
+        "cash_gap": earnings_cash_gap(cash),
+        "scored": yearly,
+    }
+    for name, df in counted.items():
+        out = out.join(tally(df, name), "bsns_year", "left")
+    return out.select("bsns_year", "rows", *figures, *[F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in counted])

@@ -34,7 +34,7 @@ def extract_sections(spark: SparkSession, data_dir: str, section_dir: str | None
     upserted, the latest run winning; filings already holding a section are skipped.
     """
     run = run or Run(spark, data_dir)
-    section_dir = section_dir or os.path.join(run.out_dir, "section_table")
+    section_dir = section_dir or os.path.join(run.table_dir, "section_table")
     stored = _read_table(spark, section_dir)
     fresh = run.save(
         "sections_new",
@@ -79,15 +79,20 @@ def keyword_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_summaries(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
-    """The analyst summary table: latest outside result per filing (written)."""
+    """The analyst summary table with this folder's results added: the latest one per filing."""
     run = run or Run(spark, data_dir)
-    return run.save("summary_table", run.summaries)
+    return run.upsert("summary_table", run.summaries, ["rcept_no"])
 
 
 def load_backlog(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
-    """The order-backlog table: latest outside result per company and year (written)."""
+    """The order-backlog table with this folder's results added: the latest one per company and year."""
     run = run or Run(spark, data_dir)
-    return run.save("backlog_table", run.backlog)
+    return run.upsert("backlog_table", run.backlog, ["corp_code", "bsns_year"])
+
+
+def document_text_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per extracted section its length and the backlog keywords in it, to size requests to outside services."""
+    return documents.section_stats(Run(spark, data_dir).sections)
 
 
 def document_enrichment_run(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:

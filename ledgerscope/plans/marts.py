@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from ledgerscope.operators import cash, marts, units
+from ledgerscope.operators import cash, marts, quality, units
 from ledgerscope.plans.run import Run
 
+#: The run time stamped on corrections when the caller gives none.
+DEFAULT_RUN_TS = dt.datetime(2027, 1, 8)
+
 
 def build_financial_marts(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Yearly profitability and leverage per company and basis, with year-on-year growth.
@@ -89,7 +93,7 @@ def unit_correction(spark: SparkSession, data_dir: str, history_dir: str | None
     applied twice and rerunning gives the same rows.
     """
     run = run or Run(spark, data_dir)
-    history_dir = history_dir or os.path.join(run.out_dir, "unit_correction_history")
+    history_dir = history_dir or os.path.join(run.table_dir, "unit_correction_history")
     history = _read_history(spark, history_dir)
     new = units.record_corrections(history, run.factors, run.run_ts)
     # The new rows are written first: they are derived from the history they are appended to.
@@ -100,3 +104,21 @@ def unit_correction(spark: SparkSession, data_dir: str, history_dir: str | None
         F.min_by("correction_factor", "applied_at").alias("correction_factor")
     )
     return units.apply_corrections(run.base, factors)
+
+
+def correction_history(spark: SparkSession, data_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """The recorded unit corrections, plus the company-years flagged today that have none yet.
+
+    Recorded rows stay as they are, also where today's figures would give
+    another factor, so corrected amounts don't change from run to run.
+    """
+    run = Run(spark, data_dir, run_ts=run_ts)
+    log = run.t.correction_log
+    new = units.record_corrections(log, run.factors, run.run_ts).withColumnRenamed("applied_at", "updated_at")
+    return log.unionByName(new)
+
+
+def mart_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, how many company-years carry each key figure, look suspicious and reach a score."""
+    run = Run(spark, data_dir)
+    return quality.mart_health(run.marts, run.cash, run.yearly)

@@ -18,6 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerscope import tables
+from ledgerscope.operators.keyed import latest_by_key
 from ledgerscope.operators import accounts, cash, coverage, documents, marts, reports, scoring, units
 from ledgerscope.sources import archives, filings
 from ledgerscope.workspace import new_run_dir
@@ -28,16 +29,18 @@ class Run:
 
     ``out_dir`` receives the snapshots (a fresh folder under the session's
     checkpoint directory by default). ``run_ts`` stamps audit columns; it
-    defaults to the time the run was created.
+    defaults to the time the run was created. ``table_dir`` is the home of tables
+    that later runs add to: sections, corrections, summaries and backlog.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                 run_ts: dt.datetime | None = None, backfill_industry: bool = False):
+                 run_ts: dt.datetime | None = None, backfill_industry: bool = False, table_dir: str | None = None):
         self.spark = spark
         self.backfill_industry = backfill_industry
         self.data_dir = data_dir
         self.t = tables.Tables(spark, data_dir)
         self._out_dir = out_dir
+        self._table_dir = table_dir
         self.run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
         self._stages: dict[str, DataFrame] = {}
 
@@ -47,6 +50,21 @@ class Run:
             self._out_dir = new_run_dir(self.spark, "run")
         return self._out_dir
 
+    @property
+    def table_dir(self) -> str:
+        """Where the tables lie that last between runs; without one, they last as long as this run's folder."""
+        return self._table_dir or self.out_dir
+
+    def upsert(self, name: str, fresh: DataFrame, keys: list[str]) -> DataFrame:
+        """Add ``fresh`` to a lasting table and return the row with the latest ``updated_at`` of each key.
+
+        Earlier versions stay in the table, so adding never rewrites it.
+        """
+        path = os.path.join(self.table_dir, name)
+        fresh.write.mode("append").parquet(path)
+        others = [c for c in fresh.columns if c not in ("updated_at", *keys)]
+        return latest_by_key(self.spark.read.schema(fresh.schema).parquet(path), keys, ["updated_at", *others])
+
     def save(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the snapshot ``name`` of this run and return the written table."""
         path = os.path.join(self.out_dir, name)

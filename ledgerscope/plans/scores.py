@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscope.functions.columns import EY, round_half_away
-from ledgerscope.operators import scoring
+from ledgerscope.operators import reports, scoring
 from ledgerscope.plans.run import Run
 
 POWER_SCORE_COLUMNS = [
@@ -114,11 +114,46 @@ def screening_export(spark: SparkSession, data_dir: str, run: Run | None = None)
     file; the screening table has one row per company and basis of one year.
     """
     run = run or Run(spark, data_dir)
-    table = screening_table(run)
-    table.coalesce(1).write.mode("overwrite").option("header", True).csv(os.path.join(run.out_dir, "screening_csv"))
+    return _export(run, "screening_csv", screening_table(run))
+
+
+def _export(run: Run, name: str, table: DataFrame) -> DataFrame:
+    """Write an ordered table as one CSV file with a header. Quotes in texts are doubled, as spreadsheets expect."""
+    path = os.path.join(run.out_dir, name)
+    table.coalesce(1).write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
     return table
 
 
+def blended_export(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
+    """All blended scores with names and the figures behind both scores, exported as one ordered CSV file."""
+    run = run or Run(spark, data_dir)
+    owner = ["owner_earnings", "free_cash_flow", "fcf_margin", "cash_conversion", "capex_intensity"]
+    table = (
+        run.blend.join(run.quality.select(*EY, *RATIOS), EY, "left").join(run.owner.select(*EY, *owner), EY, "left")
+        .select("corp_code", "corp_name", F.col("bsns_year").alias("year"), "fs_div", "combined_score", "total_score",
+                "buffett_total_score", *RATIOS, *owner)
+        .orderBy(F.col("combined_score").desc(), "corp_code", "fs_div")
+    )
+    return _export(run, "blended_csv", table)
+
+
+def earning_power_export(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
+    """Every entity's long-run earning power with name, rounded statistics and verdict, as one ordered CSV file."""
+    run = run or Run(spark, data_dir)
+    rounded = ["avg_owner_earnings", "positive_owner_ratio", "avg_fcf_margin", "avg_capex_intensity"]
+    told = reports.earning_power_narrative(run.power).select("corp_code", "fs_div", "period", *rounded, "std_roe", "sentence")
+    scored = run.power.select("corp_code", "fs_div", "years_used", round_half_away(F.col("avg_roe"), 3).alias("avg_roe"),
+                              "earning_power_score")
+    names = run.t.corp_master.select("corp_code", "corp_name")
+    table = (
+        scored.join(told, ["corp_code", "fs_div"]).join(names, "corp_code", "left")
+        .select("corp_code", "corp_name", "fs_div", "period", "years_used", *rounded, "avg_roe", "std_roe",
+                "earning_power_score", F.col("sentence").alias("earning_power_summary"))
+        .orderBy(F.col("earning_power_score").desc(), "corp_code", "fs_div")
+    )
+    return _export(run, "earning_power_csv", table)
+
+
 def scoring_run(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """The whole scoring run, industries backfilled first; returns the top companies.
 

@@ -601,7 +601,7 @@ strict_labelled AS (
       WHEN account_nm ILIKE '%순이익%' THEN '당기순이익'
       WHEN account_nm ILIKE '%매출액%' THEN '매출액'
     END AS account_std
-  FROM fin_lines WHERE reprt_code = '11011' AND amount IS NOT NULL
+  FROM (SELECT DISTINCT * FROM fin_lines) WHERE reprt_code = '11011' AND amount IS NOT NULL
 )
 """
 
@@ -1112,7 +1112,7 @@ WITH plant_names AS (
 )
 SELECT 'names' AS stage, name, cnt FROM plant_names
 UNION ALL
-SELECT 'rules', pattern, CAST(1 AS BIGINT) FROM account_rules WHERE starts_with(account_std, 'CAPEX')
+SELECT 'rules', pattern, count(*) FROM account_rules WHERE starts_with(account_std, 'CAPEX') GROUP BY pattern
 UNION ALL
 SELECT 'labelled', label, count(*) FROM relabelled WHERE starts_with(label, 'CAPEX') GROUP BY label
 """

@@ -8,7 +8,9 @@ Spark. Each archive is opened in memory, one payload at a time.
 from __future__ import annotations
 
 import io
+import lzma
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -22,82 +24,62 @@ from ledgerscope.workspace import ship_package_to_workers, spread_for_parsing
 
 UNPACK_SCHEMA = "rcept_no string, fetched_at timestamp, member string, content binary, status string, last_error string"
 
-# Largest Arrow batch handed to a Python worker: payloads can be megabytes each,
-# so batches are bounded by bytes as well as by the record count.
-ARROW_BATCH_BYTES = 64 * 1024 * 1024
 
+def read_members(payload: bytes | None, content_type: str | None = None) -> tuple[list[tuple[str, bytes]], str | None]:
+    """All members of a ZIP payload, or none and the reason when any of it can't be read.
 
-def bound_arrow_batches(spark, max_bytes: int = ARROW_BATCH_BYTES) -> None:
-    """Cap the bytes per Arrow batch sent to Python workers, unless a lower cap is set already.
-
-    Also makes sure the workers can import this package (local sessions).
+    Damaged streams and encrypted members are reasons like any other, so one
+    bad download never stops a job.
     """
-    ship_package_to_workers(spark)
-    key = "spark.sql.execution.arrow.maxBytesPerBatch"
-    current = spark.conf.get(key, None)
-    if current is None or int(str(current).rstrip("bB")) > max_bytes:
-        spark.conf.set(key, str(max_bytes))
-
-
-def archive_problem(payload: bytes | None, content_type: str | None = None) -> str | None:
-    """Why ``payload`` is not a readable ZIP archive, or None when every member reads."""
-    if payload is None:
-        return "empty payload"
+    if not payload:
+        return [], "empty payload"
     data = bytes(payload)
     if not data.startswith(b"PK"):
-        head = data[:60].decode("utf-8", "replace").strip()
-        return f"not a zip archive ({content_type or 'unknown type'}): {head}" if head else "not a zip archive"
+        return [], f"not a zip archive: {content_type or 'unknown type'}"
     try:
         with zipfile.ZipFile(io.BytesIO(data)) as zf:
-            for info in zf.infolist():
-                zf.read(info)
-    except (zipfile.BadZipFile, zipfile.LargeZipFile, EOFError, OSError, ValueError, NotImplementedError) as exc:
-        return f"unreadable zip archive: {type(exc).__name__}: {exc}"[:500]
-    return None
-
-
-def _members(data: bytes):
-    with zipfile.ZipFile(io.BytesIO(data)) as zf:
-        for info in zf.infolist():
-            yield info.filename, zf.read(info)
+            return [(info.filename, zf.read(info)) for info in zf.infolist()], None
+    except (zipfile.BadZipFile, zipfile.LargeZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError) as exc:
+        return [], f"unreadable zip archive: {type(exc).__name__}: {exc}"
 
 
 def _unpack_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         for row in pdf.itertuples(index=False):
-            problem = archive_problem(row.payload, row.content_type)
-            if problem is None:
-                out = [
-                    (row.rcept_no, row.fetched_at, name, content, "DONE", None)
-                    for name, content in _members(bytes(row.payload))
-                ]
-            else:
+            members, problem = read_members(row.payload, row.content_type)
+            out = [(row.rcept_no, row.fetched_at, name, content, "DONE", None) for name, content in members]
+            if problem:
                 out = [(row.rcept_no, row.fetched_at, None, None, "FAILED", problem)]
             yield pd.DataFrame(out, columns=["rcept_no", "fetched_at", "member", "content", "status", "last_error"])
 
 
 def unpack_archives(archives: DataFrame) -> DataFrame:
-    """One row per archive member (DONE), or one FAILED row with the reason per unreadable payload."""
-    bound_arrow_batches(archives.sparkSession)
+    """One row per archive member (DONE), or one FAILED row with the reason per unreadable payload.
+
+    Payloads can be megabytes each: ``spark.sql.execution.arrow.maxBytesPerBatch``
+    (64 MB by default) bounds what a Python worker gets at a time.
+    """
+    ship_package_to_workers(archives.sparkSession)
     src = spread_for_parsing(archives.select("rcept_no", "fetched_at", "content_type", "payload"))
     return src.mapInPandas(_unpack_batches, UNPACK_SCHEMA)
 
 
 @pandas_udf(T.StringType())
 def _problem_udf(payload: pd.Series, content_type: pd.Series) -> pd.Series:
-    return pd.Series([archive_problem(p, c) for p, c in zip(payload, content_type)], dtype=object)
+    return pd.Series([read_members(p, c)[1] for p, c in zip(payload, content_type)], dtype=object)
 
 
 def latest_download_status(archives: DataFrame) -> DataFrame:
-    """Latest download per filing as DONE (readable ZIP) or FAILED with the reason."""
-    latest = latest_by_key(
-        archives.select("rcept_no", "http_status", "content_type", "payload", "fetched_at"),
-        ["rcept_no"],
-        ["fetched_at", "http_status", "content_type"],
+    """Latest download per filing as DONE (readable ZIP) or FAILED with the reason.
+
+    Payloads are checked where they are read; only the outcome is shuffled.
+    """
+    ship_package_to_workers(archives.sparkSession)
+    checked = archives.select(
+        "rcept_no", "http_status", "content_type", "fetched_at", _problem_udf("payload", "content_type").alias("last_error")
     )
-    bound_arrow_batches(archives.sparkSession)
-    checked = latest.withColumn("last_error", _problem_udf("payload", "content_type"))
-    return checked.select(
+    latest = latest_by_key(checked, ["rcept_no"], ["fetched_at", "http_status", "content_type", "last_error"])
+    return latest.select(
         "rcept_no",
         F.when(F.col("last_error").isNull(), F.lit("DONE")).otherwise(F.lit("FAILED")).alias("status"),
         "last_error",

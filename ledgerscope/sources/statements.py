@@ -16,7 +16,10 @@ _ITEM_TYPE = "array<struct<sj_div:string,account_nm:string,thstrm_amount:string>
 
 def parsed(responses: DataFrame) -> DataFrame:
     """Responses with the JSON body checked and its status, message and item list extracted."""
-    v = F.try_parse_json("body")
+    # The parser ignores what follows a value. As an array's only element, a body can't have anything after it.
+    alone = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    one = F.size(F.try_variant_get(alone, "$", "array<variant>")) == 1
+    v = F.when(one, F.try_parse_json("body"))
     return (
         spread_for_parsing(responses).withColumn("_valid", v.isNotNull())
         .withColumn("_status", F.try_variant_get(v, "$.status", "string"))
@@ -44,6 +47,8 @@ def ledger_rows(responses: DataFrame, blank_as_zero: bool = False) -> DataFrame:
     amount: Column = parse_amount_text(F.col("amount_text"))
     if blank_as_zero:
         amount = F.when(F.trim(F.coalesce(F.col("amount_text"), F.lit(""))) == "", F.lit(0.0)).otherwise(amount)
+    # An element without a statement or a name has no key, so it could be stored again and again.
+    items = items.filter("sj_div is not null and account_nm is not null")
     rows = items.withColumn("amount", amount).withColumn("account_std", F.lit(None).cast("string"))
     picked = first_by_key(
         rows.select(*LEDGER_COLUMNS, "fetched_at", "resp_id", "pos"), LEDGER_KEY, ["fetched_at", "resp_id", "pos"]

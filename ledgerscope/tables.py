@@ -53,6 +53,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "doc_archives": _schema(
         ("rcept_no", S), ("http_status", I), ("content_type", S), ("payload", B), ("fetched_at", TS)
     ),
+    "correction_log": _schema(
+        ("corp_code", S), ("bsns_year", I), ("correction_factor", D), ("reason", S), ("updated_at", TS)
+    ),
     "summary_results": _schema(("rcept_no", S), ("summary_json", S), ("produced_at", TS)),
     "backlog_results": _schema(
         ("corp_code", S), ("bsns_year", I), ("rcept_no", S), ("result_json", S), ("produced_at", TS)

@@ -61,7 +61,7 @@ def test_mining_ranks_before_normalising_space(spark):
     assert rev == [(1, "매출액", 3), (2, "매출 액", 2)]
 
 
-def test_large_rule_path_matches_inline_path(spark, data_root, monkeypatch):
+def test_small_rule_blocks_label_like_one_block(spark, data_root):
     import os
 
     from ledgerscope import tables
@@ -69,8 +69,7 @@ def test_large_rule_path_matches_inline_path(spark, data_root, monkeypatch):
     t = tables.Tables(spark, os.path.join(data_root, "sf0.01"))
     names = t.fin_lines.select("account_nm").distinct()
     inline = {r["account_nm"]: r["rule_label"] for r in accounts.label_names(names, t.account_rules).collect()}
-    monkeypatch.setattr(accounts, "INLINE_RULE_LIMIT", 0)
-    joined = {r["account_nm"]: r["rule_label"] for r in accounts.label_names(names, t.account_rules).collect()}
+    joined = {r["account_nm"]: r["rule_label"] for r in accounts.label_names(names, t.account_rules, block=9).collect()}
     assert joined == inline
     assert any(v is not None for v in inline.values())
 
