@@ -21,8 +21,6 @@ from ledgerscope.workspace import materialize
 #: Lines with fewer words count as repeated only if they are equal: one edit is too much of them.
 LEAST_WORDS = 5
 
-_SPACE = "[\\x20\\x09-\\x0D]+"
-
 
 def _half(words: str, side: int, base: Column) -> Column:
     """Hash of the half that an edit of the other one leaves alone. ``base``: words of the shorter line."""
@@ -32,9 +30,12 @@ def _half(words: str, side: int, base: Column) -> Column:
 
 
 def text_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Every line with a word: id, pos, line (a hash), words (hashes), halves. A document without any has one row of nulls."""
+    """Every line with a word: id, pos, line (a hash), words (hashes), halves. A document without any has one row of nulls.
+
+    Words are what spaces separate.
+    """
     lines = docs.select(F.col(id_col).alias("id"), F.posexplode_outer(F.split(text_col, "\n")).alias("pos", "text"))
-    words = F.filter(F.split("text", _SPACE), lambda w: w != "")
+    words = F.array_remove(F.split("text", " "), "")
     hashed = F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit((1 << 31) - 1)).cast("int"))
     n = F.size("words")
     halves = F.array(*[_half("words", side, n - less) for side in (0, 1) for less in (0, 1)])

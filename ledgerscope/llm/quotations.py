@@ -32,7 +32,7 @@ def _parsed(messages: DataFrame, id_col: str, text_col: str) -> DataFrame:
     rows = messages.select(F.col(id_col).alias("id"), lines.alias("lines"))
     quoted_next = lambda i: F.coalesce(F.get("lines", i + 1)["level"] > 0, F.lit(False))
     own = F.filter("lines", lambda x, i: (x["level"] == 0) & ~(x["body"].rlike(_ATTRIBUTION) & quoted_next(i)))
-    return rows.select("id", F.trim(F.array_join(F.transform(own, lambda x: x["body"]), "\n")).alias("own"), "lines")
+    return rows.select("id", F.regexp_replace(F.array_join(F.transform(own, lambda x: x["body"]), "\n"), r"^\s+|\s+$", "").alias("own"), "lines")
 
 
 def _quoted(parsed: DataFrame) -> DataFrame:
