@@ -46,7 +46,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents with their ``shard``, each shard's documents together."""
-    places = kd_shards(docs, target_bytes=SHARD_BYTES).select(F.col("doc_id").alias("id__"), "text_crc32", "shard").distinct()
+    places = kd_shards(docs, target_bytes=SHARD_BYTES).groupBy(F.col("doc_id").alias("id__"), "text_crc32")
+    places = places.agg(F.min("shard").alias("shard"))  # repeats of a document under several sources stay one row each
     digest = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
     same = F.col("doc_id").eqNullSafe(F.col("id__")) & (digest == F.col("text_crc32"))
     return docs.join(places, same).select(*docs.columns, "shard").repartition("shard").sortWithinPartitions("shard")
