@@ -230,3 +230,45 @@ def require_core_metrics(labels: DataFrame, core: list[str] = vocab.CORE_METRICS
     if missing:
         raise ValueError("no standard label found for core metrics: " + ", ".join(missing))
     return labels
+
+
+def rule_audit(ledger: DataFrame, rules: DataFrame, block: int = RULE_BLOCK) -> DataFrame:
+    """Every rule with the ledger rows it matches, matches first, and labels.
+
+    A rule without matches is dead; one that never matches first is shadowed by
+    rules of higher priority. Rules are tried on distinct names, ``block`` at a time.
+    """
+    names = materialize(
+        ledger.groupBy("account_nm").agg(
+            F.count("*").alias("rows"), F.count_if(F.col("account_std").isNull()).alias("open"), F.lit(False).alias("taken")
+        ),
+        "names",
+    )
+    key = ["account_std", "pattern", "rule_order"]
+    ordered = like_rules(rules).distinct().orderBy("rule_order", "account_std", "pattern").toLocalIterator()
+    counts = ledger.sparkSession.createDataFrame(
+        [], "account_std string, pattern string, rule_order int, matched bigint, first bigint, labelled bigint"
+    )
+    while chunk := list(itertools.islice(ordered, block)):
+        hits = [F.when(F.col("account_nm").rlike(like_regex(r["pattern"])), F.lit(i)) for i, r in enumerate(chunk)]
+        names = materialize(names.withColumn("hits", F.array_compact(F.array(*hits))), "rule_hits")
+        listed = ledger.sparkSession.createDataFrame(
+            [(i, r["account_std"], r["pattern"], r["rule_order"]) for i, r in enumerate(chunk)],
+            "rule int, account_std string, pattern string, rule_order int",
+        )
+        first = (F.col("place") == 0) & ~F.col("taken")
+        found = names.select("rows", "open", "taken", F.posexplode("hits").alias("place", "rule")).groupBy("rule").agg(
+            F.sum("rows").alias("matched"), F.sum(F.when(first, F.col("rows"))).alias("first"),
+            F.sum(F.when(first, F.col("open"))).alias("labelled"),
+        )
+        counts = counts.union(listed.join(found, "rule").select(*key, "matched", "first", "labelled"))
+        names = names.select("account_nm", "rows", "open", (F.col("taken") | (F.size("hits") > 0)).alias("taken"))
+    r, c = rules.alias("r"), counts.alias("c")
+    same = F.col("r.match_type") == "LIKE"
+    for k in key:
+        same = same & F.col(f"r.{k}").eqNullSafe(F.col(f"c.{k}"))
+    total = lambda name: F.coalesce(f"c.{name}", F.lit(0)).cast("long")
+    return r.join(c, same, "left").select(
+        "r.account_std", "r.match_type", "r.pattern", "r.rule_order",
+        total("matched").alias("matched_rows"), total("first").alias("first_rows"), total("labelled").alias("labelled_rows"),
+    )

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from ledgerscope import vocab
 from ledgerscope.functions.columns import EY, ENTITY, contains_any, safe_div
+from ledgerscope.functions.ranking import exact_median
+from ledgerscope.workspace import materialize
 
 METRICS = ["revenue", "op_income", "net_income", "assets", "liabilities", "equity"]
 GROWTH = ["revenue", "op_income", "net_income"]
@@ -129,3 +131,18 @@ def adjusted_metrics(marts: DataFrame, items: DataFrame, tax_rate: float = vocab
         (gain + loss).alias("net_non_recurring"),
         F.when(F.col("net_income").isNotNull(), adj).alias("adj_net_income"),
     )
+
+
+def peer_comparison(cash: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Every company-year of a known industry with the exact medians of its peers.
+
+    Peers share the industry code and the year; both bases count, and the row itself too.
+    """
+    peers = ["induty_code", "bsns_year"]
+    ratios = ["roe", "opm", "fcf_margin", "capex_intensity"]
+    rows = cash.filter("induty_code <> ''").select(*EY, "induty_code", "fcf_margin", "capex_intensity")
+    rows = materialize(rows.join(metrics.select(*EY, "roe", "opm"), EY, "left"), "peers")
+    out = rows.join(rows.groupBy(*peers).agg(F.count("*").alias("peers")), peers)
+    for x in ratios:
+        out = out.join(exact_median(rows.filter(F.col(x).isNotNull()), peers, F.col(x), f"median_{x}"), peers, "left")
+    return out.select(*EY, "induty_code", "peers", *[c for x in ratios for c in (x, f"median_{x}")])

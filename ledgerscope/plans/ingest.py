@@ -81,15 +81,31 @@ def ingest_statements(spark: SparkSession, data_dir: str, run: Run | None = None
     """The stored ledger merged with rows parsed from landed statement replies.
 
     Stored keys keep their rows; amounts above 1e15 in the new rows are
-    reported and still loaded. Rerunning with the same replies adds nothing.
+    reported and still loaded. The first run writes the landed ledger to the
+    run's lasting tables, without copies. Every run then appends new keys only,
+    so rerunning with the same replies writes no rows.
     """
     run = run or Run(spark, data_dir)
     candidates = run.save("statement_rows", statements.ledger_rows(run.responses))
-    saved = run.save("fin_lines", statements.merge_rows(run.ledger, candidates, NEW_KEY_BROADCAST_LIMIT))
+    path = os.path.join(run.table_dir, "fin_lines")
+    if run.stored("fin_lines") is None:
+        run.ledger.select(*tables.LEDGER_COLUMNS).distinct().write.parquet(path)
+    new = statements.new_rows(run.stored("fin_lines"), candidates, NEW_KEY_BROADCAST_LIMIT)
+    new = run.save("new_statement_rows", new)
+    added = new.count()
+    if added:
+        new.write.mode("append").parquet(path)
+    log.info("statement replies: %d ledger rows added", added)
     big = statements.implausible_amounts(candidates).count()
     if big:
         log.warning("statement replies: %d amounts exceed 1e15 in absolute value; loaded as filed", big)
-    return saved
+    return run.stored("fin_lines")
+
+
+def statement_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger amounts that the latest landed reply contradicts."""
+    run = Run(spark, data_dir)
+    return statements.statement_revisions(run.ledger, run.responses)
 
 
 def statement_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,6 +83,19 @@ def _read_history(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def recorded_factors(run: Run, history_dir: str | None = None) -> DataFrame:
+    """The factor of every recorded company-year, after recording those flagged for the first time."""
+    history_dir = history_dir or os.path.join(run.table_dir, "unit_correction_history")
+    history = _read_history(run.spark, history_dir)
+    # The new rows are written first: they are derived from the history they are appended to.
+    new = run.save("unit_correction_new", units.record_corrections(history, run.factors, run.run_ts))
+    new.write.mode("append").parquet(history_dir)
+    recorded = run.spark.read.parquet(history_dir)
+    return recorded.groupBy("corp_code", "bsns_year").agg(
+        F.min_by("correction_factor", "applied_at").alias("correction_factor")
+    )
+
+
 def unit_correction(spark: SparkSession, data_dir: str, history_dir: str | None = None,
                     run: Run | None = None) -> DataFrame:
     """The base with every flagged company-year's amounts multiplied by its recorded factor.
@@ -93,17 +106,7 @@ def unit_correction(spark: SparkSession, data_dir: str, history_dir: str | None
     applied twice and rerunning gives the same rows.
     """
     run = run or Run(spark, data_dir)
-    history_dir = history_dir or os.path.join(run.table_dir, "unit_correction_history")
-    history = _read_history(spark, history_dir)
-    new = units.record_corrections(history, run.factors, run.run_ts)
-    # The new rows are written first: they are derived from the history they are appended to.
-    new = run.save("unit_correction_new", new)
-    new.write.mode("append").parquet(history_dir)
-    recorded = spark.read.parquet(history_dir)
-    factors = recorded.groupBy("corp_code", "bsns_year").agg(
-        F.min_by("correction_factor", "applied_at").alias("correction_factor")
-    )
-    return units.apply_corrections(run.base, factors)
+    return units.apply_corrections(run.base, recorded_factors(run, history_dir))
 
 
 def correction_history(spark: SparkSession, data_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
@@ -122,3 +125,9 @@ def mart_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year, how many company-years carry each key figure, look suspicious and reach a score."""
     run = Run(spark, data_dir)
     return quality.mart_health(run.marts, run.cash, run.yearly)
+
+
+def peer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company-year's profitability and cash ratios beside the medians of its industry in that year."""
+    run = Run(spark, data_dir)
+    return marts.peer_comparison(run.cash, run.marts)

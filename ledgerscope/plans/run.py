@@ -16,6 +16,7 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 from ledgerscope import tables
 from ledgerscope.operators.keyed import latest_by_key
@@ -30,17 +31,20 @@ class Run:
     ``out_dir`` receives the snapshots (a fresh folder under the session's
     checkpoint directory by default). ``run_ts`` stamps audit columns; it
     defaults to the time the run was created. ``table_dir`` is the home of tables
-    that later runs add to: sections, corrections, summaries and backlog.
+    that later runs add to: the ledger, sections, corrections, summaries and backlog.
+    ``ledger`` takes the place of the landed ledger in every stage.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                 run_ts: dt.datetime | None = None, backfill_industry: bool = False, table_dir: str | None = None):
+                 run_ts: dt.datetime | None = None, backfill_industry: bool = False, table_dir: str | None = None,
+                 ledger: DataFrame | None = None):
         self.spark = spark
         self.backfill_industry = backfill_industry
         self.data_dir = data_dir
         self.t = tables.Tables(spark, data_dir)
         self._out_dir = out_dir
         self._table_dir = table_dir
+        self._ledger = ledger
         self.run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
         self._stages: dict[str, DataFrame] = {}
 
@@ -55,6 +59,13 @@ class Run:
         """Where the tables lie that last between runs; without one, they last as long as this run's folder."""
         return self._table_dir or self.out_dir
 
+    def stored(self, name: str) -> DataFrame | None:
+        """A lasting table, or None where no run has written it yet."""
+        try:
+            return self.spark.read.parquet(os.path.join(self.table_dir, name))
+        except AnalysisException:
+            return None
+
     def upsert(self, name: str, fresh: DataFrame, keys: list[str]) -> DataFrame:
         """Add ``fresh`` to a lasting table and return the row with the latest ``updated_at`` of each key.
 
@@ -82,7 +93,7 @@ class Run:
 
     @property
     def ledger(self) -> DataFrame:
-        return self.t.fin_lines
+        return self.t.fin_lines if self._ledger is None else self._ledger
 
     @property
     def labelled(self) -> DataFrame:

@@ -56,24 +56,45 @@ def ledger_rows(responses: DataFrame, blank_as_zero: bool = False) -> DataFrame:
     return picked.select(*LEDGER_COLUMNS)
 
 
-def merge_rows(stored: DataFrame, candidates: DataFrame, broadcast_limit: int = 2_000_000) -> DataFrame:
-    """Stored ledger (exact repeats removed) plus ``candidates`` whose key is not stored yet.
+def new_rows(stored: DataFrame, candidates: DataFrame, broadcast_limit: int = 2_000_000) -> DataFrame:
+    """The ``candidates`` whose key is not stored yet.
 
     ``candidates`` are one row per key (see :func:`ledger_rows`). A batch of
     replies is small next to the ledger: when it holds at most
     ``broadcast_limit`` keys they are broadcast to probe the stored ledger in a
     map-only scan, so the anti join never shuffles the ledger. Larger batches
-    fall back to a shuffled anti join against the de-duplicated ledger, which is
-    already partitioned by the same key.
+    fall back to a shuffled anti join.
     """
-    # Exact repeats are whole-row copies: distinct is exact and hash-aggregated.
-    base = stored.select(*LEDGER_COLUMNS).distinct()
     if candidates.count() <= broadcast_limit:
         seen = stored.select(*LEDGER_KEY).join(F.broadcast(candidates.select(*LEDGER_KEY)), LEDGER_KEY, "left_semi")
-        new = candidates.join(seen.distinct(), LEDGER_KEY, "left_anti")
-    else:
-        new = candidates.join(base.select(*LEDGER_KEY), LEDGER_KEY, "left_anti")
-    return base.unionByName(new.select(*LEDGER_COLUMNS))
+        return candidates.join(seen.distinct(), LEDGER_KEY, "left_anti").select(*LEDGER_COLUMNS)
+    return candidates.join(stored.select(*LEDGER_KEY), LEDGER_KEY, "left_anti").select(*LEDGER_COLUMNS)
+
+
+def merge_rows(stored: DataFrame, candidates: DataFrame, broadcast_limit: int = 2_000_000) -> DataFrame:
+    """Stored ledger (exact repeats removed) plus ``candidates`` whose key is not stored yet."""
+    # Exact repeats are whole-row copies: distinct is exact and hash-aggregated.
+    return stored.select(*LEDGER_COLUMNS).distinct().unionByName(new_rows(stored, candidates, broadcast_limit))
+
+
+def statement_revisions(stored: DataFrame, responses: DataFrame) -> DataFrame:
+    """Stored amounts that differ from those of the latest reply naming the same ledger key.
+
+    Loading keeps stored rows, so a restated figure never reaches the ledger;
+    this lists them. Of a name that one reply has twice, the first counts.
+    """
+    items = statement_items(responses).filter("sj_div is not null and account_nm is not null")
+    last = F.max_by(
+        F.struct(parse_amount_text(F.col("amount_text")).alias("amount"), "resp_id", "fetched_at"),
+        F.struct("fetched_at", "resp_id", -F.col("pos")),
+    )
+    latest = items.groupBy(*LEDGER_KEY).agg(last.alias("_last"))
+    reply = F.col("_last.amount")
+    differing = stored.join(latest, LEDGER_KEY).filter(~F.col("amount").eqNullSafe(reply))
+    return differing.select(
+        *LEDGER_KEY, F.col("amount").alias("stored_amount"), reply.alias("reply_amount"),
+        (reply - F.col("amount")).alias("difference"), "_last.resp_id", "_last.fetched_at",
+    ).distinct()
 
 
 def merge_into_ledger(stored: DataFrame, responses: DataFrame, broadcast_limit: int = 2_000_000) -> DataFrame:
