@@ -1149,3 +1149,45 @@ SELECT *,
     || ' returns on equity (standard deviation ' || format('{:,.3f}', std_roe) || ').' AS sentence
 FROM rounded
 """
+
+STATEMENT_REVISIONS = _with(_STATEMENT_ITEMS) + f"""
+, latest AS (
+  SELECT *, {_parse_number('amount_text')} AS reply_amount,
+    row_number() OVER (PARTITION BY corp_code, bsns_year, reprt_code, fs_div, sj_div, account_nm
+                       ORDER BY fetched_at DESC, resp_id DESC, pos) AS rn
+  FROM stmt_items
+)
+SELECT DISTINCT f.corp_code, f.bsns_year, f.reprt_code, f.fs_div, f.sj_div, f.account_nm, f.amount AS stored_amount,
+  n.reply_amount, n.reply_amount - f.amount AS difference, n.resp_id, n.fetched_at
+FROM fin_lines f JOIN latest n USING (corp_code, bsns_year, reprt_code, fs_div, sj_div, account_nm)
+WHERE n.rn = 1 AND f.amount IS DISTINCT FROM n.reply_amount
+"""
+
+RULE_AUDIT = """
+WITH names AS (
+  SELECT account_nm, count(*) AS n, count(*) FILTER (account_std IS NULL) AS unlabelled FROM fin_lines GROUP BY account_nm
+), hits AS (
+  SELECT r.account_std, r.pattern, r.rule_order, n.n, n.unlabelled,
+    row_number() OVER (PARTITION BY n.account_nm ORDER BY r.rule_order, r.account_std, r.pattern) AS place
+  FROM names n JOIN (SELECT DISTINCT * FROM account_rules WHERE match_type = 'LIKE') r ON n.account_nm ILIKE r.pattern
+), counted AS (
+  SELECT account_std, pattern, rule_order, sum(n) AS matched, sum(n) FILTER (place = 1) AS firsts,
+    sum(unlabelled) FILTER (place = 1) AS labelled
+  FROM hits GROUP BY ALL
+)
+SELECT r.account_std, r.match_type, r.pattern, r.rule_order, CAST(coalesce(matched, 0) AS BIGINT) AS matched_rows,
+  CAST(coalesce(firsts, 0) AS BIGINT) AS first_rows, CAST(coalesce(labelled, 0) AS BIGINT) AS labelled_rows
+FROM account_rules r LEFT JOIN counted c ON r.match_type = 'LIKE' AND r.account_std = c.account_std
+  AND r.pattern = c.pattern AND r.rule_order = c.rule_order
+"""
+
+PEER_COMPARISON = _with(_MARTS, _LABELLED, _CASH) + """
+, own AS (
+  SELECT c.corp_code, c.fs_div, c.bsns_year, c.induty_code, m.roe, m.opm, c.fcf_margin, c.capex_intensity
+  FROM cash c LEFT JOIN marts m USING (corp_code, fs_div, bsns_year) WHERE c.induty_code <> ''
+)
+SELECT corp_code, fs_div, bsns_year, induty_code, count(*) OVER p AS peers, roe, median(roe) OVER p AS median_roe,
+  opm, median(opm) OVER p AS median_opm, fcf_margin, median(fcf_margin) OVER p AS median_fcf_margin,
+  capex_intensity, median(capex_intensity) OVER p AS median_capex_intensity
+FROM own WINDOW p AS (PARTITION BY induty_code, bsns_year)
+"""
