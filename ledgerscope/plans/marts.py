@@ -20,11 +20,12 @@ def build_financial_marts(spark: SparkSession, data_dir: str, run: Run | None =
     """Yearly profitability and leverage per company and basis, with year-on-year growth.
 
     Writes the annual base, the metrics mart and the growth mart; returns the
-    metrics joined with growth.
+    metrics joined with growth. Each table is built from the written one before
+    it, so the ledger is read once.
     """
     run = run or Run(spark, data_dir)
-    run.save("annual_base", marts.annual_base(run.ledger))
-    run.save("metrics_annual", run.metrics)
+    base = run.save("annual_base", marts.annual_base(run.ledger))
+    run.provide("metrics", run.save("metrics_annual", marts.metrics_by_name(base)))
     run.save("growth_annual", run.marts.select(*marts.EY, *marts.GROWTH, *[f"yoy_{m}" for m in marts.GROWTH]))
     return run.marts
 

@@ -89,6 +89,10 @@ class Run:
             self._stages[name] = self.save(name, df) if persist else df
         return self._stages[name]
 
+    def provide(self, name: str, df: DataFrame) -> None:
+        """Let later stages read ``df``, a table already written, as the stage ``name``."""
+        self._stages[name] = df
+
     # Ledger and labels -------------------------------------------------------------------
 
     @property
