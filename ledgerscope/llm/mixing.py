@@ -5,59 +5,118 @@ slot ceil(k / w). Every block so has a release time and a deadline, and taking
 the released block with the earliest deadline meets them all: at any point of
 the mixture, each source is less than one block from its share.
 
-The schedule repeats after as many slots as the weights have parts, so only one
-period is computed. A row then finds its slots by arithmetic, whatever the size
-of its source.
+Ranges of slots are scheduled by different tasks. What a range leaves open for
+the next one follows from two sets: the blocks it leaves and those it takes
+when it begins with none open. Each open block from before then takes the place
+of the latest deadline, so these sets are all that has to be known in advance.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import heapq
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscope.llm.ranks import with_positions
 from ledgerscope.workspace import materialize
 
-#: Slots in a period, about: weights are multiples of 1 / PERIOD.
-PERIOD = 500
 BLOCK_ROWS = 16
+#: Slots that one task schedules at a time, or as many as there are sources.
+RANGE_SLOTS = 50_000
 #: Weights follow sizes to this power: below 1, small sources get more than their share.
 POWER = 0.9
 
-_EARLIEST = """
-aggregate(
-  sequence(0, period - 1),
-  named_struct('given', transform(parts, p -> 0), 'picks', cast(array() as array<int>)),
-  (s, slot) -> named_struct(
-    'given', transform(s.given, (g, i) -> g + int(i = {pick})),
-    'picks', concat(s.picks, array({pick}))),
-  s -> s.picks)
-""".replace(
-    "{pick}",
-    """array_min(transform(parts, (p, i) -> if(s.given[i] * period div p <= slot,
-         named_struct('deadline', ((s.given[i] + 1) * period + p - 1) div p, 'source', i), null))).source""",
-)
-
-
-def schedule(weights: DataFrame) -> DataFrame:
-    """One period of the mixture, from rows (source, parts): source, k, slot, parts, period.
-
-    The k-th block of a source in a period has the given slot.
-    """
-    listed = weights.agg(F.array_sort(F.collect_list(F.struct("source", "parts"))).alias("own"))
-    listed = listed.selectExpr("own", "own.parts parts", "int(aggregate(own.parts, 0, (a, p) -> a + p)) period").filter("period > 0")
-    slots = listed.select("own", "period", F.posexplode(F.expr(_EARLIEST)).alias("slot", "at"))
-    chosen = slots.select("period", "slot", F.col("own")[F.col("at")].alias("own"))
-    order = Window.partitionBy("own.source").orderBy("slot")
-    return chosen.select("own.source", (F.row_number().over(order) - 1).alias("k"), "slot", "own.parts", "period")
-
-
-def target_parts(sizes: DataFrame, power: float = POWER, period: int = PERIOD) -> DataFrame:
-    """Weights from rows (source, members): source, parts. Every source has at least one part."""
-    share = F.pow("members", F.lit(power))
-    total = sizes.agg(F.sum(share).alias("total"))
-    parts = F.greatest(F.lit(1), F.round(share / F.col("total") * period)).cast("int")
-    return sizes.crossJoin(F.broadcast(total)).select("source", parts.alias("parts"))  # total is one row
+#: A block: its deadline, its source's number and its own number within the source.
+_BLOCK = np.dtype([("deadline", np.int64), ("source", np.int64), ("k", np.int64)])
+
+
+def _released(parts: np.ndarray, begin: int, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """The blocks released in slots from ``begin`` to before ``end``, and the slots."""
+    period, exact = int(parts.sum()), parts.astype(object)  # products of whole numbers of any size
+    first, last = (-(-slot * exact // period) for slot in (begin, end))
+    n = (last - first).astype(np.int64)
+    source = np.repeat(np.arange(len(parts)), n)
+    nth = np.arange(len(source)) - np.repeat(np.cumsum(n) - n, n)
+    after = (first * period - begin * exact).astype(np.int64)[source] + nth * period
+    blocks = np.empty(len(source), _BLOCK)
+    blocks["source"], blocks["k"] = source, first.astype(np.int64)[source] + nth
+    blocks["deadline"] = begin - (-(after + period) // parts[source])
+    return blocks, begin + after // parts[source]
+
+
+def earliest_first(parts: np.ndarray, begin: int, end: int, waiting: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Schedule a range of slots: the blocks taken, their slots, and the blocks left. ``waiting``: blocks left before it."""
+    new, release = _released(parts, begin, end)
+    blocks = np.concatenate((waiting, new))
+    release = np.concatenate((np.full(len(waiting), begin), release))
+    order = np.lexsort((blocks["source"], blocks["deadline"]))
+    blocks, release = blocks[order], release[order]
+    arrivals = np.argsort(release, kind="stable")
+    upto = np.searchsorted(release[arrivals], np.arange(begin, end), "right").tolist()
+    arrivals, ready, taken, slots, at = arrivals.tolist(), [], [], [], 0
+    for slot, stop in enumerate(upto, begin):
+        for block in arrivals[at:stop]:
+            heapq.heappush(ready, block)
+        at = stop
+        if ready:
+            taken.append(heapq.heappop(ready))
+            slots.append(slot)
+    return blocks[taken], np.array(slots, np.int64), blocks[sorted(ready)]
+
+
+def _left_open(spark: SparkSession, parts: np.ndarray, size: int, ranges: int) -> list[np.ndarray]:
+    """For each range of ``size`` slots, the blocks that those before it leave open: one of each source at most."""
+
+    def alone(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for r in (r for batch in batches for r in batch["id"]):
+            taken, _, left = earliest_first(parts, r * size, (r + 1) * size, np.empty(0, _BLOCK))
+            latest = np.sort(taken)[-len(parts) :]
+            found = pd.DataFrame(np.concatenate((latest, left)))
+            yield found.assign(range=r, left=np.arange(len(found)) >= len(latest), idle=size - len(taken))
+
+    kind = "deadline long, source long, k long, range long, left boolean, idle long"
+    found = spark.range(0, ranges - 1, 1, ranges - 1).mapInPandas(alone, kind).toPandas()
+    waiting = [np.empty(0, _BLOCK)]
+    for _, own in found.groupby("range"):
+        blocks = np.empty(len(own), _BLOCK)
+        for name in _BLOCK.names:
+            blocks[name] = own[name]
+        left = own["left"].to_numpy(bool)
+        more = len(waiting[-1]) - int(own["idle"].iloc[0])
+        passed = np.sort(np.concatenate((blocks[~left], waiting[-1])))
+        waiting.append(np.concatenate((blocks[left], passed[len(passed) - more :])))
+    return waiting
+
+
+def schedule(spark: SparkSession, parts: np.ndarray, slots: int, range_slots: int = RANGE_SLOTS) -> DataFrame:
+    """Which source's which block stands in each slot: slot, number (the source's place in ``parts``), k."""
+    size = max(range_slots, len(parts))
+    ranges = -(-slots // size)
+    waiting = spark.sparkContext.broadcast(_left_open(spark, parts, size, ranges) if ranges > 1 else [np.empty(0, _BLOCK)])
+
+    def scheduled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for r in (r for batch in batches for r in batch["id"]):
+            taken, at, _ = earliest_first(parts, r * size, min((r + 1) * size, slots), waiting.value[r])
+            yield pd.DataFrame({"slot": at, "number": taken["source"], "k": taken["k"]})
+
+    return spark.range(0, ranges, 1, max(1, ranges)).mapInPandas(scheduled, "slot long, number long, k long")
+
+
+def target_parts(sizes: DataFrame, power: float = POWER) -> DataFrame:
+    """Weights from rows (source, members): source, parts. A source of one row has 1,000 parts, so rounding hardly matters."""
+    return sizes.select("source", F.round(F.pow("members", F.lit(power)) * 1000).cast("long").alias("parts"))
+
+
+def block_size(members: np.ndarray, parts: np.ndarray, most: int) -> int:
+    """``most``, halved until no source's last block, which may be partly filled, makes the mixture longer than its rows do."""
+    rows = (members / parts).max()
+    while most > 1 and (-(-members // most) * most / parts).max() > rows + most / parts.max():
+        most //= 2
+    return most
 
 
 def mix_sources(
@@ -71,35 +130,40 @@ def mix_sources(
     power 0.9. The mixture goes on until every row was given once; sources that
     are through by then start again, so their rows occur more than once.
 
+    Blocks have ``block_rows`` rows, or fewer where sources are so small that
+    whole blocks of them would make the mixture longer.
+
     Returns ``row`` (all columns of ``docs``), ``source``, ``epoch`` (0 for a
     row's first occurrence), ``slot`` (the block's) and ``position``, gapless
     from 0. A null source is a source of its own.
     """
+    spark = docs.sparkSession
     rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("source"))
     sizes = materialize(rows.groupBy("source").agg(F.count("*").alias("members")), "sizes")
     weights = target_parts(sizes) if weights is None else weights.select("source", "parts").filter("parts > 0")
-    pattern = materialize(schedule(weights.join(sizes.select("source"), "source")), "schedule")
-
-    blocks = sizes.withColumn("block", F.expr(f"(members - 1) div {block_rows}"))
-    last = blocks.join(pattern, "source").filter("k = block % parts").agg(F.max(F.expr("block div parts * period + slot")))
-    end = (last.first()[0] or 0) + 1  # slots until every row was given
-    count = sizes.agg(F.sum("members")).first()[0] or 0
-
-    numbered = with_positions(rows, "source", F.xxhash64("row"), count)
-    weight = pattern.select("source", "parts", "period").distinct()
-    most = F.expr(f"({end} * parts div period + 1) * {block_rows} div members")
-    given = (
-        numbered.join(weight, "source")
-        .select("row", "source", "position", "members", "parts", F.explode(F.sequence(F.lit(0).cast("long"), most)).alias("epoch"))
-        .withColumn("at", F.expr("epoch * members + position"))
-        .withColumn("block", F.expr(f"at div {block_rows}"))
-        .withColumn("k", F.expr("int(block % parts)"))
+    known = sizes.join(weights, "source").toPandas().sort_values("source", ignore_index=True)  # a row for each source
+    members, parts = known["members"].to_numpy(np.int64), known["parts"].to_numpy(np.int64)
+    size = block_size(members, parts, block_rows) if len(known) else block_rows
+    blocks = -(-members // size)
+    period = int(parts.sum())
+    slots = max((-(-int(b) * period // int(p)) for b, p in zip(blocks, parts, strict=True)), default=0)
+
+    sources = spark.createDataFrame(
+        known[["source", "members"]].assign(number=np.arange(len(known)), last=blocks - 1), "source string, members long, number long, last long"
+    )
+    given = materialize(schedule(spark, parts, slots).join(F.broadcast(sources), "number"), "schedule")
+    end = (given.filter("k = last").agg(F.max("slot")).first()[0] or 0) + 1  # slots until every row was given
+    places = given.filter(F.col("slot") < end).select(
+        "source", "slot", "members", F.explode(F.sequence(F.lit(0), F.lit(size - 1))).alias("nth"), (F.col("k") * size + F.col("nth")).alias("at")
+    )
+    places = places.select(
+        F.col("source").alias("of"), F.expr("at % members").alias("own"), F.expr("at div members").alias("epoch"),
+        "slot", (F.col("slot") * size + F.col("nth")).alias("place"),
+    )
+    numbered = with_positions(rows, "source", F.xxhash64("row"), int(members.sum()))
+    return numbered.join(places, (F.col("source") == F.col("of")) & (F.col("position") == F.col("own"))).select(
+        "row", "source", "epoch", "slot", F.col("place").alias("position")
     )
-    slots = pattern.select("source", "k", F.col("slot").alias("own"), "period")
-    slot = F.expr("block div parts * period + own")
-    return given.join(slots, ["source", "k"]).select(
-        "row", "source", "epoch", slot.alias("slot"), (slot * block_rows + F.col("at") % block_rows).alias("position")
-    ).filter(F.col("slot") < end)
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,6 +74,31 @@ def test_mixture_stays_within_a_block_of_the_weights(spark):
         assert all(abs(given[s] - (slot + 1) * p / 10) < 1 for s, p in weights.items())
 
 
+def test_small_sources_get_no_more_than_their_weight(spark):
+    sizes = {"hot": 3000, "single": 1} | {f"s{i}": 40 + i % 3 for i in range(100)}
+    rows = [(i, s) for i, s in enumerate(s for s, n in sizes.items() for _ in range(n))]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, source string")).select("position", "slot", "source", "row.doc_id").collect()
+    assert {r.doc_id for r in mixed} == {i for i, _ in rows} and sorted(r.position for r in mixed) == list(range(len(mixed)))
+    total = sum(n**0.9 for n in sizes.values())
+    block = len(mixed) / len({r.slot for r in mixed})
+    for s, n in sizes.items():
+        assert abs(sum(r.source == s for r in mixed) - len(mixed) * n**0.9 / total) < block + 0.1
+    assert len(mixed) < 1.05 * 3000**0.1 * total
+
+
+def test_mixture_is_the_same_in_ranges_of_any_size(spark):
+    parts = np.array([50_000, 1, 1, 7, 999, 30_000, *range(2000, 2030)])
+    whole, ranges = (
+        [tuple(r) for r in mixing.schedule(spark, parts, 5000, n).orderBy("slot").collect()] for n in (5000, 90)
+    )
+    assert whole == ranges and [slot for slot, _, _ in whole] == list(range(5000))
+    given = np.zeros(len(parts))
+    for slot, source, k in whole:
+        assert given[source] == k
+        given[source] += 1
+        assert (abs(given - (slot + 1) * parts / parts.sum()) < 1).all()
+
+
 def test_shards_are_even_and_hold_every_row(spark, prose):
     r = random.Random(3)
     texts = [" ".join(prose(i, r.randrange(5, 60))) for i in range(600)] + ["the same text"] * 300
