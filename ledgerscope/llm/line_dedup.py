@@ -57,25 +57,50 @@ def one_edit_apart(a: str, b: str) -> Column:
     return (F.size(long) - F.size(short) <= 1) & F.when(first == 0, F.lit(True)).otherwise(after)
 
 
+def _running(values: str | Column, start: Column) -> Column:
+    """``start`` and its sums with an array's first elements, up to all of them."""
+    return F.aggregate(values, F.array(start), lambda s, x: F.concat(s, F.array(F.element_at(s, -1) + x)))
+
+
+def with_sums_before(df: DataFrame, values: str, start: str, name: str) -> DataFrame:
+    """Add ``start`` plus all earlier elements for each element of an array. Runs of about its length's root keep long arrays cheap."""
+    width = F.greatest(F.lit(1), F.ceil(F.sqrt(F.size(values)))).cast("int")
+    begins = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(values)), width)
+    runs = df.withColumn("runs__", F.transform(begins, lambda i: _running(F.slice(values, i, width), F.lit(0).cast("long"))))
+    before = F.slice(_running(F.transform("runs__", lambda r: F.element_at(r, -1)), F.col(start)), 1, F.size("runs__"))
+    sums = F.zip_with("runs__", before, lambda r, b: F.transform(F.slice(r, 1, F.size(r) - 1), lambda x: x + b))
+    return runs.withColumn(name, F.flatten(sums)).drop("runs__")
+
+
 def _variants(lines: DataFrame) -> DataFrame:
     """Variants with one word less, for lines (line, first, words, half, kind): v, role, line, first.
 
+    A variant's key sums hashes of its words with their places, so lines under
+    one key have the same words in the same order but for the one left out.
+
     ``kind`` is the half's place in ``halves``. A half of its own length (0, 2)
     leads to lines of the same length, which lack the same word at the same
     place, and to longer ones; one of a word less (1, 3) leads to shorter ones.
     """
     n = F.size("words")
     half = F.floor((n - F.col("kind") % 2) / 2).cast("int")
-    places = F.when(F.col("kind") < 2, F.sequence(half, n - 1)).otherwise(F.sequence(F.lit(0), half))
-    total = F.aggregate("words", F.lit(0).cast("long"), lambda s, w: s + w)
-    lines = lines.select("line", "first", "words", "half", "kind", places.alias("places"), total.alias("total"))
-    without = lambda i: F.col("total") - F.col("words")[i]
+    begin, count = F.when(F.col("kind") < 2, half).otherwise(0), F.when(F.col("kind") < 2, n - half).otherwise(half + 1)
+    placed = lambda less: F.transform("words", lambda w, i: F.xxhash64(w, i - less).bitwiseAND((1 << 40) - 1))
+    total = lambda values: F.aggregate(values, F.lit(0).cast("long"), lambda s, x: s + x)
+    lines = lines.select("line", "first", "half", "kind", begin.alias("begin"), count.alias("count"), placed(0).alias("own"), placed(1).alias("moved"))
     variant = lambda role, at, left: F.struct(F.xxhash64("half", at, left).alias("v"), F.lit(role).alias("role"))
     whole = F.lit(-1)
-    own = F.when(
-        F.col("kind") % 2 == 0,
-        F.concat(F.transform("places", lambda i: variant("equal", i, without(i))), F.array(variant("short", whole, F.col("total")))),
-    ).otherwise(F.transform("places", lambda i: variant("long", whole, without(i))))
+    part = lambda values: F.slice(values, F.col("begin") + 1, F.col("count"))
+
+    alike = lines.filter("kind % 2 = 0").withColumn("total", total("own"))
+    equal = F.transform(part("own"), lambda x, i: variant("equal", F.col("begin") + i, F.col("total") - x))
+    alike = alike.select("line", "first", F.concat(equal, F.array(variant("short", whole, F.col("total")))).alias("own"))
+    # Words after the one left out move up by a place.
+    longer = lines.filter("kind % 2 = 1").withColumns({"total": total("moved"), "gained": F.zip_with("own", "moved", lambda a, b: a - b)})
+    longer = with_sums_before(longer, "gained", "total", "before")
+    closed = F.zip_with(part("before"), part("moved"), lambda a, b: a - b)
+    longer = longer.select("line", "first", F.transform(closed, lambda x: variant("long", whole, x)).alias("own"))
+    lines, own = alike.unionByName(longer), "own"
     return lines.select(F.explode(own).alias("x"), "line", "first").select("x.*", "line", "first")
 
 
@@ -97,7 +122,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     paired = materialize(halves.join(shared.select("half"), "half", "left_semi").distinct(), "halves")
     words = materialize(
         full.join(paired.select("line").distinct(), "line", "left_semi").join(firsts, "line")
-        .filter("id = first.id and pos = first.pos").select("line", "first", "words").dropDuplicates(["line"]),
+        .filter("id <=> first.id and pos = first.pos").select("line", "first", "words").dropDuplicates(["line"]),
         "words",
     )
     variants = materialize(_variants(words.join(paired, "line")), "variants")

@@ -139,6 +139,13 @@ def test_near_lines_match_all_pairs(spark, prose):
     assert {x.doc_id: x.repeated for x in got if x.repeated} == want and len(want) > 5
 
 
+def test_near_lines_are_found_beside_reordered_ones_and_without_an_id(spark):
+    texts = ["id qty 1 2 3 4 5 6", "id qty 1 2 4 3 5 6", "id qty 1 2 4 3 5 9", "id qty 1 2 4 3 9", "id qty 1 2 4 7 3 5 6", "of no id at all here"]
+    rows = [*enumerate(texts), (None, "a line of no id at all"), (7, "a line of no id at least")]
+    got = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in got if r.repeated} == {2, 3, 4, 7}
+
+
 def test_rule_counts_and_binomial_bound(spark, prose):
     assert quality_rules.chance_of_at_most(2, 10, 0.3) == pytest.approx(0.3827827864)
     run = "a b c d e "
