@@ -26,6 +26,17 @@ BLOCK_BYTES = 4096
 #: ASCII white space, which doesn't count when texts are compared.
 SPACES = " \t\n\v\f\r"
 
+#: The groups of a table ``documents`` in DuckDB SQL, which compares whole texts.
+EXACT_DUPLICATES = r"""
+WITH d AS (
+  SELECT doc_id, length(coalesce(text, '')) AS chars, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS own
+  FROM documents
+)
+SELECT doc_id, first_value(doc_id) OVER (PARTITION BY own ORDER BY chars DESC, doc_id) AS keep_id,
+  count(*) OVER (PARTITION BY own) AS group_size, keep_id = doc_id AS kept, sha256(own) AS text_sha256
+FROM d
+"""
+
 
 def squeezed(text: Column) -> Column:
     """The text's UTF-8 bytes without white space; null has none."""

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerscope.llm import exact_duplicates as ed
+from tests.compare import assert_same_rows, duckdb_rows
 
 
 def expected(rows):
@@ -57,3 +58,11 @@ def test_repeated_rows_missing_ids_and_no_rows(spark):
         ("", "", 2, True), ("", "b", 3, False), ("b", "b", 3, False), ("b", "b", 3, True), ("c", "", 2, False)
     ]
     assert ed.exact_duplicates(spark.createDataFrame([], kind)).count() == 0
+
+
+def test_groups_of_all_documents_equal_those_of_sql(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    cols, want = duckdb_rows(folder, ed.EXACT_DUPLICATES)
+    got = ed.documents_exact_duplicates(spark, folder)
+    assert got.columns == cols
+    assert_same_rows([tuple(r) for r in got.collect()], want, cols)
