@@ -8,19 +8,14 @@ import os
 
 import duckdb
 
-TABLES = [
-    "corp_master", "corp_profiles", "filing_pages", "stmt_responses", "fin_lines", "account_rules",
-    "collect_jobs", "doc_archives", "summary_results", "backlog_results",
-]
-
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(data_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for file in os.listdir(data_dir):
+        name, kind = os.path.splitext(file)
+        if kind == ".parquet":
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(data_dir, file)}')")
     rel = con.execute(sql)
     cols = [d[0] for d in rel.description]
     return cols, rel.fetchall()

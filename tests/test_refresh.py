@@ -9,7 +9,8 @@ import pytest
 
 from ledgerscope.plans import ingest, ledger, marts, refresh, sql_statements
 from ledgerscope.plans.run import Run
-from tests.compare import TABLES, assert_same_rows, duckdb_rows
+from ledgerscope.tables import SCHEMAS
+from tests.compare import assert_same_rows, duckdb_rows
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -33,7 +34,7 @@ def test_job_matches_sql(spark, data_root, folder, job, sql):
 def _folder_with(data_dir: str, new_dir, table: str, sql: str) -> str:
     """A folder with the same tables, but ``table`` as the statement returns it."""
     con = duckdb.connect()
-    for t in TABLES:
+    for t in SCHEMAS:
         path = os.path.join(data_dir, f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
         if t != table:
