@@ -1,12 +1,13 @@
 """Filing documents: business-section extraction, request preparation and outside results.
 
-Extraction parses each document's markup with the standard library's tolerant
+Extraction reads each document's markup with the standard library's tolerant
 HTML parser inside ``mapInPandas`` (documents may hold unclosed tags or bare
 '&'); selection, de-duplication and joins around it are Spark operations.
 """
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -16,141 +17,183 @@ from pyspark.sql import functions as F
 
 from ledgerscope import vocab
 from ledgerscope.functions.columns import parse_amount_text
-from ledgerscope.operators.keyed import latest_by_key
-from ledgerscope.workspace import ship_package_to_workers
+from ledgerscope.operators.keyed import latest_by_key, small_or_shuffled, without_stored
+from ledgerscope.sources.archives import UNREADABLE, member_pieces
+from ledgerscope.workspace import materialize, ship_package_to_workers, spread_for_parsing
 
 
-class _Node:
-    __slots__ = ("tag", "children", "parent")
+class _Complete(Exception):
+    """Nothing that follows in the document can change the section."""
 
-    def __init__(self, tag: str | None, parent: "_Node | None"):
-        self.tag = tag
-        self.children: list = []
-        self.parent = parent
 
+class SectionReader(HTMLParser):
+    """Collects the text between two titles while a document streams by, and keeps nothing else.
 
-class _TreeBuilder(HTMLParser):
-    """A minimal element tree: text nodes are str, elements are _Node; unmatched end tags are ignored."""
+    The start is the last matching title before the first later end title. The
+    text is that of the title's following siblings, up to the end title or to
+    the end of their parent. Each sibling gives one part, its text nodes
+    stripped and joined by newlines, and the parts are joined by newlines, so
+    an empty sibling leaves an empty line. Unclosed tags end with the element
+    around them; end tags without a start are ignored. Titles count in the
+    order in which they end, should one hold others.
+    """
+
+    RCDATA_CONTENT_ELEMENTS = ()  # newer parsers read titles as plain text, but these may hold tags
 
-    def __init__(self):
+    def __init__(self, start_titles=vocab.SECTION_START_TITLES, end_titles=vocab.SECTION_END_TITLES):
         super().__init__(convert_charrefs=True)
-        self.root = _Node(None, None)
-        self.cur = self.root
+        self.start_titles, self.end_titles = start_titles, end_titles
+        self.complete = False
+        self._open: list[str] = []
+        self._data: list[str] = []
+        self._titles: list[tuple[int, list[str]]] = []  # depth and text of open ones
+        self._started = self._ended = False
+        self._depth: int | None = None  # of the start title's parent, while that is open
+        self._parts: list[list[str]] = []
+
+    def feed(self, data: str) -> None:
+        """Read on. Once the section is complete, more data changes nothing."""
+        if not self.complete:
+            try:
+                super().feed(data)
+            except _Complete:
+                self.complete = True
+
+    def section(self) -> str | None:
+        """The text after all data was fed, or None without a start title or without text."""
+        try:
+            if not self.complete:
+                self.close()
+                self._end_text()
+                while self._open:
+                    self._end_element()
+        except _Complete:
+            pass
+        self.complete = True
+        return "\n".join("\n".join(part) for part in self._parts) or None
 
     def handle_starttag(self, tag, attrs):
-        node = _Node(tag, self.cur)
-        self.cur.children.append(node)
-        self.cur = node
+        self._end_text()
+        self._begin_part()
+        self._open.append(tag)
+        if tag == "title":
+            self._titles.append((len(self._open), []))
 
     def handle_startendtag(self, tag, attrs):
-        self.cur.children.append(_Node(tag, self.cur))
+        self._end_text()
+        self._begin_part()
 
     def handle_endtag(self, tag):
-        node = self.cur
-        while node is not None and node.tag != tag:
-            node = node.parent
-        if node is not None and node.parent is not None:
-            self.cur = node.parent
+        self._end_text()
+        if tag in self._open:
+            while self._end_element() != tag:
+                pass
 
     def handle_data(self, data):
-        self.cur.children.append(data)
-
-
-def _texts(node) -> list[str]:
-    if isinstance(node, str):
-        return [node]
-    out: list[str] = []
-    stack = [node]
-    while stack:
-        n = stack.pop()
-        if isinstance(n, str):
-            out.append(n)
-        else:
-            stack.extend(reversed(n.children))
-    return out
-
-
-def _titles(root: _Node) -> list[_Node]:
-    found, stack = [], [root]
-    while stack:
-        n = stack.pop()
-        if isinstance(n, _Node):
-            if n.tag == "title":
-                found.append(n)
-            stack.extend(reversed(n.children))
-    return found
+        self._data.append(data)
+
+    def handle_comment(self, data):
+        self._end_text()
+
+    handle_decl = handle_pi = unknown_decl = handle_comment
+
+    def _begin_part(self) -> None:
+        if len(self._open) == self._depth:
+            self._parts.append([])
+
+    def _end_text(self) -> None:
+        text = "".join(self._data)
+        self._data.clear()
+        if text:
+            self._begin_part()
+            if self._depth is not None and text.strip():
+                self._parts[-1].append(text.strip())
+            for _, own in self._titles:
+                own.append(text)
+
+    def _end_element(self) -> str:
+        tag = self._open.pop()
+        if self._titles and self._titles[-1][0] > len(self._open):
+            self._end_title("".join(self._titles.pop()[1]))
+        if self._depth is not None and len(self._open) < self._depth:
+            self._depth = None
+        if self._ended and self._depth is None:
+            raise _Complete
+        return tag
+
+    def _end_title(self, text: str) -> None:
+        if self._ended:
+            return
+        if any(t in text for t in self.start_titles):
+            self._started, self._depth, self._parts = True, len(self._open), []
+        elif self._started and any(t in text for t in self.end_titles):
+            self._ended = True
+            if len(self._open) == self._depth:
+                self._parts.pop()  # the end title itself
+                self._depth = None
 
 
 def business_section(markup: str, start_titles=vocab.SECTION_START_TITLES, end_titles=vocab.SECTION_END_TITLES) -> str | None:
-    """Text after the business-description title up to the financial-matters title.
+    """Text after the business-description title up to the financial-matters title (see :class:`SectionReader`)."""
+    reader = SectionReader(start_titles, end_titles)
+    reader.feed(markup)
+    return reader.section()
 
-    The start is the last matching title before the first later end title; the
-    text is that title's following siblings, stopping at the end title or at
-    the end of the parent. Each sibling gives one part (its stripped pieces
-    joined by newlines) and the parts are joined by newlines, so an empty
-    sibling leaves an empty line.
-    """
-    builder = _TreeBuilder()
-    builder.feed(markup)
-    builder.close()
-    start = None
-    end = None
-    for t in _titles(builder.root):
-        text = "".join(_texts(t)).strip()
-        if any(s in text for s in start_titles):
-            start = t
-        elif start is not None and any(e in text for e in end_titles):
-            end = t
-            break
-    if start is None:
-        return None
-    siblings = start.parent.children
-    idx = next(i for i, c in enumerate(siblings) if c is start)
-    parts: list[str] = []
-    for sib in siblings[idx + 1:]:
-        if sib is end:
-            break
-        # One part per sibling: its non-empty stripped pieces joined by newlines ("" when it has none).
-        parts.append("\n".join(p.strip() for p in _texts(sib) if p.strip()))
-    text = "\n".join(parts)
-    return text or None
-
-
-def _decode(content: bytes) -> str:
-    data = bytes(content)
-    for enc in ("utf-8", "cp949"):
+
+#: Encodings of filing documents, in the order in which they are tried.
+_ENCODINGS = (("utf-8", "strict"), ("cp949", "strict"), ("utf-8", "replace"))
+
+
+def _section_of(payload: bytes, member: str) -> str | None:
+    """The section of one member of an archive, which is decompressed piece by piece."""
+    for encoding, errors in _ENCODINGS:
+        decoder, reader = codecs.getincrementaldecoder(encoding)(errors), SectionReader()
         try:
-            return data.decode(enc)
+            for piece in member_pieces(payload, member):
+                # What follows the section is only decompressed, to know that the member is whole.
+                if not reader.complete:
+                    reader.feed(decoder.decode(piece))
+            if not reader.complete:
+                reader.feed(decoder.decode(b"", final=True))
+            return reader.section()
         except UnicodeDecodeError:
             continue
-    return data.decode("utf-8", "replace")
 
 
-def _extract_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _read_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         rows = []
-        for rcept_no, content in zip(pdf["rcept_no"], pdf["content"]):
-            text = business_section(_decode(content)) if content is not None else None
-            if text:
-                rows.append((rcept_no, text))
-        yield pd.DataFrame(rows, columns=["rcept_no", "business_content_txt"])
-
-
-def main_documents(unpacked: DataFrame) -> DataFrame:
-    """The main document (member '<rcept_no>.xml') of each filing's latest readable download."""
-    docs = unpacked.filter(
-        (F.col("status") == "DONE") & (F.col("member") == F.concat(F.col("rcept_no"), F.lit(".xml")))
-    ).select("rcept_no", "fetched_at", "content")
-    return latest_by_key(docs, ["rcept_no"], ["fetched_at", "content"])
-
-
-def extract_sections(unpacked: DataFrame, done: DataFrame | None = None) -> DataFrame:
-    """Business-description text per filing not yet holding a section; no text gives no row."""
-    ship_package_to_workers(unpacked.sparkSession)
-    docs = main_documents(unpacked)
+        for rcept_no, fetched_at, payload in zip(pdf["rcept_no"], pdf["fetched_at"], pdf["payload"]):
+            try:
+                rows.append((rcept_no, fetched_at, _section_of(payload, f"{rcept_no}.xml")))
+            except UNREADABLE:
+                continue
+        yield pd.DataFrame(rows, columns=["rcept_no", "fetched_at", "business_content_txt"])
+
+
+def extract_sections(archives: DataFrame, done: DataFrame | None = None) -> DataFrame:
+    """Business-description text per filing not yet holding a section; no text gives no row.
+
+    The text comes from the main document (member '<rcept_no>.xml') of the
+    filing's latest download that has a readable one. Archives of filings in
+    ``done`` are not opened, and of the others only that member is. Texts are
+    written where they are read; only receipt numbers and times are shuffled to
+    find repeated downloads, whose older texts are then left out.
+    """
+    spark = archives.sparkSession
+    ship_package_to_workers(spark)
+    rows = archives.select("rcept_no", "fetched_at", "payload").filter(F.col("rcept_no").isNotNull())
     if done is not None:
-        docs = docs.join(done.select("rcept_no"), "rcept_no", "left_anti")
-    return docs.mapInPandas(_extract_batches, "rcept_no string, business_content_txt string")
+        rows = without_stored(rows, done, ["rcept_no"])
+    kind = "rcept_no string, fetched_at timestamp, business_content_txt string"
+    read = spread_for_parsing(rows).mapInPandas(_read_batches, kind).withColumn("_row", F.monotonically_increasing_id())
+    read = materialize(read, "section_texts")
+    order = F.struct("fetched_at", "_digest", "_row")
+    keys = read.select("rcept_no", "fetched_at", F.xxhash64("business_content_txt").alias("_digest"), "_row")
+    latest = keys.groupBy("rcept_no").agg(F.max_by("_row", order).alias("_latest"), F.count("*").alias("_downloads"))
+    repeated = keys.join(latest.filter("_downloads > 1"), "rcept_no").filter("_row <> _latest").select("_row")
+    found = read.join(small_or_shuffled(materialize(repeated, "older_downloads")), "_row", "left_anti")
+    return found.filter("business_content_txt is not null").select("rcept_no", "business_content_txt")
 
 
 def _keyword_offset(text: str = "business_content_txt", keywords=vocab.BACKLOG_KEYWORDS):

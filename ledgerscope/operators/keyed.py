@@ -10,6 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerscope.workspace import materialize
+
+#: Tables of keys up to this many rows are broadcast; larger ones are joined by a shuffle.
+BROADCAST_ROWS = 2_000_000
+
 
 def _pick(df: DataFrame, keys: list[str], order: list[Column | str], latest: bool) -> DataFrame:
     rest = [c for c in df.columns if c not in keys]
@@ -46,3 +51,18 @@ def merged_insert(stored: DataFrame, batch: DataFrame, keys: list[str], order: l
 def upsert_latest(stored: DataFrame, batch: DataFrame, keys: list[str], order: list[Column | str]) -> DataFrame:
     """The stored table with ``batch`` merged in by key: the row with the largest ``order`` wins."""
     return latest_by_key(stored.unionByName(batch.select(*stored.columns)), keys, order)
+
+
+def small_or_shuffled(keys: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """``keys``, a written table, marked for a broadcast when it has at most ``limit`` rows."""
+    return F.broadcast(keys) if keys.count() <= limit else keys
+
+
+def without_stored(batch: DataFrame, stored: DataFrame, keys: list[str], limit: int = BROADCAST_ROWS) -> DataFrame:
+    """The rows of ``batch`` whose key is not in ``stored``.
+
+    Only keys are compared and shuffled. The keys left over then pick the rows,
+    by a broadcast when they are few, so wide rows stay where they are.
+    """
+    left = materialize(batch.select(*keys).distinct().join(stored.select(*keys), keys, "left_anti"), "new_keys")
+    return batch.join(small_or_shuffled(left, limit), keys, "left_semi")

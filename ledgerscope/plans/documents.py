@@ -38,7 +38,7 @@ def extract_sections(spark: SparkSession, data_dir: str, section_dir: str | None
     stored = _read_table(spark, section_dir)
     fresh = run.save(
         "sections_new",
-        documents.extract_sections(run.unpacked, stored).withColumn("updated_at", F.lit(run.run_ts).cast("timestamp")),
+        documents.extract_sections(run.t.doc_archives, stored).withColumn("updated_at", F.lit(run.run_ts).cast("timestamp")),
     )
     # Appending keeps earlier versions; readers take the latest row per filing (read_section_table).
     fresh.write.mode("append").parquet(section_dir)

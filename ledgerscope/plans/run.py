@@ -238,17 +238,13 @@ class Run:
 
     # Documents ----------------------------------------------------------------------------
 
-    @property
-    def unpacked(self) -> DataFrame:
-        return self._stage("unpacked", lambda: archives.unpack_archives(self.t.doc_archives), persist=True)
-
     @property
     def downloads(self) -> DataFrame:
         return self._stage("downloads", lambda: archives.latest_download_status(self.t.doc_archives), persist=True)
 
     @property
     def sections(self) -> DataFrame:
-        return self._stage("sections", lambda: documents.extract_sections(self.unpacked), persist=True)
+        return self._stage("sections", lambda: documents.extract_sections(self.t.doc_archives), persist=True)
 
     @property
     def backlog_candidates(self) -> DataFrame:

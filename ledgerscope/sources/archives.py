@@ -22,6 +22,12 @@ from pyspark.sql.functions import pandas_udf
 from ledgerscope.operators.keyed import latest_by_key
 from ledgerscope.workspace import ship_package_to_workers, spread_for_parsing
 
+#: What reading a damaged, encrypted or unsupported archive raises.
+UNREADABLE = (zipfile.BadZipFile, zipfile.LargeZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError, KeyError)
+
+#: Bytes of a member that are decompressed at a time.
+PIECE_BYTES = 1 << 16
+
 UNPACK_SCHEMA = "rcept_no string, fetched_at timestamp, member string, content binary, status string, last_error string"
 
 
@@ -39,10 +45,24 @@ def read_members(payload: bytes | None, content_type: str | None = None) -> tupl
     try:
         with zipfile.ZipFile(io.BytesIO(data)) as zf:
             return [(info.filename, zf.read(info)) for info in zf.infolist()], None
-    except (zipfile.BadZipFile, zipfile.LargeZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError) as exc:
+    except UNREADABLE as exc:
         return [], f"unreadable zip archive: {type(exc).__name__}: {exc}"
 
 
+def member_pieces(payload: bytes | None, name: str) -> Iterator[bytes]:
+    """One member of a ZIP payload, piece by piece. Other members are neither decompressed nor kept.
+
+    Raises one of ``UNREADABLE`` when the payload is no archive, has no such
+    member, or the member turns out to be damaged.
+    """
+    data = bytes(payload or b"")
+    if not data.startswith(b"PK"):
+        raise zipfile.BadZipFile("not a zip archive")
+    with zipfile.ZipFile(io.BytesIO(data)) as archive, archive.open(name) as member:
+        while piece := member.read(PIECE_BYTES):
+            yield piece
+
+
 def _unpack_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         for row in pdf.itertuples(index=False):

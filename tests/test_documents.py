@@ -59,9 +59,9 @@ def test_unpack_and_extract(spark):
     assert all(r["last_error"] for r in unpacked.filter("status = 'FAILED'").collect())
     latest = {r["rcept_no"]: r["status"] for r in archives.latest_download_status(arch).collect()}
     assert latest == {"20260101000001": "DONE", "20260101000002": "FAILED", "20260101000003": "FAILED"}
-    sections = documents.extract_sections(unpacked)
+    sections = documents.extract_sections(arch)
     assert [r["rcept_no"] for r in sections.collect()] == ["20260101000001"]
-    again = documents.extract_sections(unpacked, sections)
+    again = documents.extract_sections(arch, sections)
     assert again.count() == 0
 
 
