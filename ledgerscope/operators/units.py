@@ -64,7 +64,7 @@ def record_corrections(history: DataFrame | None, factors: DataFrame, run_ts) ->
     new = factors.select(
         "corp_code", "bsns_year", "correction_factor",
         F.lit(CORRECTION_REASON).alias("reason"),
-        F.lit(run_ts).cast("timestamp").alias("applied_at"),
+        F.lit(run_ts).cast("timestamp").alias("updated_at"),
     )
     if history is None:
         return new

@@ -81,13 +81,13 @@ def keyword_context(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_summaries(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """The analyst summary table with this folder's results added: the latest one per filing."""
     run = run or Run(spark, data_dir)
-    return run.upsert("summary_table", run.summaries, ["rcept_no"])
+    return run.lasting.merge("summary_table", run.summaries, ["rcept_no"])
 
 
 def load_backlog(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """The order-backlog table with this folder's results added: the latest one per company and year."""
     run = run or Run(spark, data_dir)
-    return run.upsert("backlog_table", run.backlog, ["corp_code", "bsns_year"])
+    return run.lasting.merge("backlog_table", run.backlog, ["corp_code", "bsns_year"])
 
 
 def document_text_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerscope import tables
 from ledgerscope.operators import coverage
@@ -24,9 +25,10 @@ def ingest_filings(spark: SparkSession, data_dir: str, run: Run | None = None) -
     processed with ``availableNow``; each micro-batch appends only receipt
     numbers not stored yet, and rejected pages are written beside the table.
     The stream checkpoint lets a stopped load resume without loss or duplicates.
+    In lasting tables, a later run reads only pages that have landed since.
     """
     run = run or Run(spark, data_dir)
-    out = os.path.join(run.out_dir, "filing_stream")
+    out = os.path.join(run.table_dir, "filing_stream")
     filing_stream.ingest_filing_stream(spark, tables.path_of(data_dir, "filing_pages"), out)
     table = filing_stream.read_filing_table(spark, out)
     report = filings.filing_load_audit(table).first()
@@ -45,6 +47,8 @@ def filing_window_load(spark: SparkSession, data_dir: str, begin: str | None = N
     Without both ends the window is the day before the run date to the run
     date, as a scheduled daily run does. Pages with a status other than 000 are
     rejected and written for review; running twice gives the same table.
+    ``stored`` are the filings loaded so far, by default those of the run's
+    lasting filing table, which :func:`ingest_filings` adds to as well.
     """
     run = run or Run(spark, data_dir)
     if begin is None or end is None:
@@ -53,9 +57,12 @@ def filing_window_load(spark: SparkSession, data_dir: str, begin: str | None = N
         end = end or today.strftime("%Y%m%d")
     pages = filings.window_pages(run.t.filing_pages, begin, end)
     run.save("rejected_pages", filings.rejected_pages(pages))
+    out = os.path.join(run.table_dir, "filing_stream")
     if stored is None:
-        stored = spark.createDataFrame([], ", ".join(f"{c} string" for c in filings.FILING_FIELDS))
-    return run.save("filings", filings.load_filings(pages, stored))
+        stored = filing_stream.read_filing_table(spark, out)
+    new = run.save("new_filings", filings.new_filings(pages, stored))
+    filing_stream.add_filings(new, out)
+    return stored.select(*filings.FILING_FIELDS).unionByName(new)
 
 
 def rejected_filing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,19 +94,38 @@ def ingest_statements(spark: SparkSession, data_dir: str, run: Run | None = None
     """
     run = run or Run(spark, data_dir)
     candidates = run.save("statement_rows", statements.ledger_rows(run.responses))
-    path = os.path.join(run.table_dir, "fin_lines")
-    if run.stored("fin_lines") is None:
-        run.ledger.select(*tables.LEDGER_COLUMNS).distinct().write.parquet(path)
-    new = statements.new_rows(run.stored("fin_lines"), candidates, NEW_KEY_BROADCAST_LIMIT)
+    if run.stored_ledger is None:
+        # Rows are dealt out by year and company, so that each year is few files and copies meet.
+        landed = run.ledger.select(*tables.LEDGER_COLUMNS).repartitionByRange("bsns_year", "corp_code").distinct()
+        run.lasting.append("fin_lines", landed, ["bsns_year"])
+    new = statements.new_rows(run.stored_ledger, candidates, NEW_KEY_BROADCAST_LIMIT)
     new = run.save("new_statement_rows", new)
     added = new.count()
     if added:
-        new.write.mode("append").parquet(path)
+        run.lasting.append("fin_lines", new, ["bsns_year"])
     log.info("statement replies: %d ledger rows added", added)
     big = statements.implausible_amounts(candidates).count()
     if big:
         log.warning("statement replies: %d amounts exceed 1e15 in absolute value; loaded as filed", big)
-    return run.stored("fin_lines")
+    return run.stored_ledger
+
+
+def restate_ledger(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
+    """The stored ledger brought up to date with restated amounts of the latest replies, beside the previous ones.
+
+    New keys are loaded first. Then only the fiscal years in which an amount
+    changed are written anew; the files of all others stay as they are.
+    """
+    run = run or Run(spark, data_dir)
+    merged = ingest_statements(spark, data_dir, run)
+    changes = run.save("restated_amounts", statements.restated_amounts(merged, run.responses))
+    years = sorted(r[0] for r in changes.select("bsns_year").distinct().collect())
+    if years:
+        touched = merged.filter(F.col("bsns_year").isin(years))
+        touched = statements.with_restatements(touched, changes).select(*tables.LEDGER_COLUMNS)
+        run.lasting.replace_partitions("fin_lines", run.save("restated_years", touched), ["bsns_year"])
+    log.info("restated fiscal years: %s", ", ".join(map(str, years)) or "none")
+    return statements.with_restatements(run.stored_ledger, changes)
 
 
 def statement_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

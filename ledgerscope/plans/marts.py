@@ -7,8 +7,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
+from ledgerscope.lasting import LastingTables
 from ledgerscope.operators import cash, marts, quality, units
 from ledgerscope.plans.run import Run
 
@@ -77,23 +77,25 @@ def unit_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return Run(spark, data_dir).outliers
 
 
-def _read_history(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def _extended_history(run: Run, history_dir: str | None = None, landed: DataFrame | None = None) -> DataFrame:
+    """The lasting correction history, after recording what it lacks: rows of ``landed``, then today's outliers."""
+    folder, name = os.path.split(history_dir or os.path.join(run.table_dir, "correction_log"))
+    store = LastingTables(run.spark, folder)
+    if landed is not None:
+        stored = store.read(name)
+        keys = ["corp_code", "bsns_year"]
+        rows = landed if stored is None else landed.join(stored.select(*keys), keys, "left_anti")
+        store.append(name, run.save("landed_corrections", rows))
+    # New rows are written first: they are derived from the history they are added to.
+    new = run.save("new_corrections", units.record_corrections(store.read(name), run.factors, run.run_ts))
+    return store.append(name, new)
 
 
 def recorded_factors(run: Run, history_dir: str | None = None) -> DataFrame:
     """The factor of every recorded company-year, after recording those flagged for the first time."""
-    history_dir = history_dir or os.path.join(run.table_dir, "unit_correction_history")
-    history = _read_history(run.spark, history_dir)
-    # The new rows are written first: they are derived from the history they are appended to.
-    new = run.save("unit_correction_new", units.record_corrections(history, run.factors, run.run_ts))
-    new.write.mode("append").parquet(history_dir)
-    recorded = run.spark.read.parquet(history_dir)
+    recorded = _extended_history(run, history_dir)
     return recorded.groupBy("corp_code", "bsns_year").agg(
-        F.min_by("correction_factor", "applied_at").alias("correction_factor")
+        F.min_by("correction_factor", "updated_at").alias("correction_factor")
     )
 
 
@@ -101,25 +103,26 @@ def unit_correction(spark: SparkSession, data_dir: str, history_dir: str | None
                     run: Run | None = None) -> DataFrame:
     """The base with every flagged company-year's amounts multiplied by its recorded factor.
 
-    The correction history (``history_dir``, by default inside the run folder)
-    gains only company-years not yet recorded, with reason and run time; the
-    factors are always applied to the uncorrected base, so no factor is ever
-    applied twice and rerunning gives the same rows.
+    The correction history (``history_dir``, by default among the run's lasting
+    tables, where :func:`correction_history` keeps it as well) gains only
+    company-years not yet recorded, with reason and run time; the factors are
+    always applied to the uncorrected base, so no factor is ever applied twice
+    and rerunning gives the same rows.
     """
     run = run or Run(spark, data_dir)
     return units.apply_corrections(run.base, recorded_factors(run, history_dir))
 
 
-def correction_history(spark: SparkSession, data_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+def correction_history(spark: SparkSession, data_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS,
+                       run: Run | None = None) -> DataFrame:
     """The recorded unit corrections, plus the company-years flagged today that have none yet.
 
-    Recorded rows stay as they are, also where today's figures would give
-    another factor, so corrected amounts don't change from run to run.
+    Landed corrections join the history of the run's lasting tables. Recorded
+    rows stay as they are, also where today's figures would give another
+    factor, so corrected amounts don't change from run to run.
     """
-    run = Run(spark, data_dir, run_ts=run_ts)
-    log = run.t.correction_log
-    new = units.record_corrections(log, run.factors, run.run_ts).withColumnRenamed("applied_at", "updated_at")
-    return log.unionByName(new)
+    run = run or Run(spark, data_dir, run_ts=run_ts)
+    return _extended_history(run, landed=run.t.correction_log)
 
 
 def mart_health(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ def nightly_refresh(spark: SparkSession, data_dir: str, run: Run | None = None)
     A run with lasting tables starts from the ledger that earlier runs stored.
     """
     run = run or Run(spark, data_dir)
-    stored = run.stored("fin_lines")
+    stored = run.stored_ledger
     # The stored table is about to grow: its scores are written before that.
     before = Run(spark, data_dir, os.path.join(run.out_dir, "before"), ledger=run.ledger if stored is None else stored).yearly
     merged = ingest.ingest_statements(spark, data_dir, run)

@@ -16,10 +16,9 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 from ledgerscope import tables
-from ledgerscope.operators.keyed import latest_by_key
+from ledgerscope.lasting import LastingTables
 from ledgerscope.operators import accounts, cash, coverage, documents, marts, reports, scoring, units
 from ledgerscope.sources import archives, filings
 from ledgerscope.workspace import new_run_dir
@@ -31,7 +30,7 @@ class Run:
     ``out_dir`` receives the snapshots (a fresh folder under the session's
     checkpoint directory by default). ``run_ts`` stamps audit columns; it
     defaults to the time the run was created. ``table_dir`` is the home of tables
-    that later runs add to: the ledger, sections, corrections, summaries and backlog.
+    that later runs add to: filings, the ledger, sections, corrections, summaries and backlog.
     ``ledger`` takes the place of the landed ledger in every stage.
     """
 
@@ -59,22 +58,15 @@ class Run:
         """Where the tables lie that last between runs; without one, they last as long as this run's folder."""
         return self._table_dir or self.out_dir
 
-    def stored(self, name: str) -> DataFrame | None:
-        """A lasting table, or None where no run has written it yet."""
-        try:
-            return self.spark.read.parquet(os.path.join(self.table_dir, name))
-        except AnalysisException:
-            return None
-
-    def upsert(self, name: str, fresh: DataFrame, keys: list[str]) -> DataFrame:
-        """Add ``fresh`` to a lasting table and return the row with the latest ``updated_at`` of each key.
-
-        Earlier versions stay in the table, so adding never rewrites it.
-        """
-        path = os.path.join(self.table_dir, name)
-        fresh.write.mode("append").parquet(path)
-        others = [c for c in fresh.columns if c not in ("updated_at", *keys)]
-        return latest_by_key(self.spark.read.schema(fresh.schema).parquet(path), keys, ["updated_at", *others])
+    @property
+    def lasting(self) -> LastingTables:
+        return LastingTables(self.spark, self.table_dir)
+
+    @property
+    def stored_ledger(self) -> DataFrame | None:
+        """The lasting ledger, in folders by fiscal year, or None where no run has written it yet."""
+        stored = self.lasting.read("fin_lines")
+        return stored and stored.select(*tables.LEDGER_COLUMNS)
 
     def save(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the snapshot ``name`` of this run and return the written table."""

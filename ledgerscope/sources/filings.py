@@ -43,11 +43,14 @@ def load_filings(pages: DataFrame, stored: DataFrame | None = None) -> DataFrame
     Rows already in ``stored`` are never replaced, so loading overlapping or
     repeated windows adds no duplicates.
     """
-    cand = filing_candidates(pages)
     if stored is None:
-        return first_by_key(cand, ["rcept_no"], ARRIVAL).select(*FILING_FIELDS)
-    new = insert_if_absent(stored, cand, ["rcept_no"], ARRIVAL).select(*FILING_FIELDS)
-    return stored.select(*FILING_FIELDS).unionByName(new)
+        return first_by_key(filing_candidates(pages), ["rcept_no"], ARRIVAL).select(*FILING_FIELDS)
+    return stored.select(*FILING_FIELDS).unionByName(new_filings(pages, stored))
+
+
+def new_filings(pages: DataFrame, stored: DataFrame) -> DataFrame:
+    """The filings of ``pages`` that are not stored yet, the first arrival of each."""
+    return insert_if_absent(stored, filing_candidates(pages), ["rcept_no"], ARRIVAL).select(*FILING_FIELDS)
 
 
 def window_pages(pages: DataFrame, begin: str, end: str) -> DataFrame:

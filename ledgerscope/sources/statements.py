@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscope.functions.columns import amount_text_is_junk, parse_amount_text
-from ledgerscope.operators.keyed import first_by_key, latest_by_key
+from ledgerscope.operators.keyed import first_by_key, latest_by_key, small_or_shuffled
 from ledgerscope.tables import LEDGER_COLUMNS
 from ledgerscope.workspace import materialize, spread_for_parsing
 
@@ -63,8 +63,11 @@ def new_rows(stored: DataFrame, candidates: DataFrame, broadcast_limit: int = 2_
     replies is small next to the ledger: when it holds at most
     ``broadcast_limit`` keys they are broadcast to probe the stored ledger in a
     map-only scan, so the anti join never shuffles the ledger. Larger batches
-    fall back to a shuffled anti join.
+    fall back to a shuffled anti join. Either way only the batch's fiscal years
+    are read.
     """
+    years = [r[0] for r in candidates.select("bsns_year").distinct().collect()]  # a few fiscal years
+    stored = stored.filter(F.col("bsns_year").isin(years))
     if candidates.count() <= broadcast_limit:
         seen = stored.select(*LEDGER_KEY).join(F.broadcast(candidates.select(*LEDGER_KEY)), LEDGER_KEY, "left_semi")
         return candidates.join(seen.distinct(), LEDGER_KEY, "left_anti").select(*LEDGER_COLUMNS)
@@ -77,26 +80,64 @@ def merge_rows(stored: DataFrame, candidates: DataFrame, broadcast_limit: int =
     return stored.select(*LEDGER_COLUMNS).distinct().unionByName(new_rows(stored, candidates, broadcast_limit))
 
 
-def statement_revisions(stored: DataFrame, responses: DataFrame) -> DataFrame:
-    """Stored amounts that differ from those of the latest reply naming the same ledger key.
+def latest_replies(responses: DataFrame) -> DataFrame:
+    """What the latest reply naming a ledger key says, as a written table: the key and ``_last``.
 
-    Loading keeps stored rows, so a restated figure never reaches the ledger;
-    this lists them. Of a name that one reply has twice, the first counts.
+    Of a name that one reply has twice, the first counts.
     """
     items = statement_items(responses).filter("sj_div is not null and account_nm is not null")
     last = F.max_by(
         F.struct(parse_amount_text(F.col("amount_text")).alias("amount"), "resp_id", "fetched_at"),
         F.struct("fetched_at", "resp_id", -F.col("pos")),
     )
-    latest = items.groupBy(*LEDGER_KEY).agg(last.alias("_last"))
+    return materialize(items.groupBy(*LEDGER_KEY).agg(last.alias("_last")), "latest_replies")
+
+
+def _of_replies(stored: DataFrame, latest: DataFrame) -> DataFrame:
+    """Stored rows joined with the replies naming their key. Few replies are broadcast, and only their years are read."""
+    years = [r[0] for r in latest.select("bsns_year").distinct().collect()]  # a few fiscal years
+    return stored.filter(F.col("bsns_year").isin(years)).join(small_or_shuffled(latest), LEDGER_KEY)
+
+
+def statement_revisions(stored: DataFrame, responses: DataFrame) -> DataFrame:
+    """Stored amounts that differ from those of the latest reply naming the same ledger key.
+
+    Loading keeps stored rows, so a restated figure never reaches the ledger;
+    this lists them.
+    """
     reply = F.col("_last.amount")
-    differing = stored.join(latest, LEDGER_KEY).filter(~F.col("amount").eqNullSafe(reply))
+    differing = _of_replies(stored, latest_replies(responses)).filter(~F.col("amount").eqNullSafe(reply))
     return differing.select(
         *LEDGER_KEY, F.col("amount").alias("stored_amount"), reply.alias("reply_amount"),
         (reply - F.col("amount")).alias("difference"), "_last.resp_id", "_last.fetched_at",
     ).distinct()
 
 
+def restated_amounts(stored: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per ledger key whose latest reply has another amount: the stored one, and ``new_amount``.
+
+    A reply without a readable amount restates nothing.
+    """
+    latest = latest_replies(responses)
+    reply = F.col("_last.amount")
+    differing = _of_replies(stored, latest).filter(reply.isNotNull() & ~F.col("amount").eqNullSafe(reply))
+    return differing.select(*LEDGER_KEY, F.col("amount").alias("previous_amount"), reply.alias("new_amount"))
+
+
+def with_restatements(ledger: DataFrame, restated: DataFrame) -> DataFrame:
+    """The ledger with new amounts in place of restated ones, ``previous_amount`` and whether a row is ``restated``.
+
+    ``restated`` is a written table (see :func:`restated_amounts`). A ledger that has the new amounts already stays as it is.
+    """
+    known = small_or_shuffled(restated.withColumn("restated", F.lit(True)))
+    rows = ledger.join(known, LEDGER_KEY, "left").withColumn("restated", F.coalesce("restated", F.lit(False)))
+    pick = lambda column: F.when(F.col("restated"), F.col(column)).otherwise(F.col("amount")).alias
+    return rows.select(
+        *[pick("new_amount")(c) if c == "amount" else F.col(c) for c in ledger.columns],
+        pick("previous_amount")("previous_amount"), "restated",
+    )
+
+
 def merge_into_ledger(stored: DataFrame, responses: DataFrame, broadcast_limit: int = 2_000_000) -> DataFrame:
     """Stored ledger plus rows parsed from ``responses`` whose key is not stored yet.
 

@@ -19,6 +19,7 @@ from pyspark.sql.utils import AnalysisException
 from ledgerscope.sources.filings import FILING_FIELDS, filing_candidates, rejected_pages
 from ledgerscope.operators.keyed import first_by_key
 from ledgerscope.tables import SCHEMAS
+from ledgerscope.workspace import file_status
 
 _FILING_SCHEMA = "batch long, " + ", ".join(f"{f} string" for f in FILING_FIELDS)
 
@@ -31,19 +32,12 @@ def _stored(spark: SparkSession, table_dir: str, before_batch: int) -> DataFrame
     return stored.filter(F.col("batch") < before_batch).drop("batch")
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a folder, asked of the cluster's file system (not the local disk)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
-
-
 def _page_stream(spark: SparkSession, landing_path: str, max_files_per_trigger: int | None) -> DataFrame:
     reader = spark.readStream.schema(SCHEMAS["filing_pages"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_dir(spark, landing_path):
+    landed = file_status(spark, landing_path)
+    if landed and landed.isDirectory():
         return reader.parquet(landing_path)
     # A single landed file: watch its folder, admitting only files of that name.
     folder, name = landing_path.rstrip("/").rsplit("/", 1)
@@ -92,6 +86,11 @@ def ingest_filing_stream(spark: SparkSession, landing_path: str, out_dir: str, m
     return query
 
 
+def add_filings(rows: DataFrame, out_dir: str) -> None:
+    """Add filings loaded outside the stream to its table; every later batch sees them as stored."""
+    rows.select(*FILING_FIELDS).write.mode("append").parquet(os.path.join(out_dir, "filings", "batch=-1"))
+
+
 def read_filing_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The filing table written by :func:`ingest_filing_stream`."""
     return _stored(spark, os.path.join(out_dir, "filings"), 1 << 62)

@@ -50,6 +50,13 @@ def materialize(df, name: str = "stage"):
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def file_status(spark: SparkSession, path: str):
+    """The cluster's file system's entry for ``path``, or None where there is none."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.getFileStatus(place) if files.exists(place) else None
+
+
 def spread_for_parsing(df):
     """Round-robin rows over all cores when the input arrives in fewer splits than cores.
 
