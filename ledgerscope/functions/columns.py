@@ -88,3 +88,19 @@ def amount_text_is_junk(raw: Column) -> Column:
     """Present text that is neither blank, 'null' (any case) nor a decimal number."""
     t = clean_amount_text(raw)
     return raw.isNotNull() & (t != "") & (F.lower(t) != "null") & ~t.rlike(_NUMBER_RE)
+
+
+def whole_json(text: Column, fields: str) -> Column:
+    """The text as a JSON value, or NULL when it is no JSON or has anything before or after it.
+
+    Where an object repeats a field, the last one counts, and of such an object
+    only ``fields`` (a DDL list of names and types) are kept.
+    """
+    # The parser ignores what follows a value. As an array's only element, a value can't have anything after it.
+    alone = F.concat(F.lit("["), text, F.lit("]"))
+    parsed = F.try_parse_json(alone)
+    values = F.try_variant_get(parsed, "$", "array<variant>")
+    repeated = F.from_json(alone, f"array<struct<{fields}>>")
+    return F.when(parsed.isNotNull(), F.when(F.size(values) == 1, values[0])).when(
+        F.size(repeated) == 1, F.try_parse_json(F.to_json(repeated[0]))
+    )

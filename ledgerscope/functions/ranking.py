@@ -7,10 +7,9 @@ entity key so equal values split across tiles the same way on every run.
 
 Two execution paths give identical numbers:
 
-* **Window path.** ``ntile`` / ``median`` over a window or group. A window (or
-  percentile buffer) holds one whole ranking group in one task, so this path is
-  taken only after a size check shows the largest group is at most
-  ``single_task_limit`` rows.
+* **Window path.** ``ntile`` or a running sum over a window. A window holds one
+  whole ranking group in one task, so this path is taken only after a size check
+  shows the largest group is at most ``single_task_limit`` rows.
 * **Distributed path.** The rows are range-partitioned on (group, order),
   sorted within partitions and numbered; a small table of per-partition counts
   gives each partition its offset inside each group, so every row learns its
@@ -133,8 +132,8 @@ def tile_scores(
 
     ``tie_break`` must make the order total within a group. When the largest
     group fits ``single_task_limit`` rows the scores are window ``ntile``s
-    sharing one partitioning; otherwise each score comes from exact
-    distributed positions.
+    sharing one partitioning; otherwise they come from exact distributed
+    positions, which one sort gives for all scores.
     """
     group_cols = list(group_cols or [])
     if largest_group(df, group_cols) <= single_task_limit:
@@ -144,14 +143,48 @@ def tile_scores(
             score = fn(in_col, group_cols, tie_break)
             out = out.withColumn(out_col, (F.lit(6) - score).cast("int") if kind == "lo_good" else score)
         return out
-    out = df
-    for out_col, in_col, kind in specs:
-        order = [_order(in_col, kind), *[F.col(c).asc() for c in tie_break]]
-        ranked = ranked_positions(out, group_cols, order)
-        tile = tile_of(F.col("_pos"), F.col("_size"))
-        score = (F.lit(6) - tile) if kind in ("hi", "lo_good") else tile
-        out = ranked.withColumn(out_col, score.cast("int")).drop("_pos", "_size")
-    return out
+    # All scores are ranked at once: one row per score, sorted by score, group and value.
+    value = lambda col, kind: (-F.col(col) if kind == "hi" else F.col(col)).cast("double")
+    each = F.explode(F.array(*[F.struct(F.lit(i).alias("_spec"), value(c, kind).alias("_x")) for i, (_, c, kind) in enumerate(specs)]))
+    keys = list(dict.fromkeys([*group_cols, *tie_break]))
+    long = df.select(*keys, each.alias("_each")).select(*keys, "_each.*")
+    ranked = ranked_positions(long, ["_spec", *group_cols], [F.col("_x").asc_nulls_last(), *[F.col(c).asc() for c in tie_break]])
+    tile = tile_of(F.col("_pos"), F.col("_size"))
+
+    def score(i: int, name: str, kind: str) -> Column:
+        return F.max(F.when(F.col("_spec") == i, tile if kind == "lo" else F.lit(6) - tile)).cast("int").alias(name)
+
+    scores = ranked.groupBy(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(keys)]).agg(*[score(i, o, k) for i, (o, _, k) in enumerate(specs)])
+    same = F.lit(True)
+    for i, c in enumerate(keys):
+        same = same & F.col(c).eqNullSafe(F.col(f"_k{i}"))
+    return df.join(scores, same).select(*df.columns, *[name for name, _, _ in specs])
+
+
+def running_counts(counted: DataFrame, group_cols: list[str], single_task_limit: int = SINGLE_TASK_LIMIT) -> DataFrame:
+    """Add ``_upto``, the sum of ``_n`` up to each value ``_v`` of a group, and ``_size``, the group's whole sum.
+
+    ``counted`` is a written table with one row per group and value. Groups
+    with many values are summed range by range, by as many tasks as there are ranges.
+    """
+    sums = lambda w: F.sum("_n").over(w)
+    if largest_group(counted, group_cols) <= single_task_limit:
+        whole = Window.partitionBy(*group_cols)
+        return counted.select("*", sums(whole.orderBy("_v")).alias("_upto"), sums(whole).alias("_size"))
+    keys = [F.col(c).asc_nulls_last() for c in group_cols] + [F.col("_v").asc()]
+    dealt = _written(counted.repartitionByRange(*keys).withColumn("_part", F.spark_partition_id()))
+    parts = dealt.groupBy("_part", *[F.col(c).alias(f"_g{i}") for i, c in enumerate(group_cols)]).agg(F.sum("_n").alias("_n"))
+    whole = Window.partitionBy(*[f"_g{i}" for i in range(len(group_cols))])
+    before = sums(whole.orderBy("_part")) - F.col("_n")
+    # One row per range and group that occurs in it: at most ranges + groups rows, so Spark may broadcast them.
+    parts = parts.select(F.col("_part").alias("_of"), *[f"_g{i}" for i in range(len(group_cols))], before.alias("_before"), sums(whole).alias("_size"))
+    same = F.col("_part") == F.col("_of")
+    for i, c in enumerate(group_cols):
+        same = same & F.col(c).eqNullSafe(F.col(f"_g{i}"))
+    own = sums(Window.partitionBy("_part", *group_cols).orderBy("_v"))
+    return dealt.withColumn("_own", own).join(parts, same).select(
+        *counted.columns, (F.col("_own") + F.col("_before")).alias("_upto"), "_size"
+    )
 
 
 def exact_median(
@@ -159,22 +192,20 @@ def exact_median(
     group_cols: list[str],
     value: Column,
     out_col: str = "median",
-    tie_break: list[str] | None = None,
     single_task_limit: int = SINGLE_TASK_LIMIT,
 ) -> DataFrame:
     """Exact interpolated median of ``value`` per group (NULL values skipped).
 
-    Groups whose values are all NULL are absent, as with a grouped ``median``
-    over filtered rows; callers left-join when they need them.
+    Equal values are counted before anything is sorted, so a value that most
+    rows share is one row. Groups whose values are all NULL are absent, as with
+    a grouped ``median`` over filtered rows; callers left-join when they need them.
     """
     rows = df.select(*group_cols, value.alias("_v")).filter(F.col("_v").isNotNull())
-    if largest_group(rows, group_cols) <= single_task_limit:
-        return rows.groupBy(*group_cols).agg(F.median("_v").alias(out_col))
-    ranked = ranked_positions(rows, group_cols, [F.col("_v").asc()])
-    lo_pos = F.floor((F.col("_size") - F.lit(1)) / F.lit(2)) + F.lit(1)
-    hi_pos = F.ceil((F.col("_size") - F.lit(1)) / F.lit(2)) + F.lit(1)
-    mid = ranked.filter((F.col("_pos") == lo_pos) | (F.col("_pos") == hi_pos))
-    picked = mid.groupBy(*group_cols).agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
+    counted = _written(rows.groupBy(*group_cols, "_v").agg(F.count("*").alias("_n")))
+    summed = running_counts(counted, group_cols, single_task_limit)
+    at = lambda position: (F.col("_upto") - F.col("_n") < position) & (position <= F.col("_upto"))
+    low, high = F.floor((F.col("_size") + 1) / 2), F.floor(F.col("_size") / 2) + 1
+    picked = summed.filter(at(low) | at(high)).groupBy(*group_cols).agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
     med = F.when(F.col("_lo") == F.col("_hi"), F.col("_lo")).otherwise(
         F.lit(0.5) * F.col("_lo") + F.lit(0.5) * F.col("_hi")
     )

@@ -10,15 +10,17 @@ from __future__ import annotations
 
 import itertools
 import re
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerscope import vocab
-from ledgerscope.functions.columns import contains_any, like_regex
+from ledgerscope.functions.columns import contains_any, like_regex, like_regex_col
+from ledgerscope.operators.keyed import small_or_shuffled
 from ledgerscope.workspace import materialize
 
-# Rules are compiled into CASE chains of this many.
+# CASE chains hold up to this many rules.
 RULE_BLOCK = 1000
 # Name-to-label maps up to this many names are broadcast to the ledger scan.
 BROADCAST_NAME_LIMIT = 1_000_000
@@ -38,24 +40,58 @@ def first_match_label(name: Column, ordered: list[tuple[str, str]]) -> Column:
     return expr if expr is not None else F.lit(None).cast("string")
 
 
+#: Characters of a pattern by which it is looked up.
+GRAM = 2
+
+
+def _grams(text: Column) -> Column:
+    """All distinct runs of ``GRAM`` characters, ASCII letters in lower case; none in a shorter text."""
+    folded = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    last = F.char_length(text) - GRAM + 1
+    return F.when(last > 0, F.array_distinct(F.transform(F.sequence(F.lit(1), last), lambda i: F.substring(folded, i, F.lit(GRAM)))))
+
+
+def _indexed_labels(names: DataFrame, rules: DataFrame) -> DataFrame:
+    """(account_nm, rule_label) by an index from pieces of patterns to rules.
+
+    A name can only match a pattern when it holds all of its literal text. So
+    each rule waits under the one run of characters in its pattern that the
+    fewest names have, and is tried on these names alone. Patterns without such
+    a run, like '%' or '_a_', are tried on all names.
+    """
+    held = names.select("account_nm", F.explode(_grams(F.col("account_nm"))).alias("gram"))
+    held = materialize(held.filter("gram is not null"), "name_grams")
+    common = held.groupBy("gram").agg(F.count("*").alias("names"))
+    pieces = F.flatten(F.transform(F.split("pattern", "[%_]"), lambda p: F.coalesce(_grams(p), F.array().cast("array<string>"))))
+    listed = like_rules(rules).distinct().withColumn("grams", pieces)
+    waiting = listed.select("*", F.explode("grams").alias("gram")).join(common, "gram", "left")
+    rule = F.struct("rule_order", "account_std", "pattern")
+    waiting = waiting.groupBy(rule.alias("rule")).agg(F.min_by("gram", F.struct(F.coalesce("names", F.lit(0)), "gram")).alias("gram"))
+    tried = held.join(small_or_shuffled(materialize(waiting, "rule_index")), "gram").select("account_nm", "rule")
+    matches = lambda df: df.filter(F.rlike("account_nm", like_regex_col(F.col("rule.pattern"))))
+    found = matches(tried).groupBy("account_nm").agg(F.min("rule").alias("rule")).select("account_nm", "rule.*")
+    general = listed.filter(F.size("grams") == 0).orderBy("rule_order", "account_std", "pattern")
+    # Few patterns have no two characters in a row; the place of the first that matches says which rule it is.
+    places = [(r["rule_order"], r["account_std"], r["pattern"]) for r in general.toLocalIterator()]
+    place = first_match_label(F.col("account_nm"), [(i, pattern) for i, (_, _, pattern) in enumerate(places)])
+    known = F.array(*[F.struct(F.lit(o).alias("rule_order"), F.lit(label).alias("account_std")) for o, label, _ in places])
+    first = F.get(known, place.cast("int")) if places else F.lit(None).cast("struct<rule_order:int,account_std:string>")
+    both = names.select("account_nm", first.alias("first")).join(found, "account_nm", "left")
+    best = F.least("first", F.when(F.col("rule_order").isNotNull(), F.struct("rule_order", "account_std")))
+    return both.select("account_nm", best["account_std"].alias("rule_label"))
+
+
 def label_names(names: DataFrame, rules: DataFrame, block: int = RULE_BLOCK) -> DataFrame:
     """(account_nm, rule_label) for distinct names, by the first matching LIKE rule.
 
-    Rules are taken in their order, ``block`` at a time. Each block is a CASE
-    chain over the names; a later block only labels what earlier ones left, and
-    names are written between blocks, so plans stay small for any number of rules.
+    Up to ``block`` rules are a CASE chain over the names. More are looked up
+    by an index, so that a name meets only rules that can match it.
     """
-    ordered = like_rules(rules).orderBy("rule_order", "account_std", "pattern").toLocalIterator()
-    label = F.lit(None).cast("string")
-    labelled = names.select("account_nm", label.alias("rule_label"))
-    later = False
-    while chunk := [(r["account_std"], r["pattern"]) for r in itertools.islice(ordered, block)]:
-        if later:
-            labelled = materialize(labelled, "labelled_names")
-        found = F.coalesce("rule_label", first_match_label(F.col("account_nm"), chunk))
-        labelled = labelled.select("account_nm", found.alias("rule_label"))
-        later = True
-    return labelled
+    ordered = like_rules(rules).orderBy("rule_order", "account_std", "pattern").limit(block + 1).collect()
+    if len(ordered) > block:
+        return _indexed_labels(names, rules)
+    label = first_match_label(F.col("account_nm"), [(r["account_std"], r["pattern"]) for r in ordered])
+    return names.select("account_nm", label.alias("rule_label"))
 
 
 def relabel_names(ledger: DataFrame, rules: DataFrame, only_unlabelled: bool = True) -> DataFrame:

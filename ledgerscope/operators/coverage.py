@@ -127,3 +127,50 @@ def company_code_check(companies: DataFrame) -> DataFrame:
     return companies.agg(
         F.count(F.lit(1)).alias("total"), F.count_if(F.length("corp_code") != 8).cast("long").alias("invalid")
     )
+
+
+#: An annual report's title with the fiscal year it is for, as in "사업보고서 (2023.12)".
+_ANNUAL_TITLE = r"(?U)사업보고서\s*\((\d{4})\.\d{2}\)"
+#: Tags in square brackets, the report and its period.
+_PERIODIC_TITLE = r"(?U)^\s*((?:\[[^\]]*\]\s*)*)(사업보고서|반기보고서|분기보고서)\s*\((\d{4}\.\d{2})\)\s*\z"
+
+
+def missing_statements(filings: DataFrame, filed_years: DataFrame, jobs: DataFrame, first_year: int = 2015) -> DataFrame:
+    """Company-years with an annual report whose statements never reached the ledger, and the state of their jobs.
+
+    ``filed_years`` has a row (corp_code, bsns_year) for every company-year with
+    annual ledger rows. Of several filings for a year the newest is named.
+    """
+    year = F.regexp_extract("report_nm", _ANNUAL_TITLE, 1).try_cast("int")
+    newest = F.max(F.struct("rcept_dt", "rcept_no"))
+    filed = (
+        filings.filter(F.col("corp_code").isNotNull()).withColumn("bsns_year", year).filter(F.col("bsns_year") >= first_year)
+        .groupBy("corp_code", "bsns_year").agg(newest.alias("newest"))
+    )
+    keys = ["corp_code", "bsns_year"]
+    status = lambda fs_div: F.max(F.when(F.col("fs_div") == fs_div, F.col("status"))).alias(f"{fs_div.lower()}_status")
+    states = jobs.filter(F.col("reprt_code") == vocab.ANNUAL).groupBy(*keys).agg(status("CFS"), status("OFS"))
+    return filed.join(filed_years.distinct(), keys, "left_anti").join(states, keys, "left").select(
+        *keys, "newest.rcept_no", "newest.rcept_dt", "cfs_status", "ofs_status"
+    )
+
+
+def filing_versions(filings: DataFrame) -> DataFrame:
+    """Every periodic report with its first and current version, and whether the original was loaded.
+
+    Titles that are not just tags, a report and its period take no part, nor do
+    filings without a company or a date.
+    """
+    part = lambda n: F.regexp_extract("report_nm", _PERIODIC_TITLE, n)
+    rows = filings.filter(F.col("corp_code").isNotNull() & F.col("rcept_dt").isNotNull() & F.col("report_nm").rlike(_PERIODIC_TITLE)).select(
+        "corp_code", part(2).alias("report"), part(3).alias("period"), (part(1) == "").alias("original"), F.struct("rcept_dt", "rcept_no").alias("at"),
+    )
+    versions = rows.groupBy("corp_code", "report", "period").agg(
+        F.count("*").alias("versions"), F.min("at").alias("first"), F.max("at").alias("current"), F.bool_or("original").alias("original_loaded")
+    )
+    day = lambda c: F.when(F.col(c).rlike(r"^[0-9]{8}\z"), F.try_to_timestamp(c, F.lit("yyyyMMdd"))).cast("date")
+    return versions.select(
+        "corp_code", "report", "period", "versions", F.col("first.rcept_no").alias("first_rcept_no"),
+        F.col("current.rcept_no").alias("current_rcept_no"),
+        F.date_diff(day("current.rcept_dt"), day("first.rcept_dt")).alias("days"), "original_loaded",
+    )

@@ -12,11 +12,11 @@ from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscope import vocab
-from ledgerscope.functions.columns import parse_amount_text
+from ledgerscope.functions.columns import parse_amount_text, whole_json
 from ledgerscope.operators.keyed import latest_by_key, small_or_shuffled, without_stored
 from ledgerscope.sources.archives import UNREADABLE, member_pieces
 from ledgerscope.workspace import materialize, ship_package_to_workers, spread_for_parsing
@@ -227,15 +227,38 @@ def keyword_context(docs: DataFrame, before: int = 500, length: int = 4000, fall
     return with_start.select("rcept_no", "start", ctx.alias("context"))
 
 
+def section_changes(sections: DataFrame, filings: DataFrame) -> DataFrame:
+    """What each section says anew, and no longer, against the company's previous filing that has one.
+
+    Lines are stripped, and repeated or empty ones don't count.
+    """
+    lines = F.transform(F.split("business_content_txt", r"\R"), lambda x: F.regexp_replace(x, r"(?U)^\s+|\s+\z", ""))
+    dated = filings.filter(F.col("corp_code").isNotNull()).select("rcept_no", "corp_code", "rcept_dt")
+    rows = sections.join(dated, "rcept_no").select(
+        "rcept_no", "corp_code", "rcept_dt", F.array_distinct(F.filter(lines, lambda x: x != "")).alias("lines")
+    )
+    before = F.lag(F.struct("rcept_no", "lines")).over(Window.partitionBy("corp_code").orderBy("rcept_dt", "rcept_no"))
+    return rows.withColumn("before", before).filter("before is not null").select(
+        "rcept_no", "corp_code", F.col("before.rcept_no").alias("previous_rcept_no"),
+        F.array_except("lines", "before.lines").alias("added_lines"), F.array_except("before.lines", "lines").alias("removed_lines"),
+        F.size(F.array_intersect("lines", "before.lines")).alias("kept_lines"),
+    )
+
+
 SUMMARY_FIELDS = ["business_summary", "product_mix", "investment_point", "risk_factor"]
 
 
+def _summary(text: Column) -> Column:
+    kinds = dict.fromkeys(SUMMARY_FIELDS, "string") | {"product_mix": "array<struct<product:string,ratio:string>>"}
+    return whole_json(text, ",".join(f"{name}:{kind}" for name, kind in kinds.items()))
+
+
 def load_summaries(results: DataFrame) -> DataFrame:
     """Latest analyst summary per filing, flagged when it is a JSON object with all four fields."""
     latest = latest_by_key(results.select("rcept_no", "summary_json", "produced_at"), ["rcept_no"],
                            ["produced_at", "summary_json"])
     keys = F.json_object_keys("summary_json")
-    v = F.try_parse_json("summary_json")
+    v = _summary(F.col("summary_json"))
     is_object = v.isNotNull() & (F.schema_of_variant(v).startswith("OBJECT"))
     has_all = F.lit(True)
     for f in SUMMARY_FIELDS:
@@ -251,7 +274,7 @@ def load_backlog(results: DataFrame) -> DataFrame:
         ["corp_code", "bsns_year"],
         ["produced_at", "rcept_no"],
     )
-    v = F.try_parse_json("result_json")
+    v = whole_json(F.col("result_json"), "total:string,completed:string,backlog:string")
 
     def field(name: str):
         return parse_amount_text(F.try_variant_get(v, f"$.{name}", "string"))
@@ -269,7 +292,7 @@ def product_mix(results: DataFrame) -> DataFrame:
     """Each filing's latest summary expanded into product shares (ratio / filing total)."""
     latest = latest_by_key(results.select("rcept_no", "summary_json", "produced_at"), ["rcept_no"],
                            ["produced_at", "summary_json"])
-    v = F.try_parse_json("summary_json")
+    v = _summary(F.col("summary_json"))
     items = F.try_variant_get(v, "$.product_mix", "array<variant>")
     objects = latest.filter(F.schema_of_variant(v).startswith("OBJECT"))
     exploded = objects.select("rcept_no", F.posexplode(items).alias("pos", "_item"))

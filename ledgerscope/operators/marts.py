@@ -7,7 +7,7 @@ shuffle carries one partial row per EY and partition, not the ledger lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscope import vocab
@@ -46,7 +46,11 @@ def metrics_by_name(ledger: DataFrame, keywords=vocab.METRIC_NAME_KEYWORDS,
     a cash-flow line); ``statements`` maps a metric to the statements it may
     come from. MAX ignores exact repeats, so the base needs no de-duplication.
     """
-    base = annual_base(ledger)
+    return _ratios(annual_base(ledger).groupBy(*EY).agg(*largest_named(METRICS, keywords, statements)))
+
+
+def largest_named(metrics: list[str], keywords=vocab.METRIC_NAME_KEYWORDS, statements: dict[str, list[str]] | None = None) -> list[Column]:
+    """Aggregates: for each metric the MAX amount among names holding one of its keywords."""
     statements = statements or {}
 
     def match(m: str):
@@ -55,8 +59,7 @@ def metrics_by_name(ledger: DataFrame, keywords=vocab.METRIC_NAME_KEYWORDS,
             cond = cond & F.col("sj_div").isin(list(statements[m]))
         return cond
 
-    aggs = [F.max(F.when(match(m), F.col("amount"))).alias(m) for m in METRICS]
-    return _ratios(base.groupBy(*EY).agg(*aggs))
+    return [F.max(F.when(match(m), F.col("amount"))).alias(m) for m in metrics]
 
 
 def growth_yoy(metrics: DataFrame) -> DataFrame:
@@ -146,3 +149,31 @@ def peer_comparison(cash: DataFrame, metrics: DataFrame) -> DataFrame:
     for x in ratios:
         out = out.join(exact_median(rows.filter(F.col(x).isNotNull()), peers, F.col(x), f"median_{x}"), peers, "left")
     return out.select(*EY, "induty_code", "peers", *[c for x in ratios for c in (x, f"median_{x}")])
+
+
+def trailing_year(ledger: DataFrame) -> DataFrame:
+    """Twelve-month revenue, income and returns after every quarterly, half-year and annual report.
+
+    A report covers its fiscal year from the start. What it lacks to twelve
+    months comes from the year before: that year's annual figure less the one
+    of the same report. Without both of these there is no figure.
+    """
+    rows = financial_base(ledger).filter(F.col("reprt_code").isin(vocab.REPORTS_BY_PERIOD))
+    found = rows.groupBy(*EY, "reprt_code").agg(*largest_named([*GROWTH, "equity"]))
+    entity = Window.partitionBy(*ENTITY)
+    # Exactly one fiscal year earlier, however many rows lie between.
+    year_before = entity.orderBy("bsns_year").rangeBetween(-1, -1)
+    same_report = Window.partitionBy(*ENTITY, "reprt_code").orderBy("bsns_year").rangeBetween(-1, -1)
+    annual = F.col("reprt_code") == vocab.ANNUAL
+
+    def twelve_months(m: str) -> Column:
+        before = F.max(F.when(annual, F.col(m))).over(year_before)
+        return F.when(annual, F.col(m)).otherwise(F.col(m) + before - F.max(m).over(same_report)).alias(f"{m}_12m")
+
+    place = F.struct("bsns_year", F.array_position(F.lit(vocab.REPORTS_BY_PERIOD), F.col("reprt_code")))
+    out = found.select(*EY, "reprt_code", *[twelve_months(m) for m in GROWTH], "equity", (place == F.max(place).over(entity)).alias("latest"))
+    return out.select(
+        "corp_code", "fs_div", "bsns_year", "reprt_code", *[f"{m}_12m" for m in GROWTH], "equity",
+        safe_div(F.col("op_income_12m"), F.col("revenue_12m")).alias("opm_12m"),
+        safe_div(F.col("net_income_12m"), F.col("equity")).alias("roe_12m"), "latest",
+    )

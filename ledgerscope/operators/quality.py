@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from ledgerscope import vocab
 from ledgerscope.functions.columns import EY, contains_any
 from ledgerscope.operators.accounts import relabel_from_scratch
+from ledgerscope.operators.marts import annual_base, largest_named
 from ledgerscope.operators.scoring import ranked_top
 from ledgerscope.sources.statements import LEDGER_KEY
+from ledgerscope.workspace import materialize
 
 
 def completeness_profile(ledger: DataFrame, columns=("amount", "account_std")) -> DataFrame:
@@ -105,3 +107,30 @@ def mart_health(marts: DataFrame, cash: DataFrame, yearly: DataFrame) -> DataFra
     for name, df in counted.items():
         out = out.join(tally(df, name), "bsns_year", "left")
     return out.select("bsns_year", "rows", *figures, *[F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in counted])
+
+
+#: Core figures and the statement that files each.
+FIGURE_STATEMENTS = {"revenue": "IS", "op_income": "IS", "net_income": "IS", "assets": "BS", "liabilities": "BS", "equity": "BS"}
+
+
+def missing_figure_names(ledger: DataFrame) -> DataFrame:
+    """Account names filed by company-years in which a core figure was not found.
+
+    Per figure and name: company-years that lack the figure and file the name,
+    those that have it and file the name, and all that lack it. Names stand in
+    the figure's own statement of annual reports, with an amount.
+    """
+    names = F.collect_set(F.when(F.col("sj_div").isin("IS", "BS"), F.struct("sj_div", "account_nm")))
+    # One pass over the ledger: a company-year's figures and its few hundred names meet in one row.
+    years = materialize(annual_base(ledger).groupBy(*EY).agg(*largest_named(list(FIGURE_STATEMENTS)), names.alias("names")), "filed_names")
+    figures = F.array(*[F.struct(F.lit(f).alias("figure"), F.lit(s).alias("sj_div"), F.col(f).isNull().alias("lacks"))
+                        for f, s in FIGURE_STATEMENTS.items()])
+    each = years.select(F.explode(figures).alias("f"), "names")
+    lacking = each.groupBy("f.figure").agg(F.count_if("f.lacks").alias("all_without"))
+    filed = each.select("f.*", F.explode("names").alias("name")).filter("name.sj_div = sj_div")
+    counts = filed.groupBy("figure", F.col("name.account_nm").alias("account_nm")).agg(
+        F.count_if("lacks").alias("without_figure"), F.count_if(~F.col("lacks")).alias("with_figure")
+    )
+    return counts.filter("without_figure > 0").join(F.broadcast(lacking), "figure").select(  # one row for each of six figures
+        "figure", "account_nm", "without_figure", "with_figure", "all_without"
+    )

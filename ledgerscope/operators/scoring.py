@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscope.functions.columns import EY, ENTITY, round_half_away
-from ledgerscope.functions.ranking import tile_scores
+from ledgerscope.functions.ranking import exact_median, tile_scores
+from ledgerscope.workspace import materialize
 
 STAT_COLUMNS = [
     "corp_code", "fs_div", "start_year", "end_year", "years_used", "avg_owner_earnings", "avg_fcf",
@@ -177,3 +178,23 @@ def ranked_top(df: DataFrame, order: list, k: int) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+
+
+BACKTEST_SCHEMA = "bsns_year int, band int, entities bigint, followed bigint, positive_share double, median_roe double"
+
+
+def score_backtest(known: DataFrame, cash: DataFrame, marts: DataFrame) -> DataFrame:
+    """Per year and band of the score known then (5 is best): entities, and what those with a next year made of it.
+
+    ``known`` has corp_code, fs_div, bsns_year and earning_power_score.
+    """
+    banded = tile_scores(known, [("band", "earning_power_score", "hi")], group_cols=["bsns_year"])
+    following = lambda df: df.withColumn("bsns_year", F.col("bsns_year") - 1)
+    after = following(cash.select(*EY, "owner_earnings")).join(following(marts.select(*EY, "roe")), EY, "left")
+    rows = materialize(banded.join(after.withColumn("followed", F.lit(True)), EY, "left"), "followed_scores")
+    group = ["bsns_year", "band"]
+    positive = F.when(F.col("followed"), F.when(F.col("owner_earnings") > 0, 1.0).otherwise(0.0))
+    counts = rows.groupBy(*group).agg(
+        F.count("*").alias("entities"), F.count("followed").alias("followed"), F.avg(positive).alias("positive_share")
+    )
+    return counts.join(exact_median(rows, group, F.col("roe"), "median_roe"), group, "left")

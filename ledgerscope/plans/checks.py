@@ -49,3 +49,8 @@ def largest_capex(spark: SparkSession, data_dir: str) -> DataFrame:
 def large_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company-years whose one-off adjustment moves net income by more than one billion."""
     return quality.large_adjustments(Run(spark, data_dir).adjusted)
+
+
+def missing_figure_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account names of company-years in which a core figure was not found, to discover missing keywords."""
+    return quality.missing_figure_names(Run(spark, data_dir).ledger)

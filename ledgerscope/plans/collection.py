@@ -5,7 +5,9 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerscope import vocab
 from ledgerscope.operators import coverage
 from ledgerscope.plans.run import Run
 from ledgerscope.sources import statements
@@ -81,3 +83,17 @@ def yearly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def company_code_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company codes in the master and those whose length is not eight characters."""
     return coverage.company_code_check(Run(spark, data_dir).t.corp_master)
+
+
+def missing_statements(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
+    """Company-years whose annual report was filed but whose statements are neither stored nor landed."""
+    run = run or Run(spark, data_dir)
+    years = lambda df: df.filter(F.col("reprt_code") == vocab.ANNUAL).select("corp_code", "bsns_year").distinct()
+    known = years(run.ledger).union(years(statements.ledger_rows(run.responses)))
+    jobs = statements.apply_response_status(run.t.collect_jobs, run.responses)
+    return coverage.missing_statements(run.filings, known, jobs)
+
+
+def filing_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periodic reports with their later corrections: the version in force, and originals never loaded."""
+    return coverage.filing_versions(Run(spark, data_dir).filings)

@@ -95,6 +95,12 @@ def document_text_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.section_stats(Run(spark, data_dir).sections)
 
 
+def section_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that each company's business description gained and lost since its previous filing."""
+    run = Run(spark, data_dir)
+    return documents.section_changes(run.sections, run.filings)
+
+
 def document_enrichment_run(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """The whole document run; returns one status row per filing that reached any stage.
 

@@ -135,3 +135,8 @@ def peer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company-year's profitability and cash ratios beside the medians of its industry in that year."""
     run = Run(spark, data_dir)
     return marts.peer_comparison(run.cash, run.marts)
+
+
+def trailing_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twelve-month revenue, income and returns after every report, not only annual ones."""
+    return marts.trailing_year(Run(spark, data_dir).ledger)

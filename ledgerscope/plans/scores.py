@@ -120,7 +120,8 @@ def screening_export(spark: SparkSession, data_dir: str, run: Run | None = None)
 def _export(run: Run, name: str, table: DataFrame) -> DataFrame:
     """Write an ordered table as one CSV file with a header. Quotes in texts are doubled, as spreadsheets expect."""
     path = os.path.join(run.out_dir, name)
-    table.coalesce(1).write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    as_given = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    table.coalesce(1).write.mode("overwrite").options(**as_given).csv(path)
     return table
 
 
@@ -166,3 +167,26 @@ def scoring_run(spark: SparkSession, data_dir: str, run: Run | None = None) -> D
     run.power
     run.save("latest_scores", run.latest)
     return run.top
+
+
+def score_backtest(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
+    """How companies of each long-run score band, as known at a year's end, turned out in the next year.
+
+    For every year the CAPEX policy, statistics and scores are made anew from
+    the yearly rows up to it, so nothing later can move a company between
+    bands. Rows of a year don't depend on other years before that, so the
+    ledger is read once. Writes every entity's score as known at each year's end.
+    """
+    run = run or Run(spark, data_dir)
+    known = None
+    years = sorted(r[0] for r in run.components.select("bsns_year").distinct().collect())  # a few fiscal years
+    for year in years:
+        then = Run(spark, data_dir, os.path.join(run.out_dir, f"as_of_{year}"))
+        then.provide("cash_components", run.components.filter(F.col("bsns_year") <= year))
+        then.provide("financial_marts", run.marts.filter(F.col("bsns_year") <= year))
+        own = then.power.filter(F.col("end_year") == year)
+        own = own.select("corp_code", "fs_div", F.lit(year).alias("bsns_year"), "earning_power_score")
+        known = own if known is None else known.unionByName(own)
+    if known is None:
+        return spark.createDataFrame([], scoring.BACKTEST_SCHEMA)
+    return scoring.score_backtest(run.save("scores_as_known", known), run.cash, run.marts)

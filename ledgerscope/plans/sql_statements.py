@@ -1191,3 +1191,84 @@ SELECT corp_code, fs_div, bsns_year, induty_code, count(*) OVER p AS peers, roe,
   capex_intensity, median(capex_intensity) OVER p AS median_capex_intensity
 FROM own WINDOW p AS (PARTITION BY induty_code, bsns_year)
 """
+
+RESTATED_LEDGER = _with(_STATEMENT_ITEMS) + f"""
+, merged AS ({INGEST_STATEMENTS}), latest AS (
+  SELECT *, {_parse_number('amount_text')} AS reply_amount, row_number() OVER (
+    PARTITION BY corp_code, bsns_year, reprt_code, fs_div, sj_div, account_nm ORDER BY fetched_at DESC, resp_id DESC, pos) AS rn
+  FROM stmt_items
+)
+SELECT corp_code, bsns_year, reprt_code, fs_div, sj_div, account_nm, coalesce(n.reply_amount, m.amount) AS amount,
+  m.account_std, m.amount AS previous_amount, coalesce(n.reply_amount, m.amount) IS DISTINCT FROM m.amount AS restated
+FROM merged m LEFT JOIN (SELECT * FROM latest WHERE rn = 1) n
+  USING (corp_code, bsns_year, reprt_code, fs_div, sj_div, account_nm)
+"""
+
+TRAILING_YEAR = """
+WITH reports AS (
+  SELECT corp_code, fs_div, bsns_year, reprt_code,
+    max(CASE WHEN contains(account_nm, '매출') OR contains(account_nm, '수익') THEN amount END) AS revenue,
+    max(CASE WHEN contains(account_nm, '영업이익') THEN amount END) AS op_income,
+    max(CASE WHEN contains(account_nm, '순이익') THEN amount END) AS net_income,
+    max(CASE WHEN contains(account_nm, '자본총계') OR contains(account_nm, '자기자본') THEN amount END) AS equity
+  FROM fin_lines WHERE amount IS NOT NULL AND reprt_code IN ('11013', '11012', '11014', '11011')
+  GROUP BY ALL
+), x AS (
+  SELECT r.*, CASE r.reprt_code WHEN '11013' THEN 1 WHEN '11012' THEN 2 WHEN '11014' THEN 3 ELSE 4 END AS place,
+    CASE WHEN r.reprt_code = '11011' THEN r.revenue ELSE r.revenue + a.revenue - s.revenue END AS revenue_12m,
+    CASE WHEN r.reprt_code = '11011' THEN r.op_income ELSE r.op_income + a.op_income - s.op_income END AS op_income_12m,
+    CASE WHEN r.reprt_code = '11011' THEN r.net_income ELSE r.net_income + a.net_income - s.net_income END AS net_income_12m
+  FROM reports r
+  LEFT JOIN reports a ON a.corp_code = r.corp_code AND a.fs_div = r.fs_div AND a.bsns_year = r.bsns_year - 1 AND a.reprt_code = '11011'
+  LEFT JOIN reports s ON s.corp_code = r.corp_code AND s.fs_div = r.fs_div AND s.bsns_year = r.bsns_year - 1 AND s.reprt_code = r.reprt_code
+)
+SELECT corp_code, fs_div, bsns_year, reprt_code, revenue_12m, op_income_12m, net_income_12m, equity,
+  op_income_12m / nullif(revenue_12m, 0) AS opm_12m, net_income_12m / nullif(equity, 0) AS roe_12m,
+  row_number() OVER (PARTITION BY corp_code, fs_div ORDER BY bsns_year DESC, place DESC) = 1 AS latest
+FROM x
+"""
+
+MISSING_FIGURE_NAMES = _with(_MARTS) + """
+, f AS (
+  SELECT corp_code, fs_div, bsns_year, unnest([
+    {'figure': 'revenue', 'sj': 'IS', 'v': revenue}, {'figure': 'op_income', 'sj': 'IS', 'v': op_income},
+    {'figure': 'net_income', 'sj': 'IS', 'v': net_income}, {'figure': 'assets', 'sj': 'BS', 'v': assets},
+    {'figure': 'liabilities', 'sj': 'BS', 'v': liabilities}, {'figure': 'equity', 'sj': 'BS', 'v': equity}]) AS x
+  FROM marts
+), names AS (
+  SELECT DISTINCT corp_code, fs_div, bsns_year, sj_div, account_nm FROM fin_lines WHERE reprt_code = '11011' AND amount IS NOT NULL
+), lacking AS (SELECT x.figure AS figure, count(*) AS n FROM f WHERE x.v IS NULL GROUP BY ALL)
+SELECT x.figure AS figure, account_nm, count_if(x.v IS NULL) AS without_figure, count_if(x.v IS NOT NULL) AS with_figure,
+  any_value(l.n) AS all_without
+FROM f JOIN names n ON f.corp_code = n.corp_code AND f.fs_div = n.fs_div AND f.bsns_year = n.bsns_year AND n.sj_div = x.sj
+JOIN lacking l ON l.figure = x.figure
+GROUP BY x.figure, account_nm HAVING count_if(x.v IS NULL) > 0
+"""
+
+MISSING_STATEMENTS = _with(_FILINGS) + f"""
+, merged AS ({INGEST_STATEMENTS}), jobs AS ({UPDATE_COLLECTION_JOBS}), annual AS (
+  SELECT corp_code, rcept_no, rcept_dt, try_cast(regexp_extract(report_nm, '사업보고서\\s*\\(([0-9]{{4}})\\.[0-9]{{2}}\\)', 1) AS INTEGER) AS bsns_year
+  FROM filings WHERE corp_code IS NOT NULL
+)
+SELECT corp_code, bsns_year, max(struct_pack(d := rcept_dt, n := rcept_no)).n AS rcept_no, max(rcept_dt) AS rcept_dt,
+  (SELECT max(status) FROM jobs j WHERE j.corp_code = a.corp_code AND j.bsns_year = a.bsns_year AND reprt_code = '11011' AND fs_div = 'CFS') AS cfs_status,
+  (SELECT max(status) FROM jobs j WHERE j.corp_code = a.corp_code AND j.bsns_year = a.bsns_year AND reprt_code = '11011' AND fs_div = 'OFS') AS ofs_status
+FROM annual a
+WHERE bsns_year >= 2015 AND (corp_code, bsns_year) NOT IN (SELECT (corp_code, bsns_year) FROM merged WHERE reprt_code = '11011')
+GROUP BY corp_code, bsns_year
+"""
+
+FILING_VERSIONS = _with(_FILINGS) + """
+, parts AS (
+  SELECT corp_code, rcept_no, rcept_dt, regexp_extract(report_nm,
+    '^\\s*((?:\\[[^\\]]*\\]\\s*)*)(사업보고서|반기보고서|분기보고서)\\s*\\(([0-9]{4}\\.[0-9]{2})\\)\\s*$', ['tags', 'report', 'period']) AS p
+  FROM filings WHERE corp_code IS NOT NULL AND rcept_dt IS NOT NULL
+), v AS (
+  SELECT corp_code, p.report AS report, p.period AS period, count(*) AS versions, min((rcept_dt, rcept_no)) AS a,
+    max((rcept_dt, rcept_no)) AS b, bool_or(p.tags = '') AS original_loaded
+  FROM parts WHERE p.report <> '' GROUP BY ALL
+)
+SELECT corp_code, report, period, versions, a[2] AS first_rcept_no, b[2] AS current_rcept_no,
+  CAST(try_strptime(b[1], '%Y%m%d')::DATE - try_strptime(a[1], '%Y%m%d')::DATE AS INTEGER) AS days, original_loaded
+FROM v
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscope.functions.columns import amount_text_is_junk, parse_amount_text
+from ledgerscope.functions.columns import amount_text_is_junk, parse_amount_text, whole_json
 from ledgerscope.operators.keyed import first_by_key, latest_by_key, small_or_shuffled
 from ledgerscope.tables import LEDGER_COLUMNS
 from ledgerscope.workspace import materialize, spread_for_parsing
@@ -16,15 +16,15 @@ _ITEM_TYPE = "array<struct<sj_div:string,account_nm:string,thstrm_amount:string>
 
 def parsed(responses: DataFrame) -> DataFrame:
     """Responses with the JSON body checked and its status, message and item list extracted."""
-    # The parser ignores what follows a value. As an array's only element, a body can't have anything after it.
-    alone = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
-    one = F.size(F.try_variant_get(alone, "$", "array<variant>")) == 1
-    v = F.when(one, F.try_parse_json("body"))
+    v = F.col("_json")
     return (
-        spread_for_parsing(responses).withColumn("_valid", v.isNotNull())
+        spread_for_parsing(responses)
+        .withColumn("_json", whole_json(F.col("body"), f"status:string,message:string,list:{_ITEM_TYPE}"))
+        .withColumn("_valid", v.isNotNull())
         .withColumn("_status", F.try_variant_get(v, "$.status", "string"))
         .withColumn("_message", F.try_variant_get(v, "$.message", "string"))
         .withColumn("_items", F.try_variant_get(v, "$.list", _ITEM_TYPE))
+        .drop("_json")
     )
 
 

@@ -128,6 +128,8 @@ ANNUAL_REPORT_TITLE = "사업보고서"
 REPORT_WORD = "보고서"
 
 ANNUAL = "11011"
+#: First quarter, half-year, third quarter, full year.
+REPORTS_BY_PERIOD = ["11013", "11012", "11014", "11011"]
 REPORT_CODES = ["11011", "11012", "11013", "11014"]
 BASES = ["CFS", "OFS"]
 FIRST_FISCAL_YEAR = 2015
