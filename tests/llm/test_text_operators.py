@@ -170,6 +170,16 @@ def test_classifiers_learn_what_marks_a_class(spark, prose):
     assert toxicity(docs, none, label_col="mark").count() == quality(docs, none, label_col="mark").count() == 303
 
 
+def test_a_short_text_of_rare_insults_is_toxic(spark, prose):
+    # Two insults, each in a language of its own; the words are invented.
+    insult = {0: "grumblefrotz", 1: "schnörkelwütz"}
+    text = lambda i: prose(i, 300, 3000) + [insult[i % 2]] * 4 * (i % 5 == 0) + prose(i + 999, 200, 3000)
+    rows = [(i, " ".join(text(i))) for i in range(200)] + [(900 + i, f"You {x}!") for i, x in insult.items()] + [(950, "You w001!"), (951, " ")]
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(200)], "doc_id long, toxic int")
+    got = toxicity(spark.createDataFrame(rows, "doc_id long, text string"), labels).filter("doc_id >= 900")
+    assert {r.doc_id: r.score >= 0.5 for r in got.collect()} == {900: True, 901: True, 950: False, 951: False}
+
+
 def test_quotations_rebuild_the_conversation(spark):
     first, answer = "Shall we meet?\nTuesday suits me.", "Tuesday is fine."
     quote = lambda t: "\n".join("> " + x for x in t.split("\n"))
