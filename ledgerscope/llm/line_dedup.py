@@ -73,34 +73,36 @@ def with_sums_before(df: DataFrame, values: str, start: str, name: str) -> DataF
 
 
 def _variants(lines: DataFrame) -> DataFrame:
-    """Variants with one word less, for lines (line, first, words, half, kind): v, role, line, first.
+    """Variants with one word less, for lines (line, first, words, shared): v, role, line, first.
 
     A variant's key sums hashes of its words with their places, so lines under
     one key have the same words in the same order but for the one left out.
+    Each line's words are hashed once, whichever of its halves are shared.
 
-    ``kind`` is the half's place in ``halves``. A half of its own length (0, 2)
-    leads to lines of the same length, which lack the same word at the same
-    place, and to longer ones; one of a word less (1, 3) leads to shorter ones.
+    ``shared`` has the line's halves that other lines have too, each with its
+    place in ``halves`` as ``kind``. A half of its own length (0, 2) leads to
+    lines of the same length, which lack the same word at the same place, and to
+    longer ones; one of a word less (1, 3) leads to shorter ones.
     """
     n = F.size("words")
-    half = F.floor((n - F.col("kind") % 2) / 2).cast("int")
-    begin, count = F.when(F.col("kind") < 2, half).otherwise(0), F.when(F.col("kind") < 2, n - half).otherwise(half + 1)
     placed = lambda less: F.transform("words", lambda w, i: F.xxhash64(w, i - less).bitwiseAND((1 << 40) - 1))
     total = lambda values: F.aggregate(values, F.lit(0).cast("long"), lambda s, x: s + x)
-    lines = lines.select("line", "first", "half", "kind", begin.alias("begin"), count.alias("count"), placed(0).alias("own"), placed(1).alias("moved"))
+    lines = lines.select("line", "first", "shared", n.alias("n"), placed(0).alias("own"), placed(1).alias("moved"))
+    lines = lines.withColumns({"total": total("own"), "start": total("moved"), "gained": F.zip_with("own", "moved", lambda a, b: a - b)})
+    # Words after the one left out move up by a place.
+    lines = with_sums_before(lines, "gained", "start", "before").withColumn("closed", F.zip_with("before", "moved", lambda a, b: a - b))
+    lines = lines.select("line", "first", "n", "own", "closed", "total", F.explode("shared").alias("s")).select("*", "s.*")
+
+    half = F.floor((F.col("n") - F.col("kind") % 2) / 2).cast("int")
+    begin, count = F.when(F.col("kind") < 2, half).otherwise(0), F.when(F.col("kind") < 2, F.col("n") - half).otherwise(half + 1)
     variant = lambda role, at, left: F.struct(F.xxhash64("half", at, left).alias("v"), F.lit(role).alias("role"))
     whole = F.lit(-1)
     part = lambda values: F.slice(values, F.col("begin") + 1, F.col("count"))
-
-    alike = lines.filter("kind % 2 = 0").withColumn("total", total("own"))
+    lines = lines.withColumns({"begin": begin, "count": count})
     equal = F.transform(part("own"), lambda x, i: variant("equal", F.col("begin") + i, F.col("total") - x))
-    alike = alike.select("line", "first", F.concat(equal, F.array(variant("short", whole, F.col("total")))).alias("own"))
-    # Words after the one left out move up by a place.
-    longer = lines.filter("kind % 2 = 1").withColumns({"total": total("moved"), "gained": F.zip_with("own", "moved", lambda a, b: a - b)})
-    longer = with_sums_before(longer, "gained", "total", "before")
-    closed = F.zip_with(part("before"), part("moved"), lambda a, b: a - b)
-    longer = longer.select("line", "first", F.transform(closed, lambda x: variant("long", whole, x)).alias("own"))
-    lines, own = alike.unionByName(longer), "own"
+    alike = F.concat(equal, F.array(variant("short", whole, F.col("total"))))
+    longer = F.transform(part("closed"), lambda x: variant("long", whole, x))
+    own = F.when(F.col("kind") % 2 == 0, alike).otherwise(longer)
     return lines.select(F.explode(own).alias("x"), "line", "first").select("x.*", "line", "first")
 
 
@@ -125,7 +127,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .filter("id <=> first.id and pos = first.pos").select("line", "first", "words").dropDuplicates(["line"]),
         "words",
     )
-    variants = materialize(_variants(words.join(paired, "line")), "variants")
+    by_line = paired.groupBy("line").agg(F.collect_list(F.struct("kind", "half")).alias("shared"))  # four at most
+    variants = materialize(_variants(words.join(by_line, "line")), "variants")
     earliest = lambda *roles: F.min(F.when(F.col("role").isin(*roles), F.struct("first", "line")))
     groups = variants.groupBy("v").agg(
         earliest("equal").alias("equal"), earliest("short").alias("short"), earliest("long").alias("long"),
