@@ -180,7 +180,7 @@ def score_backtest(spark: SparkSession, data_dir: str, run: Run | None = None) -
     run = run or Run(spark, data_dir)
     known = None
     years = sorted(r[0] for r in run.components.select("bsns_year").distinct().collect())  # a few fiscal years
-    for year in years:
+    for year in years[4:]:  # a score takes five yearly rows, so the first four years have none
         then = Run(spark, data_dir, os.path.join(run.out_dir, f"as_of_{year}"))
         then.provide("cash_components", run.components.filter(F.col("bsns_year") <= year))
         then.provide("financial_marts", run.marts.filter(F.col("bsns_year") <= year))
