@@ -5,105 +5,94 @@ slot ceil(k / w). Every block so has a release time and a deadline, and taking
 the released block with the earliest deadline meets them all: at any point of
 the mixture, each source is less than one block from its share.
 
-Ranges of slots are scheduled by different tasks. What a range leaves open for
-the next one follows from two sets: the blocks it leaves and those it takes
-when it begins with none open. Each open block from before then takes the place
-of the latest deadline, so these sets are all that has to be known in advance.
+No slot stays empty, so after each slot a known number of blocks is open
+(released, but not yet taken): those released so far, less the slots so far.
+Earliest deadline first then means that those with the latest deadlines stay
+open. This rule lets ranges of slots be scheduled apart from each other. A range
+begins with the blocks whose windows reach into it; the least number of open
+blocks since a block's release tells whether it is still among them.
 """
 
 from __future__ import annotations
 
-import heapq
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerscope.llm.ranks import with_positions
 from ledgerscope.workspace import materialize
 
 BLOCK_ROWS = 16
-#: Slots that one task schedules at a time, or as many as there are sources.
-RANGE_SLOTS = 50_000
+#: Slots that are scheduled together in a row's arrays, or as many as there are sources.
+RANGE_SLOTS = 1000
 #: Weights follow sizes to this power: below 1, small sources get more than their share.
 POWER = 0.9
 
-#: A block: its deadline, its source's number and its own number within the source.
-_BLOCK = np.dtype([("deadline", np.int64), ("source", np.int64), ("k", np.int64)])
-
-
-def _released(parts: np.ndarray, begin: int, end: int) -> tuple[np.ndarray, np.ndarray]:
-    """The blocks released in slots from ``begin`` to before ``end``, and the slots."""
-    period, exact = int(parts.sum()), parts.astype(object)  # products of whole numbers of any size
-    first, last = (-(-slot * exact // period) for slot in (begin, end))
-    n = (last - first).astype(np.int64)
-    source = np.repeat(np.arange(len(parts)), n)
-    nth = np.arange(len(source)) - np.repeat(np.cumsum(n) - n, n)
-    after = (first * period - begin * exact).astype(np.int64)[source] + nth * period
-    blocks = np.empty(len(source), _BLOCK)
-    blocks["source"], blocks["k"] = source, first.astype(np.int64)[source] + nth
-    blocks["deadline"] = begin - (-(after + period) // parts[source])
-    return blocks, begin + after // parts[source]
-
-
-def earliest_first(parts: np.ndarray, begin: int, end: int, waiting: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Schedule a range of slots: the blocks taken, their slots, and the blocks left. ``waiting``: blocks left before it."""
-    new, release = _released(parts, begin, end)
-    blocks = np.concatenate((waiting, new))
-    release = np.concatenate((np.full(len(waiting), begin), release))
-    order = np.lexsort((blocks["source"], blocks["deadline"]))
-    blocks, release = blocks[order], release[order]
-    arrivals = np.argsort(release, kind="stable")
-    upto = np.searchsorted(release[arrivals], np.arange(begin, end), "right").tolist()
-    arrivals, ready, taken, slots, at = arrivals.tolist(), [], [], [], 0
-    for slot, stop in enumerate(upto, begin):
-        for block in arrivals[at:stop]:
-            heapq.heappush(ready, block)
-        at = stop
-        if ready:
-            taken.append(heapq.heappop(ready))
-            slots.append(slot)
-    return blocks[taken], np.array(slots, np.int64), blocks[sorted(ready)]
-
-
-def _left_open(spark: SparkSession, parts: np.ndarray, size: int, ranges: int) -> list[np.ndarray]:
-    """For each range of ``size`` slots, the blocks that those before it leave open: one of each source at most."""
-
-    def alone(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for r in (r for batch in batches for r in batch["id"]):
-            taken, _, left = earliest_first(parts, r * size, (r + 1) * size, np.empty(0, _BLOCK))
-            latest = np.sort(taken)[-len(parts) :]
-            found = pd.DataFrame(np.concatenate((latest, left)))
-            yield found.assign(range=r, left=np.arange(len(found)) >= len(latest), idle=size - len(taken))
-
-    kind = "deadline long, source long, k long, range long, left boolean, idle long"
-    found = spark.range(0, ranges - 1, 1, ranges - 1).mapInPandas(alone, kind).toPandas()
-    waiting = [np.empty(0, _BLOCK)]
-    for _, own in found.groupby("range"):
-        blocks = np.empty(len(own), _BLOCK)
-        for name in _BLOCK.names:
-            blocks[name] = own[name]
-        left = own["left"].to_numpy(bool)
-        more = len(waiting[-1]) - int(own["idle"].iloc[0])
-        passed = np.sort(np.concatenate((blocks[~left], waiting[-1])))
-        waiting.append(np.concatenate((blocks[left], passed[len(passed) - more :])))
-    return waiting
-
-
-def schedule(spark: SparkSession, parts: np.ndarray, slots: int, range_slots: int = RANGE_SLOTS) -> DataFrame:
-    """Which source's which block stands in each slot: slot, number (the source's place in ``parts``), k."""
-    size = max(range_slots, len(parts))
-    ranges = -(-slots // size)
-    waiting = spark.sparkContext.broadcast(_left_open(spark, parts, size, ranges) if ranges > 1 else [np.empty(0, _BLOCK)])
-
-    def scheduled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for r in (r for batch in batches for r in batch["id"]):
-            taken, at, _ = earliest_first(parts, r * size, min((r + 1) * size, slots), waiting.value[r])
-            yield pd.DataFrame({"slot": at, "number": taken["source"], "k": taken["k"]})
-
-    return spark.range(0, ranges, 1, max(1, ranges)).mapInPandas(scheduled, "slot long, number long, k long")
+_BLOCK = "struct<deadline:bigint,source:string,k:bigint>"
+
+
+def _ratio(count: str, times: str, by: str, up: bool = False) -> Column:
+    """count * times / by in whole numbers, rounded down or up. The product may have 37 digits."""
+    product = f"cast({count} as decimal(18,0)) * cast({times} as decimal(18,0))"
+    return F.expr(f"({product} + {f'cast({by} as decimal(18,0)) - 1' if up else 0}) div cast({by} as decimal(18,0))")
+
+
+def _after_each(acc: Column, event: Column, begin: Column) -> Column:
+    """Add an event's blocks to the open ones and close all but the ``open`` latest; in the range, those closed are taken."""
+
+    def split(blocks: Column) -> Column:
+        closed = F.greatest(F.size(blocks) - event["open"].cast("int"), F.lit(0))
+        taken = F.when(event["slot"] >= begin, F.slice(blocks, F.lit(1), closed)).otherwise(F.array().cast(f"array<{_BLOCK}>"))
+        return F.struct(F.slice(blocks, closed + 1, F.size(blocks)).alias("open"), F.concat(acc["taken"], taken).alias("taken"))
+
+    return F.transform(F.array(F.sort_array(F.concat(acc["open"], event["blocks"]))), split)[0]
+
+
+def schedule(sources: DataFrame, slots: int, range_slots: int = RANGE_SLOTS) -> DataFrame:
+    """Which source's which block stands in each slot: slot, source, k. ``sources`` has (source, parts)."""
+    spark = sources.sparkSession
+    period, n = sources.agg(F.coalesce(F.sum("parts"), F.lit(1)), F.count("*")).first()
+    length = max(range_slots, n)
+    ranges = max(1, -(-slots // length))
+    none = F.lit(None).cast(_BLOCK).alias("block")
+
+    # Blocks from ``first`` to before ``next`` are released in the range.
+    shares = sources.select("source", "parts", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(ranges - 1).cast("long"))).alias("range"))
+    shares = shares.repartition("range").withColumns({
+        "first": _ratio(f"range * {length}", "parts", str(period), up=True),
+        "next": _ratio(f"(range + 1) * {length}", "parts", str(period), up=True),
+    })
+    blocks = shares.filter("first < next").select("range", "source", "parts", F.explode(F.expr("sequence(first, next - 1)")).alias("k"))
+    blocks = blocks.select(
+        "range", _ratio("k", str(period), "parts").alias("slot"), F.lit(0).alias("before"),
+        F.struct(_ratio("k + 1", str(period), "parts", up=True).alias("deadline"), "source", "k").cast(_BLOCK).alias("block"),
+    )
+    every = spark.range(ranges * length if n else 0).select(F.expr(f"id div {length}").alias("range"), F.col("id").alias("slot"), F.lit(0).alias("before"), none)
+    earlier = shares.select("range", (F.col("range") * length).alias("slot"), F.col("first").alias("before"), none)
+    arrivals = blocks.unionByName(every).unionByName(earlier).groupBy("range", "slot").agg(
+        F.collect_list("block").alias("blocks"), (F.sum("before") + F.count("block")).alias("released")
+    )
+    within = Window.partitionBy("range")
+    arrivals = arrivals.withColumn("open", F.sum("released").over(within.orderBy("slot")) - F.col("slot") - 1)
+    # ``least``: the fewest open blocks from this slot to the end of its range.
+    arrivals = materialize(arrivals.withColumn("least", F.min("open").over(within.orderBy(F.desc("slot")))), "arrivals")
+
+    lowest = arrivals.groupBy((F.col("range") + 1).alias("into")).agg(F.min("open").alias("lowest"))
+    waiting = arrivals.select("range", "slot", "least", F.explode("blocks").alias("block"))
+    waiting = waiting.withColumn("last", F.least(F.expr(f"(block.deadline - 1) div {length}"), F.lit(ranges - 1))).filter("last > range")
+    waiting = waiting.withColumn("into", F.explode(F.expr("sequence(range + 1, last)"))).join(lowest, "into")
+    since = Window.partitionBy("block.source", "block.k").orderBy("into")
+    fewest = F.min(F.when(F.col("into") == F.col("range") + 1, F.col("least")).otherwise(F.col("lowest"))).over(since)
+    waiting = waiting.select(F.col("into").alias("range"), "slot", F.array("block").alias("blocks"), fewest.alias("open"))
+
+    events = arrivals.select("range", "slot", "blocks", "open").unionByName(waiting)
+    events = events.groupBy("range").agg(F.sort_array(F.collect_list(F.struct("slot", "blocks", "open"))).alias("events"))
+    empty = F.array().cast(f"array<{_BLOCK}>")
+    taken = F.aggregate(
+        "events", F.struct(empty.alias("open"), empty.alias("taken")),
+        lambda acc, event: _after_each(acc, event, F.col("range") * length), lambda acc: acc["taken"],
+    )
+    placed = events.select("range", F.posexplode(taken).alias("nth", "block"))
+    return placed.select((F.col("range") * length + F.col("nth")).alias("slot"), "block.source", "block.k").filter(F.col("slot") < slots)
 
 
 def target_parts(sizes: DataFrame, power: float = POWER) -> DataFrame:
@@ -111,12 +100,12 @@ def target_parts(sizes: DataFrame, power: float = POWER) -> DataFrame:
     return sizes.select("source", F.round(F.pow("members", F.lit(power)) * 1000).cast("long").alias("parts"))
 
 
-def block_size(members: np.ndarray, parts: np.ndarray, most: int) -> int:
+def block_size(known: DataFrame, most: int) -> int:
     """``most``, halved until no source's last block, which may be partly filled, makes the mixture longer than its rows do."""
-    rows = (members / parts).max()
-    while most > 1 and (-(-members // most) * most / parts).max() > rows + most / parts.max():
-        most //= 2
-    return most
+    sizes = [most >> i for i in range(most.bit_length())]
+    lengths = [F.max(F.ceil(F.col("members") / size) * size / F.col("parts")) for size in sizes]
+    rows, parts, *lengths = known.agg(F.max(F.col("members") / F.col("parts")), F.max("parts"), *lengths).first()
+    return next((s for s, length in zip(sizes, lengths, strict=True) if parts and length <= rows + s / parts), 1)
 
 
 def mix_sources(
@@ -141,18 +130,14 @@ def mix_sources(
     rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("source"))
     sizes = materialize(rows.groupBy("source").agg(F.count("*").alias("members")), "sizes")
     weights = target_parts(sizes) if weights is None else weights.select("source", "parts").filter("parts > 0")
-    known = sizes.join(weights, "source").toPandas().sort_values("source", ignore_index=True)  # a row for each source
-    members, parts = known["members"].to_numpy(np.int64), known["parts"].to_numpy(np.int64)
-    size = block_size(members, parts, block_rows) if len(known) else block_rows
-    blocks = -(-members // size)
-    period = int(parts.sum())
-    slots = max((-(-int(b) * period // int(p)) for b, p in zip(blocks, parts, strict=True)), default=0)
-
-    sources = spark.createDataFrame(
-        known[["source", "members"]].assign(number=np.arange(len(known)), last=blocks - 1), "source string, members long, number long, last long"
-    )
-    given = materialize(schedule(spark, parts, slots).join(F.broadcast(sources), "number"), "schedule")
-    end = (given.filter("k = last").agg(F.max("slot")).first()[0] or 0) + 1  # slots until every row was given
+    known = materialize(sizes.join(weights, "source"), "sources")
+    size = block_size(known, block_rows)
+    total, period = known.agg(F.coalesce(F.sum("members"), F.lit(0)), F.coalesce(F.sum("parts"), F.lit(1))).first()
+    known = known.withColumn("blocks", F.ceil(F.col("members") / size))
+    slots = known.agg(F.max(_ratio("blocks", str(period), "parts", up=True))).first()[0] or 0
+
+    given = materialize(schedule(known.select("source", "parts"), slots).join(known, "source"), "schedule")
+    end = (given.filter("k = blocks - 1").agg(F.max("slot")).first()[0] or 0) + 1  # slots until every row was given
     places = given.filter(F.col("slot") < end).select(
         "source", "slot", "members", F.explode(F.sequence(F.lit(0), F.lit(size - 1))).alias("nth"), (F.col("k") * size + F.col("nth")).alias("at")
     )
@@ -160,7 +145,7 @@ def mix_sources(
         F.col("source").alias("of"), F.expr("at % members").alias("own"), F.expr("at div members").alias("epoch"),
         "slot", (F.col("slot") * size + F.col("nth")).alias("place"),
     )
-    numbered = with_positions(rows, "source", F.xxhash64("row"), int(members.sum()))
+    numbered = with_positions(rows, "source", F.xxhash64("row"), total)
     return numbered.join(places, (F.col("source") == F.col("of")) & (F.col("position") == F.col("own"))).select(
         "row", "source", "epoch", "slot", F.col("place").alias("position")
     )

@@ -88,8 +88,9 @@ def test_small_sources_get_no_more_than_their_weight(spark):
 
 def test_mixture_is_the_same_in_ranges_of_any_size(spark):
     parts = np.array([50_000, 1, 1, 7, 999, 30_000, *range(2000, 2030)])
+    sources = spark.createDataFrame([(f"{i:02d}", int(p)) for i, p in enumerate(parts)], "source string, parts long")
     whole, ranges = (
-        [tuple(r) for r in mixing.schedule(spark, parts, 5000, n).orderBy("slot").collect()] for n in (5000, 90)
+        [(r.slot, int(r.source), r.k) for r in mixing.schedule(sources, 5000, n).orderBy("slot").collect()] for n in (5000, 90)
     )
     assert whole == ranges and [slot for slot, _, _ in whole] == list(range(5000))
     given = np.zeros(len(parts))
@@ -99,6 +100,22 @@ def test_mixture_is_the_same_in_ranges_of_any_size(spark):
         assert (abs(given - (slot + 1) * parts / parts.sum()) < 1).all()
 
 
+def test_mixture_takes_the_earliest_deadline_in_every_slot(spark):
+    r = random.Random(5)
+    for n, slots in ((2, 60), (7, 300), (23, 400)):
+        parts = [r.choice((1, 2, 5, 40, 300)) * r.randrange(1, 9) for _ in range(n)]
+        total, ready, want = sum(parts), [], []
+        blocks = sorted((k * total // p, -(-(k + 1) * total // p), i, k) for i, p in enumerate(parts) for k in range(slots))
+        for slot in range(slots):
+            while blocks[0][0] <= slot:
+                ready.append(blocks.pop(0)[1:])
+            ready.sort()
+            want.append((slot, *ready.pop(0)[1:]))
+        sources = spark.createDataFrame([(f"{i:02d}", p) for i, p in enumerate(parts)], "source string, parts long")
+        got = mixing.schedule(sources, slots, 10).orderBy("slot").collect()
+        assert [(x.slot, int(x.source), x.k) for x in got] == want
+
+
 def test_shards_are_even_and_hold_every_row(spark, prose):
     r = random.Random(3)
     texts = [" ".join(prose(i, r.randrange(5, 60))) for i in range(600)] + ["the same text"] * 300
