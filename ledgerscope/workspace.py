@@ -36,6 +36,10 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(checkpoint_root(spark), "runs", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
+#: Whether Spark removes a query's shuffle files when it ends, in place of some time after.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def materialize(df, name: str = "stage"):
     """Write ``df`` as Parquet under the session's checkpoint folder and return the written table.
 
@@ -44,9 +48,18 @@ def materialize(df, name: str = "stage"):
     and a lost executor does not recompute the inputs. Unlike an eager
     ``checkpoint``, the input is computed once, and reading back with the
     known schema starts no schema-inference job.
+
+    Nothing reads the shuffles behind a written table again, so Spark removes
+    their files at once.
     """
     path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    conf = df.sparkSession.conf
+    before = conf.get(_CLEANUP)
+    conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(_CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
