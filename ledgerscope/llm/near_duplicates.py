@@ -208,15 +208,18 @@ def near_duplicates(
         .select("id", "n", F.explode("keys").alias("bucket"))
         .distinct()
     )
-    hubs = in_bands.groupBy("bucket").agg(F.min("id").alias("hub"), F.count("*").alias("members")).filter("members > 1")
-    crowded = materialize(in_bands.join(hubs.drop("members"), "bucket"), "buckets")
+    hubs = in_bands.groupBy("bucket").agg(F.min(F.struct("id", "n")).alias("first"), F.count("*").alias("members"))
+    hubs = hubs.filter("members > 1").select("bucket", F.col("first.id").alias("hub"), F.col("first.n").alias("hub_n"))
+    crowded = materialize(in_bands.join(hubs, "bucket"), "buckets")
     sets = materialize(
         rows_in.join(crowded.select("id").distinct(), "id", "left_semi").mapInArrow(
             _sets(size), f"id {kind}, shingles array<bigint>"
         ),
         "sets",
     )
-    to_hub = crowded.filter("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
+    # Sets whose sizes alone rule a link out are not fetched.
+    alike = 100 * F.least("n", "hub_n") >= percent * F.greatest("n", "hub_n")
+    to_hub = crowded.filter("id <> hub").filter(alike).select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
     links = materialize(_verified(to_hub, sets, percent), "links")
     labels = connected_components(links)
     while True:
