@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscope.functions.columns import amount_text_is_junk, parse_amount_text, whole_json
+from ledgerscope.functions.columns import amount_text_is_junk, parse_amount_text
 from ledgerscope.operators.keyed import first_by_key, latest_by_key, small_or_shuffled
+from ledgerscope.sources.replies import read_replies
 from ledgerscope.tables import LEDGER_COLUMNS
-from ledgerscope.workspace import materialize, spread_for_parsing
+from ledgerscope.workspace import materialize
 
 LEDGER_KEY = ["corp_code", "bsns_year", "reprt_code", "fs_div", "sj_div", "account_nm"]
 _ITEM_TYPE = "array<struct<sj_div:string,account_nm:string,thstrm_amount:string>>"
@@ -16,16 +17,7 @@ _ITEM_TYPE = "array<struct<sj_div:string,account_nm:string,thstrm_amount:string>
 
 def parsed(responses: DataFrame) -> DataFrame:
     """Responses with the JSON body checked and its status, message and item list extracted."""
-    v = F.col("_json")
-    return (
-        spread_for_parsing(responses)
-        .withColumn("_json", whole_json(F.col("body"), f"status:string,message:string,list:{_ITEM_TYPE}"))
-        .withColumn("_valid", v.isNotNull())
-        .withColumn("_status", F.try_variant_get(v, "$.status", "string"))
-        .withColumn("_message", F.try_variant_get(v, "$.message", "string"))
-        .withColumn("_items", F.try_variant_get(v, "$.list", _ITEM_TYPE))
-        .drop("_json")
-    )
+    return read_replies(responses, _ITEM_TYPE)
 
 
 def statement_items(responses: DataFrame) -> DataFrame:
