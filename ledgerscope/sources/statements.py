@@ -48,22 +48,32 @@ def ledger_rows(responses: DataFrame, blank_as_zero: bool = False) -> DataFrame:
     return picked.select(*LEDGER_COLUMNS)
 
 
+#: What a reply is about: one report of a company. A ledger has many lines to each.
+REPORT_KEY = ["corp_code", "bsns_year", "reprt_code", "fs_div"]
+
+
+def _reports(lines: DataFrame) -> DataFrame:
+    """The reports that ``lines`` belong to, as a small table to pick or leave out ledger rows by."""
+    return small_or_shuffled(materialize(lines.select(*REPORT_KEY).distinct(), "replied_reports"))
+
+
 def new_rows(stored: DataFrame, candidates: DataFrame, broadcast_limit: int = 2_000_000) -> DataFrame:
     """The ``candidates`` whose key is not stored yet.
 
     ``candidates`` are one row per key (see :func:`ledger_rows`). A batch of
     replies is small next to the ledger: when it holds at most
     ``broadcast_limit`` keys they are broadcast to probe the stored ledger in a
-    map-only scan, so the anti join never shuffles the ledger. Larger batches
-    fall back to a shuffled anti join. Either way only the batch's fiscal years
-    are read.
+    map-only scan, so the anti join never shuffles the ledger. For larger
+    batches only the ledger rows of reports in the batch are shuffled. Either
+    way only the batch's fiscal years are read.
     """
     years = [r[0] for r in candidates.select("bsns_year").distinct().collect()]  # a few fiscal years
     stored = stored.filter(F.col("bsns_year").isin(years))
     if candidates.count() <= broadcast_limit:
         seen = stored.select(*LEDGER_KEY).join(F.broadcast(candidates.select(*LEDGER_KEY)), LEDGER_KEY, "left_semi")
         return candidates.join(seen.distinct(), LEDGER_KEY, "left_anti").select(*LEDGER_COLUMNS)
-    return candidates.join(stored.select(*LEDGER_KEY), LEDGER_KEY, "left_anti").select(*LEDGER_COLUMNS)
+    stored = stored.select(*LEDGER_KEY).join(_reports(candidates), REPORT_KEY, "left_semi")
+    return candidates.join(stored, LEDGER_KEY, "left_anti").select(*LEDGER_COLUMNS)
 
 
 def merge_rows(stored: DataFrame, candidates: DataFrame, broadcast_limit: int = 2_000_000) -> DataFrame:
@@ -86,9 +96,10 @@ def latest_replies(responses: DataFrame) -> DataFrame:
 
 
 def _of_replies(stored: DataFrame, latest: DataFrame) -> DataFrame:
-    """Stored rows joined with the replies naming their key. Few replies are broadcast, and only their years are read."""
+    """Stored rows joined with the replies naming their key. Only rows of replied years and reports are shuffled."""
     years = [r[0] for r in latest.select("bsns_year").distinct().collect()]  # a few fiscal years
-    return stored.filter(F.col("bsns_year").isin(years)).join(small_or_shuffled(latest), LEDGER_KEY)
+    stored = stored.filter(F.col("bsns_year").isin(years))
+    return stored.join(_reports(latest), REPORT_KEY, "left_semi").join(latest, LEDGER_KEY)
 
 
 def statement_revisions(stored: DataFrame, responses: DataFrame) -> DataFrame:
@@ -121,8 +132,12 @@ def with_restatements(ledger: DataFrame, restated: DataFrame) -> DataFrame:
 
     ``restated`` is a written table (see :func:`restated_amounts`). A ledger that has the new amounts already stays as it is.
     """
-    known = small_or_shuffled(restated.withColumn("restated", F.lit(True)))
-    rows = ledger.join(known, LEDGER_KEY, "left").withColumn("restated", F.coalesce("restated", F.lit(False)))
+    reports = _reports(restated)
+    known = restated.withColumn("restated", F.lit(True))
+    rows = ledger.join(reports, REPORT_KEY, "left_semi").join(known, LEDGER_KEY, "left")
+    # Rows of all other reports stay where they are.
+    rows = rows.unionByName(ledger.join(reports, REPORT_KEY, "left_anti"), allowMissingColumns=True)
+    rows = rows.withColumn("restated", F.coalesce("restated", F.lit(False)))
     pick = lambda column: F.when(F.col("restated"), F.col(column)).otherwise(F.col("amount")).alias
     return rows.select(
         *[pick("new_amount")(c) if c == "amount" else F.col(c) for c in ledger.columns],
@@ -168,7 +183,7 @@ def attempt_outcomes(responses: DataFrame) -> DataFrame:
     )
 
 
-JOB_KEY = ["corp_code", "bsns_year", "reprt_code", "fs_div"]
+JOB_KEY = REPORT_KEY
 JOB_COLUMNS = JOB_KEY + ["status", "last_error", "retry_cnt", "updated_at"]
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from ledgerscope import workspace
 from ledgerscope.sources import statements
 from ledgerscope.tables import SCHEMAS
 
@@ -30,3 +31,12 @@ def test_a_reply_is_parsed_once(spark):
     items = statements.statement_items(_replies(spark, "1", "2"))
     assert _plan(items).count("parseJson(concat(") == 1
     assert sorted(r.amount_text for r in items.collect()) == ["1", "2"]
+
+
+def test_restating_joins_only_lines_of_restated_reports(spark):
+    ledger = _ledger(spark, 30).distinct()
+    changes = workspace.materialize(statements.restated_amounts(ledger, _replies(spark, "1", "7")), "changes")
+    got = statements.with_restatements(ledger, changes)
+    assert "Join LeftSemi" in _plan(got) and "Join LeftAnti" in _plan(got)
+    assert got.count() == 60
+    assert [(r.corp_code, r.account_nm, r.amount, r.previous_amount) for r in got.filter("restated").collect()] == [("c1", "sales", 7.0, 1.0)]
