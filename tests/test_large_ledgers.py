@@ -40,3 +40,9 @@ def test_restating_joins_only_lines_of_restated_reports(spark):
     assert "Join LeftSemi" in _plan(got) and "Join LeftAnti" in _plan(got)
     assert got.count() == 60
     assert [(r.corp_code, r.account_nm, r.amount, r.previous_amount) for r in got.filter("restated").collect()] == [("c1", "sales", 7.0, 1.0)]
+
+
+def test_revisions_join_only_lines_of_replied_reports(spark):
+    got = statements.statement_revisions(_ledger(spark, 30), _replies(spark, "1", "7"))
+    assert "Join LeftSemi" in _plan(got)
+    assert [(r.corp_code, r.stored_amount, r.reply_amount) for r in got.collect()] == [("c1", 1.0, 7.0)]
