@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
 from ledgerscope import workspace
+from ledgerscope.plans import ingest
+from ledgerscope.plans.run import Run
 from ledgerscope.sources import statements
 from ledgerscope.tables import SCHEMAS
 
@@ -46,3 +49,12 @@ def test_revisions_join_only_lines_of_replied_reports(spark):
     got = statements.statement_revisions(_ledger(spark, 30), _replies(spark, "1", "7"))
     assert "Join LeftSemi" in _plan(got)
     assert [(r.corp_code, r.stored_amount, r.reply_amount) for r in got.collect()] == [("c1", 1.0, 7.0)]
+
+
+def test_the_landed_ledger_is_dealt_out_by_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "TASK_ROWS", 10)
+    _ledger(spark, 30).write.parquet(f"{tmp_path}/fin_lines.parquet")
+    _replies(spark, "1", "7").write.parquet(f"{tmp_path}/stmt_responses.parquet")
+    assert ingest.ingest_statements(spark, str(tmp_path), Run(spark, str(tmp_path), table_dir=f"{tmp_path}/tables")).count() == 60
+    files = [n for _, _, names in os.walk(f"{tmp_path}/tables/fin_lines") for n in names if n.endswith(".parquet")]
+    assert len(files) > 3
