@@ -11,7 +11,7 @@ from ledgerscope.operators.accounts import relabel_from_scratch
 from ledgerscope.operators.marts import annual_base, largest_named
 from ledgerscope.operators.scoring import ranked_top
 from ledgerscope.sources.statements import LEDGER_KEY
-from ledgerscope.workspace import materialize
+from ledgerscope.workspace import materialize, tasks_for
 
 
 def completeness_profile(ledger: DataFrame, columns=("amount", "account_std")) -> DataFrame:
@@ -27,7 +27,8 @@ def completeness_profile(ledger: DataFrame, columns=("amount", "account_std")) -
         F.count_if(complete).cast("long").alias("complete_rows"),
         F.count_distinct(*[F.col(c) for c in LEDGER_KEY]).alias("distinct_keys"),
     ]
-    return ledger.agg(*aggs)
+    # Dealt out by key first, a task meets few distinct keys. Otherwise it would hold all those of its part of the files.
+    return ledger.repartition(tasks_for(ledger), *LEDGER_KEY).agg(*aggs)
 
 
 def tiny_assets(marts: DataFrame, upper: float = 1_000_000.0) -> DataFrame:

@@ -7,6 +7,7 @@ import json
 import os
 
 from ledgerscope import workspace
+from ledgerscope.operators import quality
 from ledgerscope.plans import ingest
 from ledgerscope.plans.run import Run
 from ledgerscope.sources import statements
@@ -51,6 +52,13 @@ def test_revisions_join_only_lines_of_replied_reports(spark):
     assert [(r.corp_code, r.stored_amount, r.reply_amount) for r in got.collect()] == [("c1", 1.0, 7.0)]
 
 
+def test_the_profile_is_dealt_out_by_key(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "TASK_ROWS", 10)
+    got = quality.completeness_profile(_ledger(spark, 30))
+    assert "RepartitionByExpression" in _plan(got) and ", 7" in _plan(got)
+    assert (got.first()["rows"], got.first()["distinct_keys"]) == (63, 60)
+
+
 def test_the_landed_ledger_is_dealt_out_by_rows(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(workspace, "TASK_ROWS", 10)
     _ledger(spark, 30).write.parquet(f"{tmp_path}/fin_lines.parquet")
