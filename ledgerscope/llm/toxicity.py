@@ -2,8 +2,8 @@
 
 One model is learned from toxic documents, one from ordinary ones. What a class
 has seen of a word, less a discount, gives the word's probability there. Both
-back off to the same counts, from all documents: after how many different kinds
-of words a word was seen. So a rare word that only one class knows still tells
+back off to the same counts, from all documents: after how many different
+words a word was seen. So a rare word that only one class knows still tells
 something, and one that neither knows tells nothing.
 
 Insults are few words in a long text. So only words count that are far likelier
@@ -14,6 +14,7 @@ difference of the two log-likelihoods over any passage.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,26 +27,47 @@ from ledgerscope.llm import labelled as lab
 from ledgerscope.llm import words as w
 from ledgerscope.workspace import materialize
 
-DISCOUNT = 0.75
+#: Taken off every count. Toxic texts are few, so a word that one class has only once says little.
+DISCOUNT = 0.95
 #: Words in a passage. A shorter text is one passage of its own length.
 PASSAGE = 100
 #: Log-ratios nearer to 0 than this don't count: in a long text, many weak hints would add up to noise.
 TELLING = 2.5
+#: Shares in which the words of all documents are counted.
+SHARES = 3
+
+
+def _seen(share: int):
+    """Every two neighbouring words of some texts, once: a word of this share and the one before it, 0 where a text begins."""
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in w.slices(batches, "text"):
+            word, heads = w.words(batch.column("text"), w.ALPHANUMERIC)
+            before = np.concatenate((np.zeros(1, np.uint64), word))[: len(word)]
+            before[heads[:-1][np.diff(heads) > 0]] = 0
+            own = w.mix64(word) % np.uint64(SHARES) == share
+            word, before = word[own], before[own]
+            order = np.lexsort((before, word))
+            word, before = word[order], before[order]
+            fresh = np.ones(len(word), bool)
+            fresh[1:] = (word[1:] != word[:-1]) | (before[1:] != before[:-1])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(word[fresh].view(np.int64)), pa.array(before[fresh].view(np.int64))], names=["word", "before"]
+            )
 
+    return pairs
 
-def _seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each word of some texts with the kinds of words before it, one of 64 bits for each kind."""
-    for batch in w.slices(batches, "text"):
-        prints, heads = w.words(batch.column("text"), w.ALPHANUMERIC)
-        before = np.concatenate((np.zeros(1, np.uint64), prints))[: len(prints)]
-        before[heads[:-1][np.diff(heads) > 0]] = 0
-        order = np.argsort(prints)
-        first = np.flatnonzero(np.diff(prints[order], prepend=~prints[order][:1]))
-        kinds = np.uint64(1) << (w.mix64(before[order]) & np.uint64(63))
-        masks = np.bitwise_or.reduceat(kinds, first) if len(first) else kinds
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(prints[order][first].view(np.int64)), pa.array(masks.view(np.int64))], names=["word", "kinds"]
-        )
+
+def continuations(texts: DataFrame) -> DataFrame:
+    """After how many different words (``kinds``) each ``word`` of all ``text`` was seen, as written tables.
+
+    Pairs of words take more room than the texts. So words are counted in
+    shares, one after the other, and only one share's pairs are on disk at a time.
+    """
+    counted = lambda share: texts.mapInArrow(_seen(share), "word bigint, before bigint").groupBy("word").agg(
+        F.count_distinct("before").alias("kinds")
+    )
+    return reduce(DataFrame.unionByName, [materialize(counted(share), "continuations") for share in range(SHARES)])
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,17 +86,17 @@ def telling_words(counts: DataFrame, heard: DataFrame) -> DataFrame:
     """Words (``word``) with log P(word | toxic) - log P(word | ordinary) as ``ratio``, where that is far from 0.
 
     ``counts`` has each labelled word's ``toxic`` and ``ordinary`` occurrences,
-    ``heard`` the ``kinds`` of words before every word of all documents.
+    ``heard`` how many different words (``kinds``) stand before each word of all documents.
     """
     known = counts.agg(
         F.sum("toxic").alias("all_toxic"), F.sum("ordinary").alias("all_ordinary"),
         (F.count_if(F.col("toxic") > 0) + F.count_if(F.col("ordinary") > 0)).alias("types"),
     )
-    shared = heard.agg(F.sum(F.bit_count("kinds")).alias("all_kinds"))
+    shared = heard.agg(F.sum("kinds").alias("all_kinds"))
     totals = {k: float(v or 0) for row in (known.first(), shared.first()) for k, v in row.asDict().items()}
     # Both classes give the same share of their probability to what they have not seen often enough.
     freed = DISCOUNT * totals["types"] / max(1.0, totals["all_toxic"] + totals["all_ordinary"])
-    backoff = freed * F.bit_count("kinds") / max(1.0, totals["all_kinds"])
+    backoff = freed * F.col("kinds") / max(1.0, totals["all_kinds"])
     own = lambda c: F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) / max(1.0, totals[f"all_{c}"])
     ratio = F.log(own("toxic") + backoff) - F.log(own("ordinary") + backoff)
     return counts.join(heard, "word").select("word", ratio.alias("ratio")).filter(F.abs("ratio") > TELLING)
@@ -123,8 +145,7 @@ def toxicity(
     spark = docs.sparkSession
     known = materialize(lab.labelled_texts(docs, labels, id_col, text_col, label_col, sample), "labelled")
 
-    heard = docs.select(F.col(text_col).alias("text")).mapInArrow(_seen, "word bigint, kinds bigint")
-    heard = materialize(heard.groupBy("word").agg(F.bit_or("kinds").alias("kinds")), "continuations")
+    heard = continuations(docs.select(F.col(text_col).alias("text")))
     counts = known.filter("not `check`").select("text", "positive").mapInArrow(_counted, "word bigint, positive boolean, n bigint")
     counts = counts.groupBy("word").agg(
         *[F.sum(F.when(F.col("positive") == c, F.col("n")).otherwise(0)).alias(name) for name, c in (("toxic", True), ("ordinary", False))]

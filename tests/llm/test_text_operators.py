@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerscope.llm import archive, decontamination, line_dedup, mixing, quality_rules, quotations, sharding
 from ledgerscope.llm.quality_classifier import quality
-from ledgerscope.llm.toxicity import toxicity
+from ledgerscope.llm.toxicity import continuations, toxicity
 
 DOCS = "doc_id long, text string, lang string, source string, id string"
 ODD = [(900, None, None, None, "x"), (901, "", "", "", None), (None, "null id", "en", "a", "x"), (902, "\n \n", "en", "a", "x")]
@@ -218,3 +218,9 @@ def test_empty_tables_give_empty_results(spark):
         decontamination.contamination(docs, bench), quality(docs, labels), quotations.link_quotations(docs, "doc_id"),
     ]
     assert [df.count() for df in results] == [0] * len(results)
+
+
+def test_every_different_word_before_a_word_counts(spark):
+    texts = spark.createDataFrame([(f"w{i} end W{i} end",) for i in range(300)], "text string")
+    kinds = sorted(r.kinds for r in continuations(texts).collect())
+    assert kinds == [2] * 300 + [300]
