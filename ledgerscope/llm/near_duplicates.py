@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscope.llm import words as w
@@ -158,24 +158,36 @@ def _to_main_component(placed: DataFrame, outside: DataFrame) -> DataFrame:
     return outside.join(hubs, "bucket").select(F.explode("hubs").alias("a"), F.col("id").alias("b")).distinct()
 
 
-def _links_in_bucket(placed: DataFrame, outside: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Verified pairs (a, b) of outside members with all members of other components in their buckets.
-
-    Only true links leave the join: it compares the full sets itself. Two
-    documents that share several buckets are compared in the smallest one.
-    """
-    buckets = placed.groupBy("id").agg(F.collect_list("bucket").alias("all"))
-    whole = placed.join(outside.select("bucket").distinct(), "bucket", "left_semi").join(buckets, "id").join(sets, "id")
-    few = outside.select("id", "bucket").join(whole, ["id", "bucket"])
-    a, b = whole.alias("a"), few.alias("b")
-    common = F.size(F.array_intersect("a.shingles", "b.shingles"))
-    near = (
+def _met(percent: int) -> Column:
+    """Whether members ``a`` and ``b`` are compared: in the smallest bucket they share, unless their sizes rule a link out."""
+    return (
         (F.col("a.bucket") == F.col("b.bucket"))
         & (F.col("a.component") != F.col("b.component"))
         & (100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n"))
         & (F.array_min(F.array_intersect("a.all", "b.all")) == F.col("a.bucket"))
-        & ((100 + percent) * common >= percent * (F.col("a.n") + F.col("b.n")))
     )
+
+
+def _compared(placed: DataFrame, outside: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Members that meet one from outside their bucket's main component, and the outside ones that they meet.
+
+    Each is listed only in buckets where it has to be compared.
+    """
+    buckets = placed.groupBy("id").agg(F.collect_list("bucket").alias("all"))
+    whole = placed.join(outside.select("bucket").distinct(), "bucket", "left_semi").join(buckets, "id")
+    whole = materialize(whole.join(outside.select("id", "bucket", F.lit(True).alias("out")), ["id", "bucket"], "left"), "members")
+    a, b = whole.alias("a"), whole.filter("out").alias("b")
+    return a.join(b, _met(percent), "left_semi"), b.join(a, _met(percent), "left_semi")
+
+
+def _links_in_bucket(placed: DataFrame, outside: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Verified pairs (a, b) of outside members with all members of other components in their buckets.
+
+    Only true links leave the join: it compares the full sets itself.
+    """
+    a, b = [side.join(sets, "id").alias(name) for side, name in zip(_compared(placed, outside, percent), "ab")]
+    common = F.size(F.array_intersect("a.shingles", "b.shingles"))
+    near = _met(percent) & ((100 + percent) * common >= percent * (F.col("a.n") + F.col("b.n")))
     return a.join(b, near).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
 
 

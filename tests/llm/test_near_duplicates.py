@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from ledgerscope.llm.near_duplicates import near_duplicates
+from ledgerscope.llm.near_duplicates import _compared, near_duplicates
 
 
 def shingles(text: str | None, size: int) -> set[tuple[str, ...]]:
@@ -62,3 +62,13 @@ def test_empty_table_repeated_rows_and_missing_ids(spark):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f"), (2, "a b c d e f")]
     got = near_duplicates(spark.createDataFrame(rows, kind)).collect()
     assert sorted((x.doc_id or 0, x.component_id or 0, x.kept) for x in got) == [(0, 0, True), (1, 1, True), (1, 1, True), (2, 1, False)]
+
+
+def test_members_are_listed_only_where_they_are_compared(spark):
+    schema = "bucket bigint, id bigint, n bigint, component bigint"
+    # 1 and 2 are one component, 3 shares buckets 10 to 14 with both; 4 is too long to be linked with any of them.
+    placed = [(b, i, n, c) for b in range(10, 15) for i, n, c in ((1, 90, 1), (2, 100, 1), (3, 95, 3), (4, 900, 4))]
+    outside = [r for r in placed if r[1] in (3, 4)]
+    members, met = _compared(spark.createDataFrame(placed, schema), spark.createDataFrame(outside, schema), 80)
+    assert sorted((r["bucket"], r["id"]) for r in members.collect()) == [(10, 1), (10, 2)]
+    assert [(r["bucket"], r["id"]) for r in met.collect()] == [(10, 3)]
