@@ -83,23 +83,25 @@ def merge_rows(stored: DataFrame, candidates: DataFrame, broadcast_limit: int =
 
 
 def latest_replies(responses: DataFrame) -> DataFrame:
-    """What the latest reply naming a ledger key says, as a written table: the key and ``_last``.
+    """What the latest reply naming a ledger key says: the key and ``_last``.
 
     Of a name that one reply has twice, the first counts.
     """
     items = statement_items(responses).filter("sj_div is not null and account_nm is not null")
-    last = F.max_by(
-        F.struct(parse_amount_text(F.col("amount_text")).alias("amount"), "resp_id", "fetched_at"),
-        F.struct("fetched_at", "resp_id", -F.col("pos")),
-    )
-    return materialize(items.groupBy(*LEDGER_KEY).agg(last.alias("_last")), "latest_replies")
+    amount = parse_amount_text(F.col("amount_text")).alias("amount")
+    last = F.max(F.struct("fetched_at", "resp_id", (-F.col("pos")).alias("place"), amount))
+    return items.groupBy(*LEDGER_KEY).agg(last.alias("_last"))
+
 
+def _of_replies(stored: DataFrame, responses: DataFrame) -> DataFrame:
+    """Stored rows joined with the latest reply naming their key. Only rows of replied years and reports are shuffled.
 
-def _of_replies(stored: DataFrame, latest: DataFrame) -> DataFrame:
-    """Stored rows joined with the replies naming their key. Only rows of replied years and reports are shuffled."""
-    years = [r[0] for r in latest.select("bsns_year").distinct().collect()]  # a few fiscal years
+    Years and reports are known without parsing the replies, so their lines
+    are used once, where they were grouped, and are neither written nor shuffled again.
+    """
+    years = [r[0] for r in responses.select("bsns_year").distinct().collect()]  # a few fiscal years
     stored = stored.filter(F.col("bsns_year").isin(years))
-    return stored.join(_reports(latest), REPORT_KEY, "left_semi").join(latest, LEDGER_KEY)
+    return stored.join(_reports(responses), REPORT_KEY, "left_semi").join(latest_replies(responses), LEDGER_KEY)
 
 
 def statement_revisions(stored: DataFrame, responses: DataFrame) -> DataFrame:
@@ -109,7 +111,7 @@ def statement_revisions(stored: DataFrame, responses: DataFrame) -> DataFrame:
     this lists them.
     """
     reply = F.col("_last.amount")
-    differing = _of_replies(stored, latest_replies(responses)).filter(~F.col("amount").eqNullSafe(reply))
+    differing = _of_replies(stored, responses).filter(~F.col("amount").eqNullSafe(reply))
     return differing.select(
         *LEDGER_KEY, F.col("amount").alias("stored_amount"), reply.alias("reply_amount"),
         (reply - F.col("amount")).alias("difference"), "_last.resp_id", "_last.fetched_at",
@@ -121,9 +123,8 @@ def restated_amounts(stored: DataFrame, responses: DataFrame) -> DataFrame:
 
     A reply without a readable amount restates nothing.
     """
-    latest = latest_replies(responses)
     reply = F.col("_last.amount")
-    differing = _of_replies(stored, latest).filter(reply.isNotNull() & ~F.col("amount").eqNullSafe(reply))
+    differing = _of_replies(stored, responses).filter(reply.isNotNull() & ~F.col("amount").eqNullSafe(reply))
     return differing.select(*LEDGER_KEY, F.col("amount").alias("previous_amount"), reply.alias("new_amount"))
 
 

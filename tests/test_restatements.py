@@ -142,3 +142,14 @@ def test_backtest_bands_know_nothing_of_later_years(spark, data_root, tmp_path):
     own = [r for (y, _), r in table.items() if y == year]
     assert sum(r.entities for r in own) == then.count() and all(r.followed <= r.entities for r in own)
     assert all(r.followed == 0 and r.positive_share is None and r.median_roe is None for (y, _), r in table.items() if y == year + 1)
+
+
+def test_lines_of_replies_are_not_written_to_find_revisions(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(statements, "materialize", lambda df, name: written.append(df.columns) or df)
+    stored = [("c", y, "11011", "CFS", "IS", a, 1.0, None) for y in (2022, 2023) for a in ("sales", "cost")]
+    # Made-up replies: the later one counts, and of a name that it has twice, the first.
+    replies = [_reply(1, 2023, [("sales", "5"), ("cost", "2")]), _reply(2, 2023, [("sales", "7"), ("sales", "9"), ("new", "3")])]
+    found = statements.statement_revisions(spark.createDataFrame(stored, SCHEMAS["fin_lines"]), spark.createDataFrame(replies, SCHEMAS["stmt_responses"]))
+    assert sorted((r.account_nm, r.stored_amount, r.reply_amount, r.resp_id) for r in found.collect()) == [("cost", 1.0, 2.0, 1), ("sales", 1.0, 7.0, 2)]
+    assert written == [statements.REPORT_KEY]
