@@ -13,6 +13,7 @@ from ledgerscope.operators import units
 from ledgerscope.plans import collection, ingest, marts, scores
 from ledgerscope.plans.run import Run
 from ledgerscope.sources import statements
+from ledgerscope.workspace import dealt_alike
 
 log = logging.getLogger(__name__)
 
@@ -71,6 +72,7 @@ def collection_run(spark: SparkSession, data_dir: str, run: Run | None = None) -
     log.info("collection jobs: %s", ", ".join(f"{r['status']} {r['count']}" for r in states))
     attempts = run.responses.groupBy(*key).agg(F.count("*").alias("attempts"))
     rows = merged.groupBy(*key).agg(F.count("*").alias("ledger_rows"))
+    jobs, attempts, rows = dealt_alike(key, jobs, attempts, rows)
     return jobs.join(attempts, key, "left").join(rows, key, "left").select(
         *statements.JOB_COLUMNS, *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("attempts", "ledger_rows")]
     )

@@ -9,7 +9,7 @@ from ledgerscope.functions.columns import amount_text_is_junk, parse_amount_text
 from ledgerscope.operators.keyed import first_by_key, latest_by_key, small_or_shuffled
 from ledgerscope.sources.replies import read_replies
 from ledgerscope.tables import LEDGER_COLUMNS
-from ledgerscope.workspace import materialize
+from ledgerscope.workspace import dealt_alike, materialize
 
 LEDGER_KEY = ["corp_code", "bsns_year", "reprt_code", "fs_div", "sj_div", "account_nm"]
 _ITEM_TYPE = "array<struct<sj_div:string,account_nm:string,thstrm_amount:string>>"
@@ -194,13 +194,13 @@ def apply_response_status(jobs: DataFrame, responses: DataFrame) -> DataFrame:
     The last attempt sets status, error and time; each failed attempt adds one
     retry. Keys without responses keep their row; responses without a job are ignored.
     """
-    current = _latest_jobs(jobs)
     attempts = attempt_outcomes(responses)
     summary = attempts.groupBy(*JOB_KEY).agg(
         F.max_by(F.struct("status", "last_error", "fetched_at"), F.struct("fetched_at", "resp_id")).alias("_last"),
         F.count_if(F.col("status") == "FAILED").alias("_failed"),
     )
-    j = current.join(summary, JOB_KEY, "left")
+    jobs, summary = dealt_alike(JOB_KEY, jobs.select(*JOB_COLUMNS), summary)
+    j = _latest_jobs(jobs).join(summary, JOB_KEY, "left")
     has = F.col("_last").isNotNull()
     return j.select(
         *JOB_KEY,

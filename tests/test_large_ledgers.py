@@ -7,7 +7,7 @@ import json
 import os
 
 from ledgerscope import workspace
-from ledgerscope.operators import quality
+from ledgerscope.operators import coverage, quality
 from ledgerscope.plans import ingest
 from ledgerscope.plans.run import Run
 from ledgerscope.sources import statements
@@ -66,3 +66,16 @@ def test_the_landed_ledger_is_dealt_out_by_rows(spark, tmp_path, monkeypatch):
     assert ingest.ingest_statements(spark, str(tmp_path), Run(spark, str(tmp_path), table_dir=f"{tmp_path}/tables")).count() == 60
     files = [n for _, _, names in os.walk(f"{tmp_path}/tables/fin_lines") for n in names if n.endswith(".parquet")]
     assert len(files) > 3
+
+
+def test_jobs_are_dealt_out_by_rows(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "TASK_ROWS", 1)
+    jobs = spark.createDataFrame([(f"c{i}", 2024, "11011", "CFS", "PENDING", None, 0, DAY) for i in range(30)], SCHEMAS["collect_jobs"])
+    universe = spark.createDataFrame([("c0", "made-up company", "000001")], "corp_code string, corp_name string, stock_code string")
+    parts = max(31, spark.sparkContext.defaultParallelism)
+    grid = coverage.collection_grid(universe, jobs, years=[2024])
+    done = statements.apply_response_status(jobs, _replies(spark, "1", "7"))
+    for df in (grid, done):
+        assert f", {parts}" in _plan(df) and "RepartitionByExpression" in _plan(df)
+    assert (grid.count(), grid.filter("corp_code = 'c0'").count()) == (37, 8)
+    assert (done.count(), done.filter("status = 'DONE'").count()) == (30, 2)
