@@ -7,7 +7,7 @@ import json
 import os
 
 from ledgerscope import workspace
-from ledgerscope.operators import coverage, quality
+from ledgerscope.operators import cash, coverage, quality
 from ledgerscope.plans import ingest
 from ledgerscope.plans.run import Run
 from ledgerscope.sources import statements
@@ -79,3 +79,13 @@ def test_jobs_are_dealt_out_by_rows(spark, monkeypatch):
         assert f", {parts}" in _plan(df) and "RepartitionByExpression" in _plan(df)
     assert (grid.count(), grid.filter("corp_code = 'c0'").count()) == (37, 8)
     assert (done.count(), done.filter("status = 'DONE'").count()) == (30, 2)
+
+
+def test_cash_components_read_the_ledger_once(spark, tmp_path):
+    lines = [("c1", 2024, "11011", "CFS", "CF", "cash", 5.0, "CFO")] * 2 + [("c1", 2024, "11011", "CFS", "IS", "other", 7.0, None)]
+    lines += [("c2", 2024, "11011", "CFS", "IS", name, 1.0, label) for name, label in (("other", None), ("rent", "RENT"))]
+    spark.createDataFrame(lines, SCHEMAS["fin_lines"]).write.parquet(f"{tmp_path}/ledger")
+    companies = spark.createDataFrame([("c1", "64"), ("c2", None)], "corp_code string, induty_code string")
+    got = cash.cash_components(spark.read.parquet(f"{tmp_path}/ledger"), companies)
+    assert _plan(got).count("parquet") == 1
+    assert sorted((r.corp_code, r.induty_code, r.cfo, r.revenue) for r in got.collect()) == [("c1", "64", 5.0, None), ("c2", None, None, None)]
