@@ -89,3 +89,23 @@ def test_cash_components_read_the_ledger_once(spark, tmp_path):
     got = cash.cash_components(spark.read.parquet(f"{tmp_path}/ledger"), companies)
     assert _plan(got).count("parquet") == 1
     assert sorted((r.corp_code, r.induty_code, r.cfo, r.revenue) for r in got.collect()) == [("c1", "64", 5.0, None), ("c2", None, None, None)]
+
+
+def test_rows_of_one_row_group_are_parsed_by_all_cores(spark, tmp_path):
+    path = str(tmp_path / "pages.parquet")
+    spark.range(1000).selectExpr("id", "repeat(cast(id as string), 50) AS body").coalesce(1).write.parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    name = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "500")
+    try:
+        pages = spark.read.parquet(path)
+        tasks = lambda df: [len(part) for part in df.rdd.glom().collect() if part]
+        assert pages.rdd.getNumPartitions() >= cores and tasks(pages) == [1000]
+        spread = workspace.spread_for_parsing(pages)
+        assert len(tasks(spread)) == cores
+        assert sorted(r.id for r in spread.collect()) == list(range(1000))
+        many = spark.range(1000, numPartitions=4 * cores)
+        assert workspace.spread_for_parsing(many) is many
+    finally:
+        spark.conf.set(name, before)
