@@ -14,7 +14,7 @@ from ledgerscope.operators import coverage
 from ledgerscope.plans.run import Run
 from ledgerscope.sources import archives, filings, statements
 from ledgerscope.streaming import filings as filing_stream
-from ledgerscope.workspace import tasks_for
+from ledgerscope.workspace import read_by_tasks, tasks_for
 
 log = logging.getLogger(__name__)
 
@@ -98,8 +98,10 @@ def ingest_statements(spark: SparkSession, data_dir: str, run: Run | None = None
     if run.stored_ledger is None:
         # Rows are dealt out by year and company, so that each year is few files and copies meet.
         landed = run.ledger.select(*tables.LEDGER_COLUMNS)
-        landed = landed.repartitionByRange(tasks_for(landed), "bsns_year", "corp_code").distinct()
-        run.lasting.append("fin_lines", landed, ["bsns_year"])
+        tasks = tasks_for(landed)
+        landed = landed.repartitionByRange(tasks, "bsns_year", "corp_code").distinct()
+        with read_by_tasks(spark, tasks):
+            run.lasting.append("fin_lines", landed, ["bsns_year"])
     new = statements.new_rows(run.stored_ledger, candidates, NEW_KEY_BROADCAST_LIMIT)
     new = run.save("new_statement_rows", new)
     added = new.count()

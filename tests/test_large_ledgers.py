@@ -7,6 +7,7 @@ import json
 import os
 
 from ledgerscope import workspace
+from ledgerscope.lasting import LastingTables
 from ledgerscope.operators import cash, coverage, quality
 from ledgerscope.plans import ingest
 from ledgerscope.plans.run import Run
@@ -68,6 +69,24 @@ def test_the_landed_ledger_is_dealt_out_by_rows(spark, tmp_path, monkeypatch):
     assert len(files) > 3
 
 
+def test_the_landed_ledger_is_read_by_as_many_tasks_as_it_is_dealt_to(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "TASK_ROWS", 1)
+    _ledger(spark, 30).repartition(70).write.parquet(f"{tmp_path}/fin_lines.parquet")
+    _replies(spark, "1", "7").write.parquet(f"{tmp_path}/stmt_responses.parquet")
+    readers, append = [], LastingTables.append
+
+    def counted(self, name, rows, partition_by=None):
+        readers.append(spark.read.parquet(f"{tmp_path}/fin_lines.parquet").rdd.getNumPartitions())
+        return append(self, name, rows, partition_by)
+
+    monkeypatch.setattr(LastingTables, "append", counted)
+    # Small files are packed into one split unless opening them counts for nothing.
+    with workspace.setting(spark, "spark.sql.files.openCostInBytes", "1"):
+        assert ingest.ingest_statements(spark, str(tmp_path)).count() == 60
+    assert readers[0] > 3 * spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
 def test_jobs_are_dealt_out_by_rows(spark, monkeypatch):
     monkeypatch.setattr(workspace, "TASK_ROWS", 1)
     jobs = spark.createDataFrame([(f"c{i}", 2024, "11011", "CFS", "PENDING", None, 0, DAY) for i in range(30)], SCHEMAS["collect_jobs"])
