restate_ledger: write fiscal years side by side instead of sorting rows by year

Symptom: Writing restated years of a ledger of 103 million rows back wrote 2,013 MB of spilled rows to disk.
Evidence: Spark sorts all rows of a task by partition before it writes partitions; these 13 tasks held up to 352 MB each and spilled the rest.
Fix: A task now writes up to 50 partitions of a lasting table as rows come. Only rows of further partitions are sorted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2869 -> 2145 s, shuffle 3.96 -> 3.96 GB, spill 1.23 -> 0.00 GB, read 7.24 -> 7.19 GB, longest task 31 -> 22 s, peak JVM execution memory of a task 1040 -> 268 MB; at 6 GB of input CPU 11921 -> 11666 s, shuffle 23.84 -> 23.84 GB, spill 10.85 -> 0.00 GB, read 43.97 -> 43.55 GB, longest task 40 -> 39 s, peak JVM execution memory of a task 906 -> 369 MB; with hot keys, at 1 GB of input CPU 2826 -> 2460 s, shuffle 3.71 -> 3.71 GB, spill 1.23 -> 0.00 GB, read 7.18 -> 7.13 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 1040 -> 268 MB.

@@ -8,15 +8,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 from ledgerscope.operators.keyed import latest_by_key
-from ledgerscope.workspace import file_status
+from ledgerscope.workspace import file_status, setting
 
 #: The two places of a merged table. While one is written, the other holds the table.
 PLACES = ("a", "b")
 
+#: Partitions that one task writes side by side. Only rows of any more are sorted.
+OPEN_PARTITIONS = 50
+
 
 class LastingTables:
     """The lasting tables in one folder."""
@@ -34,19 +37,22 @@ class LastingTables:
         except AnalysisException:
             return None
 
+    def _write(self, name: str, writer: DataFrameWriter, partition_by: list[str]) -> DataFrame:
+        """Write to partitions, such as fiscal years, as rows come. By default Spark sorts all rows of a task by partition first."""
+        with setting(self.spark, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_PARTITIONS)):
+            writer.partitionBy(*partition_by).parquet(self.path(name))
+        return self.read(name)
+
     def append(self, name: str, rows: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Add rows and return the whole table, its partition columns last."""
-        rows.write.mode("append").partitionBy(*partition_by or []).parquet(self.path(name))
-        return self.read(name)
+        return self._write(name, rows.write.mode("append"), partition_by or [])
 
     def replace_partitions(self, name: str, rows: DataFrame, partition_by: list[str]) -> DataFrame:
         """Replace the partitions that ``rows`` has rows for. The files of all others stay as they are.
 
         ``rows`` must not be read from this table; write them elsewhere first.
         """
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*partition_by).parquet(self.path(name))
-        return self.read(name)
+        return self._write(name, rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic"), partition_by)
 
     def _current(self, name: str) -> str | None:
         """The place that was completed last."""

@@ -6,8 +6,9 @@ import datetime as dt
 import json
 import os
 
-from ledgerscope import workspace
-from ledgerscope.lasting import LastingTables
+from pyspark.sql import DataFrameWriter
+
+from ledgerscope import lasting, workspace
 from ledgerscope.operators import cash, coverage, quality
 from ledgerscope.plans import ingest
 from ledgerscope.plans.run import Run
@@ -73,13 +74,13 @@ def test_the_landed_ledger_is_read_by_as_many_tasks_as_it_is_dealt_to(spark, tmp
     monkeypatch.setattr(workspace, "TASK_ROWS", 1)
     _ledger(spark, 30).repartition(70).write.parquet(f"{tmp_path}/fin_lines.parquet")
     _replies(spark, "1", "7").write.parquet(f"{tmp_path}/stmt_responses.parquet")
-    readers, append = [], LastingTables.append
+    readers, append = [], lasting.LastingTables.append
 
     def counted(self, name, rows, partition_by=None):
         readers.append(spark.read.parquet(f"{tmp_path}/fin_lines.parquet").rdd.getNumPartitions())
         return append(self, name, rows, partition_by)
 
-    monkeypatch.setattr(LastingTables, "append", counted)
+    monkeypatch.setattr(lasting.LastingTables, "append", counted)
     # Small files are packed into one split unless opening them counts for nothing.
     with workspace.setting(spark, "spark.sql.files.openCostInBytes", "1"):
         assert ingest.ingest_statements(spark, str(tmp_path)).count() == 60
@@ -87,6 +88,27 @@ def test_the_landed_ledger_is_read_by_as_many_tasks_as_it_is_dealt_to(spark, tmp
     assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
 
 
+def test_years_are_written_side_by_side(spark, tmp_path, monkeypatch):
+    name, settings, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+    before = spark.conf.get(name)
+
+    def noted(self, *args, **kwargs):
+        settings.append(int(spark.conf.get(name)))
+        return write(self, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    monkeypatch.setattr(lasting, "OPEN_PARTITIONS", 3)  # more years than that are sorted, and none is lost
+    store = lasting.LastingTables(spark, str(tmp_path))
+    rows = lambda factor, years: [(f"c{i}", y, float(i * factor)) for i in range(20) for y in years]
+    table = lambda rows: spark.createDataFrame(rows, "corp_code string, bsns_year int, amount double").coalesce(1)
+    told = lambda df: sorted((tuple(r) for r in df.select("corp_code", "bsns_year", "amount").collect()), key=str)
+    stored = store.append("lines", table(rows(1, [*range(2015, 2021), None])), ["bsns_year"])
+    assert told(stored) == sorted(rows(1, [*range(2015, 2021), None]), key=str)
+    stored = store.replace_partitions("lines", table(rows(2, range(2017, 2021))), ["bsns_year"])
+    assert told(stored) == sorted(rows(1, [2015, 2016, None]) + rows(2, range(2017, 2021)), key=str)
+    assert settings == [3, 3] and spark.conf.get(name) == before
+
+
 def test_jobs_are_dealt_out_by_rows(spark, monkeypatch):
     monkeypatch.setattr(workspace, "TASK_ROWS", 1)
     jobs = spark.createDataFrame([(f"c{i}", 2024, "11011", "CFS", "PENDING", None, 0, DAY) for i in range(30)], SCHEMAS["collect_jobs"])
